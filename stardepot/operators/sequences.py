@@ -20,17 +20,17 @@ def longest_runs(
     df: DataFrame,
     entity: str,
     chunk: Sequence[str],
-    order: Sequence[Column],
+    order: Sequence[str],
     flagged: Column,
 ) -> DataFrame:
     """Per ``entity``: events, flagged events and the longest run of consecutive flagged events.
 
     Events are ordered by ``chunk`` columns (coarse, e.g. a date) and then by
-    ``order`` within a chunk.
+    ``order`` columns within a chunk, all ascending with nulls first.
     """
     keys = [entity, *chunk]
-    ev = df.select(*keys, *[o.alias(f"_o{i}") for i, o in enumerate(order)], flagged.alias("_flag"))
-    o_cols = [F.col(f"_o{i}") for i in range(len(order))]
+    ev = df.select(*keys, *[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], flagged.alias("_flag"))
+    o_cols = [F.col(f"_o{i}").asc_nulls_first() for i in range(len(order))]
     w_all = Window.partitionBy(*keys).orderBy(*o_cols)
     w_flag = Window.partitionBy(*keys, "_flag").orderBy(*o_cols)
     ranked = ev.withColumn("_rn", F.row_number().over(w_all)).withColumn("_rf", F.row_number().over(w_flag))

@@ -138,9 +138,11 @@ def cumulative_daily_flights(spark: SparkSession, source_dir: str) -> DataFrame:
 def moving_average_daily_delay(spark: SparkSession, source_dir: str, days: int = 7) -> DataFrame:
     """Daily mean departure delay and its trailing ``days``-day mean (every flight weighs the same)."""
     d = daily(_loaded(spark, source_dir)).select("flight_date", "_sum", "_n")
+    # Each day's parts count toward itself and the following days - 1 days.
     spread = d.select(
-        F.date_add("flight_date", F.explode(F.sequence(F.lit(0), F.lit(days - 1)))).alias("flight_date"),
-        "_sum", "_n",
+        "flight_date", "_sum", "_n", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_shift")
+    ).select(
+        F.date_add("flight_date", F.col("_shift")).alias("flight_date"), "_sum", "_n"
     ).groupBy("flight_date").agg(F.sum("_sum").alias("_wsum"), F.sum("_n").alias("_wn"))
     out = d.join(spread, "flight_date")
     return out.select("flight_date", ratio("_sum", "_n").alias("daily_avg"), ratio("_wsum", "_wn").alias("avg_7d"))
@@ -222,7 +224,7 @@ def late_departure_streaks(spark: SparkSession, source_dir: str, minutes_late: f
     late = F.coalesce(F.col("departure_delay") >= minutes_late, F.lit(False))
     runs = longest_runs(
         loaded.withColumn("_date", C.date_from_parts("year", "month", "day")),
-        "tail_number", ["_date"], [F.col("scheduled_departure").asc_nulls_first(), F.col("record_id").asc()], late,
+        "tail_number", ["_date"], ["scheduled_departure", "record_id"], late,
     )
     return runs.select("tail_number", F.col("events").alias("legs"), F.col("flagged_events").alias("late_legs"),
                        F.col("longest_run").alias("longest_streak"))
