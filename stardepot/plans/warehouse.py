@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardepot import schema as S
+from stardepot.operators.joins import bounded_broadcast
 from stardepot.operators.quality import (
     duplicate_keys,
     missing_profile,
@@ -21,7 +22,15 @@ from stardepot.operators.quality import (
 )
 from stardepot.plans.cleaning import audit
 from stardepot.plans.flights import FlightWarehouse
-from stardepot.sources.tables import join_path, publish, read_published, scratch_dir, write_table
+from stardepot.sources.tables import (
+    commit_snapshot,
+    join_path,
+    new_snapshot_id,
+    scratch_dir,
+    snapshot_path,
+    write_snapshot,
+    write_table,
+)
 
 WAREHOUSE_TABLES = ("fact_flights", "dim_date", "dim_airlines", "dim_airports")
 STAGING_TABLES = ("airline", "airport", "flight")
@@ -125,30 +134,42 @@ def warehouse_tables(wh: FlightWarehouse) -> dict[str, DataFrame]:
 def build_warehouse(spark: SparkSession, wh: FlightWarehouse, warehouse_dir: str) -> dict[str, DataFrame]:
     """Profile, build, check and publish the star schema under ``warehouse_dir``.
 
-    Returns the side reports: ``missing_value_profile``, ``load_audit`` and
-    ``row_counts`` of the published tables. Raises :class:`LoadRefused`,
-    publishing nothing, when any rule, key or foreign-key check fails.
+    The four tables are written once into a new, uncommitted snapshot; the
+    integrity checks then read those files (not the plans that made them),
+    and the snapshot is committed only when every check counts zero. A
+    refused or interrupted load leaves the last committed warehouse in place,
+    and a rerun writes a fresh snapshot from the same deterministic plans.
+
+    Returns the side reports ``missing_value_profile``, ``load_audit`` and
+    ``row_counts``. Raises :class:`LoadRefused` when a check fails.
     """
-    profile = missing_profile(wh.conformed, S.FLIGHT_SOURCE_NAMES)
-    audit_report = audit(wh)
+    snapshot = new_snapshot_id()
+    write_snapshot(
+        warehouse_dir, snapshot, warehouse_tables(wh),
+        layouts={"fact_flights": {"sort_by": ["date_id", "flight_id"]}},
+    )
+    built = {name: spark.read.parquet(snapshot_path(warehouse_dir, snapshot, name)) for name in WAREHOUSE_TABLES}
+    fact, dim_date = built["fact_flights"], built["dim_date"]
+    dim_airlines, dim_airports = built["dim_airlines"], built["dim_airports"]
+    rules = staging_rules(wh.airlines, wh.airports, wh.conformed).unionByName(
+        warehouse_rules(dim_date, dim_airlines, dim_airports, fact)
+    )
+    keys = staging_keys(wh.airlines, wh.airports).unionByName(
+        warehouse_keys(dim_date, dim_airlines, dim_airports, fact)
+    )
     checks = {
-        "rule": total_violations(all_rules(wh), "violations"),
-        "key": total_violations(all_keys(wh), "occurrences"),
-        "orphan": total_violations(fact_orphans(wh.fact, wh.dim_date, wh.dim_airlines, wh.dim_airports), "fact_rows"),
+        "rule": total_violations(rules, "violations"),
+        "key": total_violations(keys, "occurrences"),
+        "orphan": total_violations(fact_orphans(fact, dim_date, dim_airlines, dim_airports), "fact_rows"),
     }
     failed = {k: v for k, v in checks.items() if v}
     if failed:
         raise LoadRefused(f"integrity checks failed, warehouse left unchanged: {failed}")
-    tables = warehouse_tables(wh)
-    snapshot = publish(
-        spark, warehouse_dir, tables,
-        layouts={"fact_flights": {"sort_by": ["date_id", "flight_id"]}},
-    )
-    published = {name: read_published(spark, warehouse_dir, name, snapshot) for name in WAREHOUSE_TABLES}
+    commit_snapshot(spark, warehouse_dir, snapshot, WAREHOUSE_TABLES)
     return {
-        "missing_value_profile": profile,
-        "load_audit": audit_report,
-        "row_counts": row_counts(published),
+        "missing_value_profile": missing_profile(wh.conformed, S.FLIGHT_SOURCE_NAMES),
+        "load_audit": audit(wh),
+        "row_counts": row_counts(built),
     }
 
 
@@ -214,8 +235,6 @@ def build_star_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: st
 def fact_by_month(wh: FlightWarehouse) -> DataFrame:
     """Fact rows with the year and month of their date, for a month-partitioned layout."""
     months = wh.dim_date.select("date_id", "year", "month")
-    from stardepot.operators.joins import bounded_broadcast
-
     return wh.fact.join(bounded_broadcast(months), "date_id").select(
         "flight_id", "year", "month", *[c for c in S.FACT_COLUMNS if c != "flight_id"]
     )

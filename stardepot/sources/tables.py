@@ -53,16 +53,39 @@ def write_table(
     writer.parquet(path)
 
 
-def publish(spark: SparkSession, root: str, tables: Mapping[str, DataFrame], layouts: Mapping[str, dict] | None = None) -> str:
-    """Write ``tables`` as one snapshot under ``root`` and commit it; returns the snapshot id."""
+def new_snapshot_id() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_snapshot(
+    root: str,
+    snapshot: str,
+    tables: Mapping[str, DataFrame],
+    layouts: Mapping[str, dict] | None = None,
+) -> None:
+    """Write ``tables`` into snapshot folder ``snapshot`` under ``root``, uncommitted."""
     layouts = dict(layouts or {})
-    snapshot = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     for name, df in tables.items():
-        write_table(df, join_path(root, "snapshots", snapshot, name), **layouts.get(name, {}))
+        write_table(df, snapshot_path(root, snapshot, name), **layouts.get(name, {}))
+
+
+def commit_snapshot(spark: SparkSession, root: str, snapshot: str, names: Sequence[str]) -> None:
+    """Record ``snapshot`` as the current set of tables under ``root``."""
     commit = spark.createDataFrame(
-        [(snapshot, sorted(tables), time.time_ns())], "snapshot string, tables array<string>, committed_at long"
+        [(snapshot, sorted(names), time.time_ns())], "snapshot string, tables array<string>, committed_at long"
     )
     commit.coalesce(1).write.mode("overwrite").json(join_path(root, "commits", snapshot))
+
+
+def snapshot_path(root: str, snapshot: str, name: str) -> str:
+    return join_path(root, "snapshots", snapshot, name)
+
+
+def publish(spark: SparkSession, root: str, tables: Mapping[str, DataFrame], layouts: Mapping[str, dict] | None = None) -> str:
+    """Write ``tables`` as one snapshot under ``root`` and commit it; returns the snapshot id."""
+    snapshot = new_snapshot_id()
+    write_snapshot(root, snapshot, tables, layouts)
+    commit_snapshot(spark, root, snapshot, list(tables))
     return snapshot
 
 
@@ -83,4 +106,4 @@ def read_published(spark: SparkSession, root: str, name: str, snapshot: str | No
     snapshot = snapshot or latest_snapshot(spark, root)
     if snapshot is None:
         raise FileNotFoundError(f"no committed snapshot under {root}")
-    return spark.read.parquet(join_path(root, "snapshots", snapshot, name))
+    return spark.read.parquet(snapshot_path(root, snapshot, name))
