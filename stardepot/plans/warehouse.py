@@ -258,3 +258,46 @@ def fact_month_scan(spark: SparkSession, source_dir: str, year: int = 2024, mont
     path = join_path(scratch_dir(spark, "fact-by-month"), "fact_flights")
     write_fact_by_month(wh, path)
     return read_fact_month(spark, path, year, month)
+
+
+def database_warehouse_load(
+    spark: SparkSession,
+    url: str,
+    properties: dict,
+    staging_tables: dict | None = None,
+    partition_column: str = "record_id",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Run the warehouse load against a relational database.
+
+    Reads the staged airline, airport and flight tables over JDBC (the
+    flight table in parallel ranges of ``partition_column``), builds and
+    checks the star schema exactly as :func:`build_warehouse` does, and only
+    then writes the four tables back in insert batches of 5,000 rows,
+    replacing their contents. Returns the fact rows as written.
+    """
+    from stardepot.sources import jdbc
+
+    names = {"airline": "airline", "airport": "airport", "flight": "flight", **(staging_tables or {})}
+    flights = jdbc.read_table(spark, url, names["flight"], properties, partition_column, num_partitions)
+    carriers = jdbc.read_table(spark, url, names["airline"], properties)
+    airfields = jdbc.read_table(spark, url, names["airport"], properties)
+    wh = FlightWarehouse(flights, carriers, airfields)
+    tables = {name: df.checkpoint() for name, df in warehouse_tables(wh).items()}
+    fact, dim_date = tables["fact_flights"], tables["dim_date"]
+    dim_airlines, dim_airports = tables["dim_airlines"], tables["dim_airports"]
+    rules = staging_rules(wh.airlines, wh.airports, wh.conformed).unionByName(
+        warehouse_rules(dim_date, dim_airlines, dim_airports, fact))
+    keys = staging_keys(wh.airlines, wh.airports).unionByName(warehouse_keys(dim_date, dim_airlines, dim_airports, fact))
+    failed = {
+        k: v for k, v in {
+            "rule": total_violations(rules, "violations"),
+            "key": total_violations(keys, "occurrences"),
+            "orphan": total_violations(fact_orphans(fact, dim_date, dim_airlines, dim_airports), "fact_rows"),
+        }.items() if v
+    }
+    if failed:
+        raise LoadRefused(f"integrity checks failed, database tables left unchanged: {failed}")
+    for name in ("dim_date", "dim_airlines", "dim_airports", "fact_flights"):
+        jdbc.write_table(tables[name], url, name, properties, batch_size=jdbc.DEFAULT_BATCH_SIZE)
+    return fact
