@@ -29,7 +29,7 @@ from stardepot import schema as S
 from stardepot.operators.clean import deduplicate, mark_unknown
 from stardepot.operators.joins import bounded_broadcast
 from stardepot.plans.flights import FlightWarehouse, conform_airlines, conform_airports, conform_records, fill_operated
-from stardepot.sources.tables import join_path, scratch_dir
+from stardepot.sources.tables import join_path, scratch_dir, write_table
 
 OUTPUT_COLUMNS = (
     "record_id", "year", "month", "day", "airline_code", "flight_number", "origin_airport",
@@ -102,7 +102,7 @@ def load_run(spark: SparkSession, records: DataFrame, state_dir: str, upto: dt.d
         candidates = current.join(bounded_broadcast(touched), ["year", "month"], "left_semi").unionByName(new)
     merged = deduplicate(candidates, S.FLIGHT_KEY, ["record_id"])
     run_dir = join_path(state_dir, "runs", str(run))
-    merged.repartition("year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(run_dir)
+    write_table(merged, run_dir, partition_by=["year", "month"])
 
     touched_now = spark.read.parquet(run_dir).select("year", "month").distinct().withColumn("month_run", F.lit(run).cast("long"))
     if previous is not None:

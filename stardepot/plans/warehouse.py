@@ -7,6 +7,7 @@ leaves the previous warehouse as it was.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,39 +141,59 @@ def build_warehouse(spark: SparkSession, wh: FlightWarehouse, warehouse_dir: str
     refused or interrupted load leaves the last committed warehouse in place,
     and a rerun writes a fresh snapshot from the same deterministic plans.
 
+    The deduplicated, code-checked records feed the fact, the rejected count
+    and the audit, so they are persisted for the duration of the build (and
+    recomputed from their lineage if an executor holding them is lost); the
+    dimensions are small and persisted too.
+
     Returns the side reports ``missing_value_profile``, ``load_audit`` and
     ``row_counts``. Raises :class:`LoadRefused` when a check fails.
     """
-    snapshot = new_snapshot_id()
-    write_snapshot(
-        warehouse_dir, snapshot, warehouse_tables(wh),
-        layouts={"fact_flights": {"sort_by": ["date_id", "flight_id"]}},
-    )
-    built = {name: spark.read.parquet(snapshot_path(warehouse_dir, snapshot, name)) for name in WAREHOUSE_TABLES}
-    fact, dim_date = built["fact_flights"], built["dim_date"]
-    dim_airlines, dim_airports = built["dim_airlines"], built["dim_airports"]
-    rules = staging_rules(wh.airlines, wh.airports, wh.conformed).unionByName(
-        warehouse_rules(dim_date, dim_airlines, dim_airports, fact)
-    )
-    keys = staging_keys(wh.airlines, wh.airports).unionByName(
-        warehouse_keys(dim_date, dim_airlines, dim_airports, fact)
-    )
-    checks = {
-        "rule": total_violations(rules, "violations"),
-        "key": total_violations(keys, "occurrences"),
-        "orphan": total_violations(fact_orphans(fact, dim_date, dim_airlines, dim_airports), "fact_rows"),
-    }
-    failed = {k: v for k, v in checks.items() if v}
-    if failed:
-        raise LoadRefused(f"integrity checks failed, warehouse left unchanged: {failed}")
-    commit_snapshot(spark, warehouse_dir, snapshot, WAREHOUSE_TABLES)
+    held = [wh.marked, wh.dim_date, wh.dim_airlines, wh.dim_airports]
+    for df in held:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        snapshot = new_snapshot_id()
+        write_snapshot(
+            warehouse_dir, snapshot, warehouse_tables(wh),
+            layouts={"fact_flights": {"sort_by": ["date_id", "flight_id"]}},
+        )
+        built = {name: spark.read.parquet(snapshot_path(warehouse_dir, snapshot, name)) for name in WAREHOUSE_TABLES}
+        fact, dim_date = built["fact_flights"], built["dim_date"]
+        dim_airlines, dim_airports = built["dim_airlines"], built["dim_airports"]
+        rules = staging_rules(wh.airlines, wh.airports, wh.conformed).unionByName(
+            warehouse_rules(dim_date, dim_airlines, dim_airports, fact)
+        )
+        keys = staging_keys(wh.airlines, wh.airports).unionByName(
+            warehouse_keys(dim_date, dim_airlines, dim_airports, fact)
+        )
+        checks = {
+            "rule": total_violations(rules, "violations"),
+            "key": total_violations(keys, "occurrences"),
+            "orphan": total_violations(fact_orphans(fact, dim_date, dim_airlines, dim_airports), "fact_rows"),
+        }
+        failed = {k: v for k, v in checks.items() if v}
+        if failed:
+            raise LoadRefused(f"integrity checks failed, warehouse left unchanged: {failed}")
+        # Both reports are a few rows: computed now, while the records are held.
+        audit_report = _small(spark, audit(wh))
+        profile = _small(spark, missing_profile(wh.conformed, S.FLIGHT_SOURCE_NAMES))
+        commit_snapshot(spark, warehouse_dir, snapshot, WAREHOUSE_TABLES)
+    finally:
+        for df in held:
+            df.unpersist()
     return {
-        "missing_value_profile": missing_profile(wh.conformed, S.FLIGHT_SOURCE_NAMES),
-        "load_audit": audit(wh),
+        "missing_value_profile": profile,
+        "load_audit": audit_report,
         "row_counts": row_counts(built),
     }
 
 
+def _small(spark: SparkSession, report: DataFrame) -> DataFrame:
+    """A report of a few rows, computed now and kept as local data."""
+    return spark.createDataFrame(report.collect(), report.schema)
+
+
 # -- queries --------------------------------------------------------------
 
 def date_dimension(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -28,12 +28,25 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return join_path(checkpoint_dir(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def spread_by(df: DataFrame, columns: Sequence[str], files_per_value: int) -> DataFrame:
+    """Cluster rows by ``columns`` while spreading each value over ``files_per_value`` tasks.
+
+    Rows of one folder value go to at most ``files_per_value`` tasks, chosen by
+    a hash of the whole row (deterministic, so a retried task sees the same
+    rows), so one large value, such as a busy month, is written in parallel
+    instead of by a single task.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_value))
+    return df.repartition(*[F.col(c) for c in columns], salt)
+
+
 def write_table(
     df: DataFrame,
     path: str,
     mode: str = "overwrite",
     partition_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
+    files_per_value: int = 8,
 ) -> None:
     """Write ``df`` as Parquet, optionally partitioned into folders and sorted within files.
 
@@ -43,8 +56,7 @@ def write_table(
     """
     out = df
     if partition_by:
-        # Cluster rows of one partition value together so each task writes few files.
-        out = out.repartition(*[F.col(c) for c in partition_by])
+        out = spread_by(out, partition_by, files_per_value)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     writer = out.write.mode(mode)
@@ -71,8 +83,10 @@ def write_snapshot(
 
 def commit_snapshot(spark: SparkSession, root: str, snapshot: str, names: Sequence[str]) -> None:
     """Record ``snapshot`` as the current set of tables under ``root``."""
-    commit = spark.createDataFrame(
-        [(snapshot, sorted(names), time.time_ns())], "snapshot string, tables array<string>, committed_at long"
+    commit = spark.range(1).select(
+        F.lit(snapshot).alias("snapshot"),
+        F.array(*[F.lit(n) for n in sorted(names)]).alias("tables"),
+        F.lit(time.time_ns()).cast("long").alias("committed_at"),
     )
     commit.coalesce(1).write.mode("overwrite").json(join_path(root, "commits", snapshot))
 
