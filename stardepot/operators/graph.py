@@ -71,9 +71,8 @@ def pagerank(
             previous = x
             if change is not None and change < tolerance:
                 break
-    total = x.agg(F.sum("x").alias("_t"))
-    # The total is a single-row aggregate.
-    return x.crossJoin(total).select("node", (F.col("x") / F.col("_t")).alias("score"))
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select("node", (F.col("x") / F.lit(total)).alias("score"))
 
 
 def bfs_hops(edges: DataFrame, source: DataFrame, max_iterations: int = 100_000) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stardepot.functions import measures as M
+from stardepot.operators.joins import bounded_broadcast
 
 
 def rollup(
@@ -76,3 +77,70 @@ def drill_down(df: DataFrame, member: Mapping[str, object], level: Sequence[str]
         cond = c if cond is None else cond & c
     inside = df if cond is None else df.where(cond)
     return M.group_measures(inside, level)
+
+
+class Star:
+    """A fact with role-playing dimensions, answering aggregate, roll-up, slice, dice and drill-down.
+
+    ``dimensions`` maps a role name to ``(dimension, fact_key, dimension_key)``;
+    one dimension table may play several roles (an airport as origin and as
+    destination). Attributes are named ``"role.column"``. Every question
+    first aggregates the fact into additive parts per foreign key of the
+    roles it names, joins those few rows to the (broadcast) dimensions, and
+    only then groups by attributes; slices and dice filter on attributes of
+    that small joined table, which is exact because a key determines its
+    attributes.
+    """
+
+    def __init__(self, fact: DataFrame, dimensions: Mapping[str, tuple[DataFrame, str, str]],
+                 averaged: Sequence[str] = ("departure_delay", "arrival_delay"), filters=()):
+        self.fact = fact
+        self.dimensions = dict(dimensions)
+        self.averaged = tuple(averaged)
+        self.filters = tuple(filters)
+
+    def _role(self, attribute: str) -> str:
+        role, _, column = attribute.partition(".")
+        if role not in self.dimensions or not column:
+            raise ValueError(f"unknown attribute {attribute!r}; use 'role.column' with roles {sorted(self.dimensions)}")
+        return role
+
+    @staticmethod
+    def _name(attribute: str) -> str:
+        return attribute.replace(".", "_")
+
+    def _placed(self, attributes: Sequence[str]) -> DataFrame:
+        """Additive parts per foreign key of the roles used, joined to their attributes."""
+        used = list(dict.fromkeys([self._role(a) for a in attributes] + [self._role(a) for a, _ in self.filters]))
+        keys = [self.dimensions[r][1] for r in used]
+        parts = self.fact.groupBy(*keys).agg(*M.partial_aggs(self.averaged))
+        for role in used:
+            dim, fact_key, dim_key = self.dimensions[role]
+            wanted = {a.partition(".")[2] for a in list(attributes) + [a for a, _ in self.filters] if a.startswith(role + ".")}
+            cols = [F.col(dim_key).alias(f"_{role}_key")] + [F.col(c).alias(f"{role}_{c}") for c in sorted(wanted)]
+            side = bounded_broadcast(dim.select(*cols))
+            parts = parts.join(side, parts[fact_key] == side[f"_{role}_key"], "left").drop(f"_{role}_key")
+        for attribute, values in self.filters:
+            parts = parts.where(F.col(self._name(attribute)).isin(*values))
+        return parts
+
+    def aggregate(self, attributes: Sequence[str]) -> DataFrame:
+        """Group measures per combination of ``attributes`` (none: the grand total)."""
+        names = [self._name(a) for a in attributes]
+        grouped = self._placed(attributes).groupBy(*names).agg(*M.merge_aggs(self.averaged))
+        return M.finish(grouped, names, self.averaged)
+
+    def rollup(self, hierarchy: Sequence[str]) -> DataFrame:
+        """Every level of ``hierarchy`` (coarsest first) down to its finest, with ``level``."""
+        return rollup(self._placed(hierarchy), [self._name(a) for a in hierarchy], self.averaged)
+
+    def slice(self, attribute: str, value) -> Star:
+        return self.dice({attribute: [value]})
+
+    def dice(self, members: Mapping[str, Sequence]) -> Star:
+        return Star(self.fact, self.dimensions, self.averaged,
+                    self.filters + tuple((a, tuple(v)) for a, v in members.items()))
+
+    def drill_down(self, member: Mapping[str, object], level: Sequence[str]) -> DataFrame:
+        """Group measures at ``level`` inside one ``member`` (attribute -> value)."""
+        return self.dice({a: [v] for a, v in member.items()}).aggregate(list(member) + list(level))

@@ -30,22 +30,20 @@ def missing_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column with any null: column_name, position (1-based), missing_count, missing_pct.
 
     missing_pct = 100 * missing_count / rows, rounded to two decimals with
-    ties to even. Columns without nulls are left out.
+    ties to even. Columns without nulls are left out. One aggregation pass.
     """
-    entries = [([F.lit(c.lower()), F.lit(i + 1)], F.count_if(F.col(c).isNull())) for i, c in enumerate(columns)]
-    entries.append(([F.lit("*"), F.lit(0)], F.count(F.lit(1))))
-    long = _rows(df, entries, ["column_name", "position"])
-    total = long.where(F.col("position") == 0).select(F.col("_value").alias("_total"))
-    per_col = long.where(F.col("position") > 0)
-    return (
-        per_col.crossJoin(total)  # the total is a single row
-        .where(F.col("_value") > 0)
-        .select(
-            "column_name",
-            F.col("position").cast("int"),
-            F.col("_value").alias("missing_count"),
-            percent("_value", "_total").alias("missing_pct"),
-        )
+    wide = df.agg(F.count(F.lit(1)).alias("_total"),
+                  *[F.count_if(F.col(c).isNull()).alias(f"_m{i}") for i, c in enumerate(columns)])
+    entries = F.array(*[
+        F.struct(F.lit(c.lower()).alias("column_name"), F.lit(i + 1).alias("position"), F.col(f"_m{i}").alias("n"))
+        for i, c in enumerate(columns)
+    ])
+    long = wide.select("_total", F.explode(entries).alias("_e")).select("_total", "_e.*")
+    return long.where(F.col("n") > 0).select(
+        "column_name",
+        F.col("position").cast("int"),
+        F.col("n").cast("long").alias("missing_count"),
+        percent("n", "_total").alias("missing_pct"),
     )
 
 

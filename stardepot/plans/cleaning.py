@@ -71,12 +71,16 @@ def audit(wh: FlightWarehouse) -> DataFrame:
     counts: the kept and rejected counts come from the same plans the load
     uses, so the law holds by construction and is checked by the tests.
     """
-    source = wh.conformed.agg(F.count(F.lit(1)).alias("source_rows"))
+    source = wh.conformed.agg(
+        F.count(F.lit(1)).alias("source_rows"), F.lit(0).cast("long").alias("_kept"), F.lit(0).cast("long").alias("invalid")
+    )
     kept = wh.marked.agg(
+        F.lit(0).cast("long").alias("source_rows"),
         F.count(F.lit(1)).alias("_kept"),
         F.count_if(F.col("bad_airline") | F.col("bad_origin") | F.col("bad_destination")).alias("invalid"),
     )
-    both = source.crossJoin(kept)  # two single-row aggregates
+    # Two one-row aggregates stacked and summed into one row.
+    both = source.unionByName(kept).agg(*[F.sum(c).alias(c) for c in ("source_rows", "_kept", "invalid")])
     return both.select(
         F.col("source_rows").cast("long"),
         (F.col("source_rows") - F.col("_kept")).cast("long").alias("duplicates"),

@@ -31,24 +31,28 @@ def per_airline(wh: FlightWarehouse) -> DataFrame:
 
 
 def kpis(wh: FlightWarehouse) -> DataFrame:
-    raw = wh.conformed.agg(F.count(F.lit(1)).cast("long").alias("raw_flights"))
-    fact = wh.loaded.agg(
-        F.count(F.lit(1)).cast("long").alias("flights"),
-        F.avg("departure_delay").alias("avg_departure_delay"),
-        F.avg("cancelled").alias("cancellation_rate"),
-        F.count_distinct("airline_code").cast("long").alias("airlines"),
-    )
+    """The overview cards in one row, from one-row aggregates stacked and summed."""
+    cols = ["raw_flights", "flights", "avg_departure_delay", "cancellation_rate", "airlines", "airports",
+            "airlines_listed", "airports_listed"]
+
+    def part(df: DataFrame, **values) -> DataFrame:
+        return df.agg(*[(values[c] if c in values else F.lit(None)).alias(c) for c in cols])
+
     roles = wh.loaded.select(F.explode(F.array("origin_airport", "destination_airport")).alias("a"))
-    airports = roles.agg(F.count_distinct("a").cast("long").alias("airports"))
-    listed = wh.airlines.agg(F.count(F.lit(1)).cast("long").alias("airlines_listed")).crossJoin(
-        wh.airports.agg(F.count(F.lit(1)).cast("long").alias("airports_listed"))
-    )
-    # Every operand is a single-row aggregate.
-    out = raw.crossJoin(fact).crossJoin(airports).crossJoin(listed)
-    return out.select(
-        "raw_flights", "flights", "avg_departure_delay", "cancellation_rate",
-        "airlines", "airports", "airlines_listed", "airports_listed",
+    stacked = (
+        part(wh.conformed, raw_flights=F.count(F.lit(1)))
+        .unionByName(part(
+            wh.loaded, flights=F.count(F.lit(1)), avg_departure_delay=F.avg("departure_delay"),
+            cancellation_rate=F.avg("cancelled"), airlines=F.count_distinct("airline_code"),
+        ))
+        .unionByName(part(roles, airports=F.count_distinct("a")))
+        .unionByName(part(wh.airlines, airlines_listed=F.count(F.lit(1))))
+        .unionByName(part(wh.airports, airports_listed=F.count(F.lit(1))))
     )
+    # Each column is set by exactly one of the stacked rows.
+    out = stacked.agg(*[F.max(c).alias(c) for c in cols])
+    longs = {"raw_flights", "flights", "airlines", "airports", "airlines_listed", "airports_listed"}
+    return out.select(*[F.col(c).cast("long" if c in longs else "double").alias(c) for c in cols])
 
 
 def kpi_cards(spark: SparkSession, source_dir: str) -> DataFrame:

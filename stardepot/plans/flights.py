@@ -233,6 +233,18 @@ class FlightWarehouse:
             F.lit(1).alias("nb_vols"),
         )
 
+    @cached_property
+    def star(self):
+        """The fact with its date, airline and airport (origin, destination) roles, for OLAP."""
+        from stardepot.operators.olap import Star
+
+        return Star(self.keyed, {
+            "date": (self.dim_date, "date_id", "date_id"),
+            "airline": (self.dim_airlines, "airline_id", "airline_id"),
+            "origin": (self.dim_airports, "airport_dep_id", "airport_id"),
+            "destination": (self.dim_airports, "airport_arr_id", "airport_id"),
+        })
+
     @cached_property
     def fact(self) -> DataFrame:
         """The flight fact with flight_id 1..N in record_id order."""

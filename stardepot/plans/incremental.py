@@ -112,11 +112,11 @@ def load_run(spark: SparkSession, records: DataFrame, state_dir: str, upto: dt.d
         months = kept.unionByName(touched_now)
     else:
         months = touched_now
-    marker = spark.createDataFrame([(run, upto)], "run long, watermark timestamp")
-    # The month map is bounded by the calendar; an empty run still records its watermark.
-    entries = marker.crossJoin(months).unionByName(
-        marker.withColumn("year", F.lit(None).cast("int")).withColumn("month", F.lit(None).cast("int"))
-        .withColumn("month_run", F.lit(None).cast("long"))
+    stamp = [F.lit(run).cast("long").alias("run"), F.lit(upto).cast("timestamp").alias("watermark")]
+    # The month map is bounded by the calendar; an extra row records the watermark even for an empty run.
+    entries = months.select(*stamp, "year", "month", "month_run").unionByName(
+        spark.range(1).select(*stamp, F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("month"),
+                              F.lit(None).cast("long").alias("month_run"))
     )
     entries.coalesce(1).write.mode("overwrite").json(join_path(state_dir, "commits", f"{run:012d}"))
     return run

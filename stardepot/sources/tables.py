@@ -121,3 +121,26 @@ def read_published(spark: SparkSession, root: str, name: str, snapshot: str | No
     if snapshot is None:
         raise FileNotFoundError(f"no committed snapshot under {root}")
     return spark.read.parquet(snapshot_path(root, snapshot, name))
+
+
+def append_by_name(df: DataFrame, path: str, columns: Sequence[str]) -> None:
+    """Append ``df`` to the Parquet table at ``path``, matching columns by name in table order.
+
+    Extra columns are dropped and a missing one fails, as an insert with a
+    column list would.
+    """
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"columns {missing} are missing from the appended rows")
+    df.select(*columns).write.mode("append").parquet(path)
+
+
+def register_published(spark: SparkSession, root: str, snapshot: str | None = None) -> list[str]:
+    """Register every table of the latest (or given) snapshot as a temporary view for ``spark.sql``."""
+    snapshot = snapshot or latest_snapshot(spark, root)
+    if snapshot is None:
+        raise FileNotFoundError(f"no committed snapshot under {root}")
+    row = spark.read.schema("snapshot string, tables array<string>").json(join_path(root, "commits", snapshot)).first()
+    for name in row["tables"]:
+        read_published(spark, root, name, snapshot).createOrReplaceTempView(name)
+    return list(row["tables"])
