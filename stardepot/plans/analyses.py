@@ -267,3 +267,21 @@ def diverted_flights_by_destination(spark: SparkSession, source_dir: str) -> Dat
         F.count_if(F.col("diverted") == 1).cast("long").alias("diverted"),
     ).where(F.col("diverted") > 0)
     return agg.withColumn("diversion_rate", ratio("diverted", "flights"))
+
+
+def airport_on_time_ranking(spark: SparkSession, source_dir: str, minutes_late: float = 15.0) -> DataFrame:
+    """Per flight month, departure airports ranked by their share of on-time departures.
+
+    Over operated loaded flights (cancelled = 0) with a departure delay: a
+    departure is on time when it left less than ``minutes_late`` minutes
+    late. Ranked within (year, month) by on-time share, best first; equal
+    shares share a rank.
+    """
+    loaded = _loaded(spark, source_dir).where((F.col("cancelled") == 0) & F.col("departure_delay").isNotNull())
+    per = loaded.groupBy("year", "month", "origin_airport").agg(
+        F.count(F.lit(1)).cast("long").alias("departures"),
+        F.count_if(F.col("departure_delay") < minutes_late).cast("long").alias("on_time"),
+    ).withColumn("on_time_share", ratio("on_time", "departures"))
+    # One row per airport and month: bounded by the airport list and the calendar.
+    w = Window.partitionBy("year", "month").orderBy(F.col("on_time_share").desc())
+    return per.withColumn("rank", F.rank().over(w).cast("int"))
