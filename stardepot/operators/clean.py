@@ -90,20 +90,26 @@ def dropped_duplicates(
 
 def mark_unknown(
     df: DataFrame,
-    checks: Sequence[tuple[str, DataFrame, str, str]],
+    checks: Sequence[tuple],
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add a boolean column per check, true where the value is not in the reference.
 
-    Each check is ``(column, reference, reference_column, flag_name)``.
-    Matching is exact: case and white space count. A null value is unknown.
-    Reference code lists are broadcast when their size allows.
+    Each check is ``(column, reference, reference_column, flag_name)``, with
+    an optional fifth element: a known upper bound on the reference's rows,
+    which saves counting it. Matching is exact: case and white space count.
+    A null value is unknown. References are broadcast when their size
+    allows, else joined by shuffle.
     """
     out = df
-    for i, (column, ref, ref_col, flag_name) in enumerate(checks):
+    for i, check in enumerate(checks):
+        column, ref, ref_col, flag_name = check[:4]
         marker = f"_known_{i}"
         known = ref.select(F.col(ref_col).alias(f"_ref_{i}")).distinct().withColumn(marker, F.lit(True))
-        known = bounded_broadcast(known, max_broadcast_rows)
+        if len(check) > 4 and check[4] is not None:
+            known = F.broadcast(known) if check[4] <= max_broadcast_rows else known
+        else:
+            known = bounded_broadcast(known, max_broadcast_rows)
         out = out.join(known, out[column] == known[f"_ref_{i}"], "left").drop(f"_ref_{i}")
         out = out.withColumn(flag_name, F.col(marker).isNull()).drop(marker)
     return out

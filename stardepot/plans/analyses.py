@@ -78,8 +78,8 @@ def state_to_state_flows(spark: SparkSession, source_dir: str) -> DataFrame:
         *M.partial_aggs(["arrival_delay"])
     )
     geo = wh.dim_airports.select("iata_code", "country", "state")
-    o = bounded_broadcast(geo.select(F.col("iata_code").alias("origin_airport"), F.col("country").alias("origin_country"), F.col("state").alias("origin_state")))
-    d = bounded_broadcast(geo.select(F.col("iata_code").alias("destination_airport"), F.col("country").alias("destination_country"), F.col("state").alias("destination_state")))
+    o = wh.sized(geo.select(F.col("iata_code").alias("origin_airport"), F.col("country").alias("origin_country"), F.col("state").alias("origin_state")), "airports")
+    d = wh.sized(geo.select(F.col("iata_code").alias("destination_airport"), F.col("country").alias("destination_country"), F.col("state").alias("destination_state")), "airports")
     placed = per_route.join(o, "origin_airport").join(d, "destination_airport")
     keys = ["origin_country", "origin_state", "destination_country", "destination_state"]
     agg = placed.groupBy(*keys).agg(*M.merge_aggs(["arrival_delay"]))

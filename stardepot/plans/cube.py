@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardepot import schema as S
@@ -56,7 +56,7 @@ def rollup_time(spark: SparkSession, source_dir: str) -> DataFrame:
 def rollup_geography(wh: FlightWarehouse, role_column: str) -> DataFrame:
     """Airport, city, state, country and grand-total levels for one airport role."""
     parts = wh.loaded.groupBy(role_column).agg(*M.partial_aggs())
-    airports = bounded_broadcast(wh.dim_airports.select("iata_code", "city", "state", "country"))
+    airports = wh.sized(wh.dim_airports.select("iata_code", "city", "state", "country"), "airports")
     placed = parts.join(airports, parts[role_column] == airports["iata_code"], "inner")
     return olap.rollup(placed, ["country", "state", "city", "iata_code"])
 
@@ -129,7 +129,7 @@ def slice_by_airport(spark: SparkSession, source_dir: str, airport_code: str | N
     else:
         sliced = olap.slice_by(loaded, "origin_airport", airport_code)
     per_airline = M.group_measures(sliced, ["airline_code"])
-    names = bounded_broadcast(wh.dim_airlines.select(F.col("iata_code").alias("airline_code"), "airline_name"))
+    names = wh.sized(wh.dim_airlines.select(F.col("iata_code").alias("airline_code"), "airline_name"), "airlines")
     return per_airline.join(names, "airline_code", "left").select("airline_code", "airline_name", *M.GROUP_MEASURES)
 
 
@@ -137,7 +137,7 @@ def slice_weekend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Carriers compared on weekend against weekday flights."""
     wh = FlightWarehouse.from_dir(spark, source_dir)
     per = M.group_measures(wh.loaded.withColumn("is_weekend", C.is_weekend("day_of_week")), ["is_weekend", "airline_code"])
-    names = bounded_broadcast(wh.dim_airlines.select(F.col("iata_code").alias("airline_code"), "airline_name"))
+    names = wh.sized(wh.dim_airlines.select(F.col("iata_code").alias("airline_code"), "airline_name"), "airlines")
     return per.join(names, "airline_code", "left").select("is_weekend", "airline_code", "airline_name", *M.GROUP_MEASURES)
 
 

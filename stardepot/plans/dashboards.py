@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from stardepot.functions import calendar as C
 from stardepot.functions.numeric import ratio
-from stardepot.operators.joins import bounded_broadcast
 from stardepot.plans.flights import FlightWarehouse
 
 
 def _airline_names(wh: FlightWarehouse) -> DataFrame:
-    return bounded_broadcast(wh.dim_airlines.select("iata_code", "airline_name"))
+    return wh.sized(wh.dim_airlines.select("iata_code", "airline_name"), "airlines")
 
 
 def per_airline(wh: FlightWarehouse) -> DataFrame:
@@ -120,7 +119,7 @@ def airport_map_departures(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("departures"),
         F.avg("departure_delay").alias("avg_departure_delay"),
     )
-    airports = bounded_broadcast(wh.dim_airports.select("iata_code", "airport_name", "city", "state", "latitude", "longitude"))
+    airports = wh.sized(wh.dim_airports.select("iata_code", "airport_name", "city", "state", "latitude", "longitude"), "airports")
     return agg.join(airports, "iata_code", "inner").select(
         "iata_code", "airport_name", "city", "state", "latitude", "longitude", "departures", "avg_departure_delay"
     )

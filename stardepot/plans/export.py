@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stardepot.operators.joins import bounded_broadcast
 from stardepot.plans.flights import FlightWarehouse
 from stardepot.sources.csv import read_typed_csv, write_csv
 from stardepot.sources.tables import join_path, scratch_dir
@@ -40,10 +39,10 @@ def extract(wh: FlightWarehouse, n: int = DEFAULT_ROWS) -> DataFrame:
     ).orderBy("record_id").limit(n)
     # At most n rows: the limit is the feature of the extract.
     numbered = first.withColumn("flight_id", F.row_number().over(Window.orderBy("record_id")).cast("long"))
-    airlines = bounded_broadcast(wh.dim_airlines.select(F.col("iata_code").alias("airline_code"), "airline_name"))
+    airlines = wh.sized(wh.dim_airlines.select(F.col("iata_code").alias("airline_code"), "airline_name"), "airlines")
     names = wh.dim_airports.select("iata_code", "airport_name")
-    origin = bounded_broadcast(names.select(F.col("iata_code").alias("origin_airport"), F.col("airport_name").alias("_origin_name")))
-    dest = bounded_broadcast(names.select(F.col("iata_code").alias("destination_airport"), F.col("airport_name").alias("_dest_name")))
+    origin = wh.sized(names.select(F.col("iata_code").alias("origin_airport"), F.col("airport_name").alias("_origin_name")), "airports")
+    dest = wh.sized(names.select(F.col("iata_code").alias("destination_airport"), F.col("airport_name").alias("_dest_name")), "airports")
     joined = numbered.join(airlines, "airline_code", "left").join(origin, "origin_airport", "left").join(dest, "destination_airport", "left")
     return joined.select(
         "flight_id", "airline_name",

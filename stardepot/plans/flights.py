@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from stardepot import schema as S
 from stardepot.functions import calendar as C
 from stardepot.operators.clean import conform, deduplicate, dropped_duplicates, fill_where, mark_unknown
-from stardepot.operators.joins import bounded_broadcast
+from stardepot.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from stardepot.operators.keys import dimension_keys, number_rows
 
 CARRIERS = "carriers"
@@ -163,6 +163,25 @@ class FlightWarehouse:
     def airports(self) -> DataFrame:
         return conform_airports(self.airfields)
 
+    @cached_property
+    def reference_rows(self) -> dict[str, int]:
+        """Row counts of the carrier and airport lists, counted together in one job.
+
+        They bound the size of the code lists and of the airline and airport
+        dimensions, which decides whether those are broadcast.
+        """
+        counts = self.airlines.agg(F.lit("airlines").alias("t"), F.count(F.lit(1)).alias("n")).unionByName(
+            self.airports.agg(F.lit("airports").alias("t"), F.count(F.lit(1)).alias("n"))
+        ).collect()
+        return {r.t: r.n for r in counts}
+
+    def _small(self, df: DataFrame, rows: int) -> DataFrame:
+        return F.broadcast(df) if rows <= DEFAULT_BROADCAST_ROWS else df
+
+    def sized(self, df: DataFrame, reference: str) -> DataFrame:
+        """``df`` (derived row for row from the carrier or airport list) hinted for broadcast if that list is small."""
+        return self._small(df, self.reference_rows[reference])
+
     # -- cleaning --------------------------------------------------------
     @cached_property
     def kept(self) -> DataFrame:
@@ -179,9 +198,9 @@ class FlightWarehouse:
         return mark_unknown(
             self.kept,
             [
-                ("airline_code", self.airlines, "iata_code", "bad_airline"),
-                ("origin_airport", self.airports, "iata_code", "bad_origin"),
-                ("destination_airport", self.airports, "iata_code", "bad_destination"),
+                ("airline_code", self.airlines, "iata_code", "bad_airline", self.reference_rows["airlines"]),
+                ("origin_airport", self.airports, "iata_code", "bad_origin", self.reference_rows["airports"]),
+                ("destination_airport", self.airports, "iata_code", "bad_destination", self.reference_rows["airports"]),
             ],
         )
 
@@ -212,10 +231,11 @@ class FlightWarehouse:
     @cached_property
     def keyed(self) -> DataFrame:
         """Loaded records with the four dimension keys; record_id kept for numbering."""
+        n_airlines, n_airports = self.reference_rows["airlines"], self.reference_rows["airports"]
         dates = bounded_broadcast(self.dim_date.select("date_id", "year", "month", "day"))
-        airlines = bounded_broadcast(self.dim_airlines.select("airline_id", F.col("iata_code").alias("airline_code")))
-        deps = bounded_broadcast(self.dim_airports.select(F.col("airport_id").alias("airport_dep_id"), F.col("iata_code").alias("origin_airport")))
-        arrs = bounded_broadcast(self.dim_airports.select(F.col("airport_id").alias("airport_arr_id"), F.col("iata_code").alias("destination_airport")))
+        airlines = self._small(self.dim_airlines.select("airline_id", F.col("iata_code").alias("airline_code")), n_airlines)
+        deps = self._small(self.dim_airports.select(F.col("airport_id").alias("airport_dep_id"), F.col("iata_code").alias("origin_airport")), n_airports)
+        arrs = self._small(self.dim_airports.select(F.col("airport_id").alias("airport_arr_id"), F.col("iata_code").alias("destination_airport")), n_airports)
         out = (
             self.loaded.join(dates, ["year", "month", "day"], "left")
             .join(airlines, "airline_code", "left")
