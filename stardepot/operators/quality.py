@@ -100,9 +100,17 @@ def orphan_keys(
     dim: DataFrame,
     dim_key: str,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    dim_rows: int | None = None,
 ) -> DataFrame:
-    """Fact key values that are null or absent from the dimension: fk_column, id_value, fact_rows."""
-    keys = bounded_broadcast(dim.select(F.col(dim_key).alias("_dim_key")).distinct(), max_broadcast_rows)
+    """Fact key values that are null or absent from the dimension: fk_column, id_value, fact_rows.
+
+    ``dim_rows``, when known, bounds the dimension's size and saves counting it.
+    """
+    keys = dim.select(F.col(dim_key).alias("_dim_key")).distinct()
+    if dim_rows is None:
+        keys = bounded_broadcast(keys, max_broadcast_rows)
+    elif dim_rows <= max_broadcast_rows:
+        keys = F.broadcast(keys)
     missing = fact.join(keys, fact[fk_col] == keys["_dim_key"], "left_anti")
     return missing.groupBy(fk_col).agg(F.count(F.lit(1)).alias("fact_rows")).select(
         F.lit(fk_col).alias("fk_column"),

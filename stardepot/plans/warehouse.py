@@ -114,15 +114,28 @@ def all_keys(wh: FlightWarehouse) -> DataFrame:
     )
 
 
-def fact_orphans(fact: DataFrame, dim_date: DataFrame, dim_airlines: DataFrame, dim_airports: DataFrame) -> DataFrame:
+def fact_orphans(
+    fact: DataFrame,
+    dim_date: DataFrame,
+    dim_airlines: DataFrame,
+    dim_airports: DataFrame,
+    sizes: dict[str, int] | None = None,
+) -> DataFrame:
+    """Orphaned fact keys per foreign key; ``sizes`` (dates, airlines, airports) bound the dimensions if known."""
+    sizes = sizes or {}
     return (
-        orphan_keys(fact, "date_id", dim_date, "date_id")
-        .unionByName(orphan_keys(fact, "airport_dep_id", dim_airports, "airport_id"))
-        .unionByName(orphan_keys(fact, "airport_arr_id", dim_airports, "airport_id"))
-        .unionByName(orphan_keys(fact, "airline_id", dim_airlines, "airline_id"))
+        orphan_keys(fact, "date_id", dim_date, "date_id", dim_rows=sizes.get("dates"))
+        .unionByName(orphan_keys(fact, "airport_dep_id", dim_airports, "airport_id", dim_rows=sizes.get("airports")))
+        .unionByName(orphan_keys(fact, "airport_arr_id", dim_airports, "airport_id", dim_rows=sizes.get("airports")))
+        .unionByName(orphan_keys(fact, "airline_id", dim_airlines, "airline_id", dim_rows=sizes.get("airlines")))
     )
 
 
+def dimension_sizes(wh: FlightWarehouse) -> dict[str, int]:
+    """Upper bounds on the dimension sizes: the reference lists and the distinct flight dates."""
+    return {**wh.reference_rows, "dates": wh.dim_date.count()}
+
+
 def warehouse_tables(wh: FlightWarehouse) -> dict[str, DataFrame]:
     return {
         "fact_flights": wh.fact,
@@ -170,7 +183,8 @@ def build_warehouse(spark: SparkSession, wh: FlightWarehouse, warehouse_dir: str
         checks = {
             "rule": total_violations(rules, "violations"),
             "key": total_violations(keys, "occurrences"),
-            "orphan": total_violations(fact_orphans(fact, dim_date, dim_airlines, dim_airports), "fact_rows"),
+            "orphan": total_violations(
+                fact_orphans(fact, dim_date, dim_airlines, dim_airports, dimension_sizes(wh)), "fact_rows"),
         }
         failed = {k: v for k, v in checks.items() if v}
         if failed:
@@ -229,7 +243,7 @@ def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 def orphan_fact_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact foreign keys that are null or missing from their dimension."""
     wh = FlightWarehouse.from_dir(spark, source_dir)
-    return fact_orphans(wh.fact, wh.dim_date, wh.dim_airlines, wh.dim_airports)
+    return fact_orphans(wh.fact, wh.dim_date, wh.dim_airlines, wh.dim_airports, dimension_sizes(wh))
 
 
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -117,10 +117,12 @@ def _winner_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     best = None
     for pdf in batches:
         if len(pdf):
-            row = pdf.loc[pdf["record_id"].idxmin()]
-            if best is None or row["record_id"] < best[0]:
-                best = (int(row["record_id"]), bool(row["valid"]), int(row["cancelled"]),
-                        None if pd.isna(row["departure_delay"]) else float(row["departure_delay"]))
+            i = int(pdf["record_id"].to_numpy().argmin())
+            rid = int(pdf["record_id"].iat[i])
+            if best is None or rid < best[0]:
+                delay = pdf["departure_delay"].iat[i]
+                best = (rid, bool(pdf["valid"].iat[i]), int(pdf["cancelled"].iat[i]),
+                        None if pd.isna(delay) else float(delay))
     old = state.get if state.exists else None
     if best is None or (old is not None and old[0] <= best[0]):
         return
