@@ -21,7 +21,6 @@ _READ_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
-    "multiLine": "true",
     "mode": "FAILFAST",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -34,13 +33,18 @@ def read_csv(
     path: str,
     rename: Mapping[str, str] | None = None,
     null_tokens: Sequence[str] = NULL_TOKENS,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read CSV ``path`` as text columns named by the header, renamed by ``rename``.
 
     Values equal to a null token become null. Types are applied afterwards by
     the caller (see :func:`stardepot.operators.clean.conform`).
+
+    Files are split into byte ranges read by many tasks. Set ``multiline``
+    only when quoted fields may hold line breaks: Spark then reads each file
+    whole in one task, so such exports should land as many files.
     """
-    raw = spark.read.options(**_READ_OPTIONS).csv(path)
+    raw = spark.read.options(**_READ_OPTIONS).option("multiLine", str(multiline).lower()).csv(path)
     rename = dict(rename or {})
     cols = []
     for name in raw.columns:
@@ -79,7 +83,7 @@ def write_csv(df: DataFrame, path: str, header: Mapping[str, str] | None = None,
 
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a CSV written by :func:`write_csv`, binding by header with declared types."""
-    raw = spark.read.options(**_READ_OPTIONS).csv(path)
+    raw = spark.read.options(**_READ_OPTIONS).option("multiLine", "true").csv(path)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"CSV {path} lacks columns {missing}")
