@@ -80,12 +80,16 @@ def dropped_duplicates(
     adaptive execution splits when one key is skewed.
     """
     tagged = df.withColumn("_pos", F.monotonically_increasing_id())
-    winners = tagged.groupBy(*key).agg(F.min(F.struct(F.col(order).alias("v"), F.col("_pos").alias("p"))).alias("_w"))
-    winners = winners.select(*[F.col(k).alias(f"_k_{k}") for k in key], "_w")
+    # Fixed-width buffers (two longs), so this is a hash aggregation with map-side combine.
+    # Among exact copies of the winner (equal order values) min_by keeps one position.
+    winners = tagged.groupBy(*key).agg(
+        F.min(order).alias("_kept"), F.min_by("_pos", F.col(order)).alias("_kept_pos")
+    )
+    winners = winners.select(*[F.col(k).alias(f"_k_{k}") for k in key], "_kept", "_kept_pos")
     cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in key]
     joined = tagged.join(winners, on=cond, how="inner")
-    dropped = joined.where(~((F.col("_pos") == F.col("_w.p")) & (F.col(order) == F.col("_w.v"))))
-    return dropped.select(F.col(order), F.col("_w.v").alias(kept_name), *[F.col(k) for k in key], *[F.col(c) for c in keep])
+    dropped = joined.where(~((F.col("_pos") == F.col("_kept_pos")) & (F.col(order) == F.col("_kept"))))
+    return dropped.select(F.col(order), F.col("_kept").alias(kept_name), *[F.col(k) for k in key], *[F.col(c) for c in keep])
 
 
 def mark_unknown(

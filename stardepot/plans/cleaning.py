@@ -117,7 +117,11 @@ def calendar_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weekday_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records whose reported weekday disagrees with the calendar, or whose date does not exist."""
-    conformed = FlightWarehouse.from_dir(spark, source_dir).conformed
+    return mismatched_weekdays(FlightWarehouse.from_dir(spark, source_dir).conformed)
+
+
+def mismatched_weekdays(conformed: DataFrame) -> DataFrame:
+    """Per (date, reported weekday) that disagrees with the calendar or names no real date: the records."""
     grouped = conformed.groupBy("year", "month", "day", "day_of_week").agg(F.count(F.lit(1)).cast("long").alias("records"))
     with_cal = grouped.withColumn(
         "calendar_weekday", C.calendar_weekday(C.try_date_from_parts("year", "month", "day"))
@@ -129,12 +133,14 @@ def weekday_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def late_records(conformed: DataFrame, threshold_days: int = 7) -> DataFrame:
-    """How late records land after their flight date, per flight month."""
-    midnight = F.make_timestamp(
-        F.col("year"), F.col("month"), F.col("day"), F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)"), F.lit("UTC")
-    )
-    lag_seconds = F.unix_micros(F.col("received_at")) - F.unix_micros(midnight)
-    rows = conformed.select("year", "month", (lag_seconds / 1_000_000).alias("lag"))
+    """How late records land after their flight date, per flight month.
+
+    The lag is received_at minus midnight UTC of the flight date, in seconds;
+    a date that does not exist has no lag (it is neither late nor the worst).
+    """
+    midnight = F.unix_date(C.try_date_from_parts("year", "month", "day")).cast("long") * 86400
+    lag_seconds = F.unix_micros(F.col("received_at")) / 1_000_000 - midnight
+    rows = conformed.select("year", "month", lag_seconds.alias("lag"))
     grouped = rows.groupBy("year", "month").agg(
         F.count(F.lit(1)).cast("long").alias("records"),
         F.count_if(F.col("lag") > threshold_days * 86400).cast("long").alias("late_records"),

@@ -124,3 +124,18 @@ def test_dimensions_keep_unused_members(wh):
     assert airports["CCC"].latitude is None
     assert airports["BBB"].airport_name == 'South "Hub" Field '
     assert sorted(r.airport_id for r in airports.values()) == [1, 2, 3]
+
+
+def test_reports_survive_an_impossible_date(spark, wh):
+    from stardepot.plans.cleaning import late_records
+
+    bad = wh.records.withColumn("day", F.when(F.col("record_id") == 4, 30).otherwise(F.col("day")))
+    conformed = conform_records(bad)
+    feb = {(r.year, r.month): r for r in late_records(conformed, 7).collect()}[(2015, 2)]
+    assert feb.records == 2 and feb.late_records == 0 and feb.max_lag_days == 1
+    from stardepot.plans.cleaning import mismatched_weekdays
+
+    odd = conformed.withColumn("day_of_week", F.when(F.col("record_id") == 1, 3).otherwise(F.col("day_of_week")))
+    rows = sorted((r.year, r.month, r.day, r.day_of_week, r.calendar_weekday, r.records)
+                  for r in mismatched_weekdays(odd).collect())
+    assert rows == [(2015, 1, 1, 3, 4, 1), (2015, 2, 30, 1, None, 1)]
