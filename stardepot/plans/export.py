@@ -62,3 +62,30 @@ def export_flight_extract(spark: SparkSession, source_dir: str, n: int = DEFAULT
     wh = FlightWarehouse.from_dir(spark, source_dir)
     target = path or join_path(scratch_dir(spark, "extract"), "flight_analysis_sample")
     return export_extract(wh, target, n)
+
+
+def published_extract(spark: SparkSession, warehouse_dir: str, n: int = DEFAULT_ROWS) -> DataFrame:
+    """The extract from a published warehouse: the ``n`` smallest flight_ids joined to their names.
+
+    The ordered limit runs on the fact first, so the three dimension joins
+    (one airline, the airport table in two roles) touch only ``n`` rows.
+    """
+    from stardepot.sources.tables import read_published
+
+    fact = read_published(spark, warehouse_dir, "fact_flights")
+    airlines = read_published(spark, warehouse_dir, "dim_airlines").select("airline_id", "airline_name")
+    airports = read_published(spark, warehouse_dir, "dim_airports").select("airport_id", "airport_name")
+    first = fact.select(
+        "flight_id", "airline_id", "airport_dep_id", "airport_arr_id",
+        "departure_delay", "arrival_delay", "distance", "air_time",
+    ).orderBy("flight_id").limit(n)
+    origin = airports.select(F.col("airport_id").alias("airport_dep_id"), F.col("airport_name").alias("origin_airport"))
+    dest = airports.select(F.col("airport_id").alias("airport_arr_id"), F.col("airport_name").alias("destination_airport"))
+    joined = first.join(airlines, "airline_id", "left").join(origin, "airport_dep_id", "left").join(dest, "airport_arr_id", "left")
+    return joined.select(*EXTRACT_SCHEMA.names)
+
+
+def export_published(spark: SparkSession, warehouse_dir: str, path: str, n: int = DEFAULT_ROWS) -> DataFrame:
+    """Write the published warehouse's extract as one CSV file and return it as read back."""
+    write_csv(published_extract(spark, warehouse_dir, n).orderBy("flight_id"), path, single_file=True)
+    return read_typed_csv(spark, path, EXTRACT_SCHEMA)
