@@ -285,3 +285,46 @@ def airport_on_time_ranking(spark: SparkSession, source_dir: str, minutes_late:
     # One row per airport and month: bounded by the airport list and the calendar.
     w = Window.partitionBy("year", "month").orderBy(F.col("on_time_share").desc())
     return per.withColumn("rank", F.rank().over(w).cast("int"))
+
+
+def airline_on_time_arrivals_by_month(spark: SparkSession, source_dir: str, minutes_late: float = 15.0) -> DataFrame:
+    """Per carrier and flight month: operated, undiverted arrivals and the share less than 15 minutes late.
+
+    Diverted flights are left out, because their missing arrival delay is
+    filled with 0 and would count as on time; cancelled flights never arrive.
+    """
+    arrived = _loaded(spark, source_dir).where(
+        (F.col("cancelled") == 0) & (F.col("diverted") == 0) & F.col("arrival_delay").isNotNull()
+    )
+    per = arrived.groupBy("year", "month", "airline_code").agg(
+        F.count(F.lit(1)).cast("long").alias("arrivals"),
+        F.count_if(F.col("arrival_delay") < minutes_late).cast("long").alias("on_time"),
+    )
+    return per.withColumn("on_time_share", ratio("on_time", "arrivals"))
+
+
+# Departure delay bands in minutes, as (label, lower bound inclusive); the last band is open-ended.
+DELAY_BANDS = (("early", None), ("0-14", 0), ("15-59", 15), ("60-179", 60), ("180+", 180))
+
+
+def departure_delay_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per carrier: departures in each delay band and the band's share of the carrier's departures."""
+    loaded = _loaded(spark, source_dir).where(F.col("departure_delay").isNotNull())
+    band = order = None
+    # Highest lower bound first, so each delay takes the first band it reaches.
+    for i, (label, low) in reversed(list(enumerate(DELAY_BANDS))):
+        if low is None:
+            band, order = band.otherwise(F.lit(label)), order.otherwise(F.lit(i + 1))
+        elif band is None:
+            band = F.when(F.col("departure_delay") >= low, F.lit(label))
+            order = F.when(F.col("departure_delay") >= low, F.lit(i + 1))
+        else:
+            band = band.when(F.col("departure_delay") >= low, F.lit(label))
+            order = order.when(F.col("departure_delay") >= low, F.lit(i + 1))
+    per = loaded.groupBy("airline_code", band.alias("band"), order.alias("band_order")).agg(
+        F.count(F.lit(1)).cast("long").alias("departures")
+    )
+    # Window over one carrier's bands: at most five rows.
+    w = Window.partitionBy("airline_code")
+    return per.select("airline_code", "band", F.col("band_order").cast("int"), "departures",
+                      ratio(F.col("departures"), F.sum("departures").over(w)).alias("share"))
