@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardepot.functions.numeric import percent
@@ -135,3 +136,56 @@ def total_violations(report: DataFrame, column: str) -> int:
     """Sum of a violation count column of a report (0 when the report is empty)."""
     value = report.agg(F.sum(column)).first()[0]
     return int(value or 0)
+
+
+def table_counters(
+    df: DataFrame,
+    columns: Sequence[str] = (),
+    not_null: Sequence[str] = (),
+    max_lengths: Mapping[str, int] | None = None,
+) -> dict:
+    """Row count, null count per column and over-length count per column, in one pass.
+
+    Several reports read the same counters (the missing-value profile, the
+    required-column and length rules, the source row count), so a load
+    computes them in a single scan and derives each report from the one row.
+    """
+    null_cols = list(dict.fromkeys([*columns, *not_null]))
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    aggs += [F.count_if(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(null_cols)]
+    lengths = list((max_lengths or {}).items())
+    aggs += [F.count_if(F.char_length(F.col(c)) > n).alias(f"long_{i}") for i, (c, n) in enumerate(lengths)]
+    row = df.agg(*aggs).first()
+    return {
+        "rows": int(row["rows"]),
+        "null": {c: int(row[f"null_{i}"]) for i, c in enumerate(null_cols)},
+        "long": {c: int(row[f"long_{i}"]) for i, (c, _) in enumerate(lengths)},
+    }
+
+
+def _half_even_percent(n: int, total: int) -> float | None:
+    if not total:
+        return None
+    return float(np.rint(n / total * 100.0 * 100.0) / 100.0)
+
+
+def profile_from_counters(spark: SparkSession, counters: dict, columns: Sequence[str]) -> DataFrame:
+    """The missing-value profile (as :func:`missing_profile`) from precomputed counters."""
+    rows = [
+        (c.lower(), i + 1, counters["null"][c], _half_even_percent(counters["null"][c], counters["rows"]))
+        for i, c in enumerate(columns) if counters["null"][c] > 0
+    ]
+    return spark.createDataFrame(rows, "column_name string, position int, missing_count bigint, missing_pct double")
+
+
+def rules_from_counters(
+    spark: SparkSession,
+    table_name: str,
+    counters: dict,
+    not_null: Sequence[str] = (),
+    max_lengths: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Required-column and length rules (as :func:`rule_violations`) from precomputed counters."""
+    rows = [(table_name, "not_null", c, counters["null"][c]) for c in not_null]
+    rows += [(table_name, "max_length", c, counters["long"][c]) for c in (max_lengths or {})]
+    return spark.createDataFrame(rows, "table_name string, rule string, column_name string, violations bigint")

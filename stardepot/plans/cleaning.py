@@ -64,23 +64,27 @@ def unknown_code_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return unknown_codes(FlightWarehouse.from_dir(spark, source_dir).rejected)
 
 
-def audit(wh: FlightWarehouse) -> DataFrame:
+def audit(wh: FlightWarehouse, source_rows: int | None = None) -> DataFrame:
     """One row: source_rows = duplicates + invalid + loaded, and invalid_pct.
 
-    Every conformed record is tagged with one outcome in a single pass of
-    counts: the kept and rejected counts come from the same plans the load
-    uses, so the law holds by construction and is checked by the tests.
+    The kept and rejected counts come from the same plans the load uses, so
+    the law holds by construction (and is checked by the tests). A caller
+    that has already counted the source rows passes ``source_rows``.
     """
-    source = wh.conformed.agg(
-        F.count(F.lit(1)).alias("source_rows"), F.lit(0).cast("long").alias("_kept"), F.lit(0).cast("long").alias("invalid")
-    )
     kept = wh.marked.agg(
         F.lit(0).cast("long").alias("source_rows"),
         F.count(F.lit(1)).alias("_kept"),
         F.count_if(F.col("bad_airline") | F.col("bad_origin") | F.col("bad_destination")).alias("invalid"),
     )
-    # Two one-row aggregates stacked and summed into one row.
-    both = source.unionByName(kept).agg(*[F.sum(c).alias(c) for c in ("source_rows", "_kept", "invalid")])
+    if source_rows is None:
+        source = wh.conformed.agg(
+            F.count(F.lit(1)).alias("source_rows"), F.lit(0).cast("long").alias("_kept"),
+            F.lit(0).cast("long").alias("invalid"),
+        )
+        # Two one-row aggregates stacked and summed into one row.
+        both = source.unionByName(kept).agg(*[F.sum(c).alias(c) for c in ("source_rows", "_kept", "invalid")])
+    else:
+        both = kept.withColumn("source_rows", F.lit(source_rows).cast("long"))
     return both.select(
         F.col("source_rows").cast("long"),
         (F.col("source_rows") - F.col("_kept")).cast("long").alias("duplicates"),

@@ -15,7 +15,9 @@ from stardepot import schema as S
 from stardepot.operators.joins import bounded_broadcast
 from stardepot.operators.quality import (
     duplicate_keys,
-    missing_profile,
+    profile_from_counters,
+    rules_from_counters,
+    table_counters,
     orphan_keys,
     row_counts,
     rule_violations,
@@ -45,20 +47,27 @@ def _len(*cols):
     return {c: S.MAX_LENGTHS[c] for c in cols}
 
 
+# Required columns and length limits of the staged flight table.
+FLIGHT_NOT_NULL = ("year", "month", "day", "day_of_week", "airline_code", "origin_airport",
+                   "destination_airport", "diverted", "cancelled")
+FLIGHT_LENGTHS = ("airline_code", "origin_airport", "destination_airport", "tail_number", "cancellation_reason")
+
+
+def reference_list_rules(airline: DataFrame, airport: DataFrame) -> DataFrame:
+    """Required-column and length rules of the staged carrier and airport lists."""
+    return rule_violations(
+        "airline", airline, not_null=["iata_code", "airline_name"], max_lengths=_len("iata_code", "airline_name")
+    ).unionByName(rule_violations(
+        "airport", airport, not_null=["iata_code", "airport_name"],
+        max_lengths=_len("iata_code", "airport_name", "city", "state", "country"),
+    ))
+
+
 def staging_rules(airline: DataFrame, airport: DataFrame, flight: DataFrame) -> DataFrame:
     """Required-column and length rules of the three staging tables."""
-    return (
-        rule_violations(
-            "flight", flight,
-            not_null=["year", "month", "day", "day_of_week", "airline_code", "origin_airport",
-                      "destination_airport", "diverted", "cancelled"],
-            max_lengths=_len("airline_code", "origin_airport", "destination_airport", "tail_number", "cancellation_reason"),
-        )
-        .unionByName(rule_violations("airline", airline, not_null=["iata_code", "airline_name"],
-                                     max_lengths=_len("iata_code", "airline_name")))
-        .unionByName(rule_violations("airport", airport, not_null=["iata_code", "airport_name"],
-                                     max_lengths=_len("iata_code", "airport_name", "city", "state", "country")))
-    )
+    return rule_violations(
+        "flight", flight, not_null=list(FLIGHT_NOT_NULL), max_lengths=_len(*FLIGHT_LENGTHS)
+    ).unionByName(reference_list_rules(airline, airport))
 
 
 def warehouse_rules(dim_date: DataFrame, dim_airlines: DataFrame, dim_airports: DataFrame, fact: DataFrame) -> DataFrame:
@@ -174,9 +183,11 @@ def build_warehouse(spark: SparkSession, wh: FlightWarehouse, warehouse_dir: str
         built = {name: spark.read.parquet(snapshot_path(warehouse_dir, snapshot, name)) for name in WAREHOUSE_TABLES}
         fact, dim_date = built["fact_flights"], built["dim_date"]
         dim_airlines, dim_airports = built["dim_airlines"], built["dim_airports"]
-        rules = staging_rules(wh.airlines, wh.airports, wh.conformed).unionByName(
-            warehouse_rules(dim_date, dim_airlines, dim_airports, fact)
-        )
+        # One scan of the records feeds the flight rules, the profile and the source count.
+        counters = table_counters(wh.conformed, S.FLIGHT_SOURCE_NAMES, FLIGHT_NOT_NULL, _len(*FLIGHT_LENGTHS))
+        rules = rules_from_counters(spark, "flight", counters, FLIGHT_NOT_NULL, _len(*FLIGHT_LENGTHS)).unionByName(
+            reference_list_rules(wh.airlines, wh.airports)
+        ).unionByName(warehouse_rules(dim_date, dim_airlines, dim_airports, fact))
         keys = staging_keys(wh.airlines, wh.airports).unionByName(
             warehouse_keys(dim_date, dim_airlines, dim_airports, fact)
         )
@@ -189,9 +200,9 @@ def build_warehouse(spark: SparkSession, wh: FlightWarehouse, warehouse_dir: str
         failed = {k: v for k, v in checks.items() if v}
         if failed:
             raise LoadRefused(f"integrity checks failed, warehouse left unchanged: {failed}")
-        # Both reports are a few rows: computed now, while the records are held.
-        audit_report = _small(spark, audit(wh))
-        profile = _small(spark, missing_profile(wh.conformed, S.FLIGHT_SOURCE_NAMES))
+        # Both reports are a few rows, computed now while the records are held.
+        audit_report = _small(spark, audit(wh, source_rows=counters["rows"]))
+        profile = profile_from_counters(spark, counters, S.FLIGHT_SOURCE_NAMES)
         commit_snapshot(spark, warehouse_dir, snapshot, WAREHOUSE_TABLES)
     finally:
         for df in held:

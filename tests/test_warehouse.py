@@ -25,6 +25,12 @@ def test_build_twice_gives_identical_tables(spark, scratch):
     assert sorted(a) == sorted(b)
     audit = first["load_audit"].first()
     assert (audit.duplicates, audit.invalid, audit.loaded) == (5, 4, 7)
+    # the profile derived from the shared counters equals the standalone report
+    from stardepot import schema as S
+    from stardepot.operators.quality import missing_profile
+
+    standalone = missing_profile(wh.conformed, S.FLIGHT_SOURCE_NAMES)
+    assert sorted(first["missing_value_profile"].collect()) == sorted(standalone.collect())
 
 
 def test_bad_data_leaves_previous_warehouse(spark, scratch):
