@@ -30,7 +30,7 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-8,
     max_iterations: int = 1000,
-    check_every: int = 10,
+    check_every: int = 5,
 ) -> DataFrame:
     """Weighted PageRank of ``edges(src, dst, weight)``: node, score (scores sum to 1).
 
@@ -39,7 +39,8 @@ def pagerank(
     and dangling terms add the same amount to every node, so r is
     proportional to the solution of x = 1 + d * P'x, with P the
     weight-normalised edges. That iteration reads the previous x once per
-    step, so the plan stays a chain; x is normalised to sum 1 at the end.
+    step, so the plan stays a chain; it runs on the squared operator (two
+    steps at a time) and x is normalised to sum 1 at the end.
     Iteration stops when the largest relative change between checks is
     below ``tolerance``.
     """
@@ -54,15 +55,26 @@ def pagerank(
     if n == 0:
         return nodes.withColumn("score", F.lit(None).cast("double"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_W"))
-    trans = edges.join(out_w, "src").select(
+    # A: damped, weight-normalised transitions, keyed by target node.
+    step = edges.join(out_w, "src").select(
         "src", F.col("dst").alias("node"), (damping * F.col("weight") / F.col("_W")).alias("_p")
     ).repartition(parts, "node").checkpoint()
-    x = nodes.withColumn("x", F.lit(1.0))
+    # x = 1 + A x is iterated as x = b + A^2 x with b = 1 + A 1: the same fixed point in half the steps.
+    # A^2 joins A with itself on the middle node; its size is bounded by the node pairs.
+    first = step.select(F.col("src").alias("mid"), F.col("node"), F.col("_p").alias("_p2"))
+    second = step.select(F.col("src"), F.col("node").alias("mid"), F.col("_p").alias("_p1"))
+    trans = second.join(first, "mid").groupBy("src", "node").agg(F.sum(F.col("_p1") * F.col("_p2")).alias("_p"))
+    trans = trans.repartition(parts, "node").checkpoint()
+    in_mass = step.groupBy("node").agg(F.sum("_p").alias("_a1"))
+    base = nodes.join(in_mass, "node", "left").select(
+        "node", (F.lit(1.0) + F.coalesce("_a1", F.lit(0.0))).alias("_b")
+    ).checkpoint()
+    x = base.select("node", F.col("_b").alias("x"))
     previous = x
     for i in range(1, max_iterations + 1):
         xs = _maybe_broadcast(x.select(F.col("node").alias("src"), F.col("x").alias("_x")), n)
         contrib = trans.join(xs, "src").groupBy("node").agg(F.sum(F.col("_p") * F.col("_x")).alias("_c"))
-        x = nodes.join(contrib, "node", "left").select("node", (F.lit(1.0) + F.coalesce("_c", F.lit(0.0))).alias("x"))
+        x = base.join(contrib, "node", "left").select("node", (F.col("_b") + F.coalesce("_c", F.lit(0.0))).alias("x"))
         if i % check_every == 0 or i == max_iterations:
             x = x.checkpoint()
             change = x.alias("a").join(previous.alias("b"), "node").agg(
