@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stardepot.functions import measures as M
-from stardepot.operators.joins import bounded_broadcast
+from stardepot.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
 
 def rollup(
@@ -93,11 +93,14 @@ class Star:
     """
 
     def __init__(self, fact: DataFrame, dimensions: Mapping[str, tuple[DataFrame, str, str]],
-                 averaged: Sequence[str] = ("departure_delay", "arrival_delay"), filters=()):
+                 averaged: Sequence[str] = ("departure_delay", "arrival_delay"), filters=(),
+                 sizes: Mapping[str, int] | None = None):
         self.fact = fact
         self.dimensions = dict(dimensions)
         self.averaged = tuple(averaged)
         self.filters = tuple(filters)
+        # Known row counts of role dimensions (saves counting them before a broadcast).
+        self.sizes = dict(sizes or {})
 
     def _role(self, attribute: str) -> str:
         role, _, column = attribute.partition(".")
@@ -118,7 +121,9 @@ class Star:
             dim, fact_key, dim_key = self.dimensions[role]
             wanted = {a.partition(".")[2] for a in list(attributes) + [a for a, _ in self.filters] if a.startswith(role + ".")}
             cols = [F.col(dim_key).alias(f"_{role}_key")] + [F.col(c).alias(f"{role}_{c}") for c in sorted(wanted)]
-            side = bounded_broadcast(dim.select(*cols))
+            side = dim.select(*cols)
+            known = self.sizes.get(role)
+            side = bounded_broadcast(side) if known is None else (F.broadcast(side) if known <= DEFAULT_BROADCAST_ROWS else side)
             parts = parts.join(side, parts[fact_key] == side[f"_{role}_key"], "left").drop(f"_{role}_key")
         for attribute, values in self.filters:
             parts = parts.where(F.col(self._name(attribute)).isin(*values))
@@ -139,7 +144,7 @@ class Star:
 
     def dice(self, members: Mapping[str, Sequence]) -> Star:
         return Star(self.fact, self.dimensions, self.averaged,
-                    self.filters + tuple((a, tuple(v)) for a, v in members.items()))
+                    self.filters + tuple((a, tuple(v)) for a, v in members.items()), self.sizes)
 
     def drill_down(self, member: Mapping[str, object], level: Sequence[str]) -> DataFrame:
         """Group measures at ``level`` inside one ``member`` (attribute -> value)."""

@@ -263,6 +263,10 @@ class FlightWarehouse:
             "airline": (self.dim_airlines, "airline_id", "airline_id"),
             "origin": (self.dim_airports, "airport_dep_id", "airport_id"),
             "destination": (self.dim_airports, "airport_arr_id", "airport_id"),
+        }, sizes={
+            "airline": self.reference_rows["airlines"],
+            "origin": self.reference_rows["airports"],
+            "destination": self.reference_rows["airports"],
         })
 
     @cached_property

@@ -71,3 +71,9 @@ def write_table(
     if num_partitions:
         writer = writer.option("numPartitions", str(num_partitions))
     writer.save()
+
+
+def read_query(spark: SparkSession, url: str, query: str, properties: Mapping[str, str],
+               fetch_size: int = DEFAULT_FETCH_SIZE) -> DataFrame:
+    """The result of a SQL query run by the database (one task; use for small or pre-aggregated results)."""
+    return spark.read.format("jdbc").options(url=url, query=query, fetchsize=str(fetch_size), **properties).load()
