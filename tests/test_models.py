@@ -1,4 +1,4 @@
-"""Models are judged on held-out flights against simple baselines."""
+"""Models are measured on held-out flights against simple baselines."""
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
