@@ -328,3 +328,22 @@ def departure_delay_histogram(spark: SparkSession, source_dir: str) -> DataFrame
     w = Window.partitionBy("airline_code")
     return per.select("airline_code", "band", F.col("band_order").cast("int"), "departures",
                       ratio(F.col("departures"), F.sum("departures").over(w)).alias("share"))
+
+
+def route_delay_by_hour(spark: SparkSession, source_dir: str, minutes_late: float = 15.0) -> DataFrame:
+    """Per route and scheduled departure hour: operated flights, mean delays and the share leaving late.
+
+    Finds systematically late slots. Over loaded records with cancelled = 0
+    and a scheduled departure; hour = (scheduled_departure div 100) mod 24;
+    a departure is late when its delay is at least ``minutes_late`` minutes.
+    """
+    loaded = _loaded(spark, source_dir).where((F.col("cancelled") == 0) & F.col("scheduled_departure").isNotNull())
+    hour = F.expr("CAST((scheduled_departure div 100) % 24 AS INT)")
+    agg = loaded.groupBy("origin_airport", "destination_airport", hour.alias("hour")).agg(
+        F.count(F.lit(1)).cast("long").alias("flights"),
+        F.avg("departure_delay").alias("avg_departure_delay"),
+        F.avg("arrival_delay").alias("avg_arrival_delay"),
+        F.count_if(F.col("departure_delay") >= minutes_late).alias("_late"),
+    )
+    return agg.select("origin_airport", "destination_airport", "hour", "flights", "avg_departure_delay",
+                      "avg_arrival_delay", ratio("_late", "flights").alias("late_share"))
