@@ -31,25 +31,24 @@ def longest_runs(
     keys = [entity, *chunk]
     ev = df.select(*keys, *[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], flagged.alias("_flag"))
     o_cols = [F.col(f"_o{i}").asc_nulls_first() for i in range(len(order))]
-    w_all = Window.partitionBy(*keys).orderBy(*o_cols)
-    w_flag = Window.partitionBy(*keys, "_flag").orderBy(*o_cols)
-    ranked = ev.withColumn("_rn", F.row_number().over(w_all)).withColumn("_rf", F.row_number().over(w_flag))
-    islands = (
-        ranked.where("_flag")
-        .groupBy(*keys, (F.col("_rn") - F.col("_rf")).alias("_island"))
-        .agg(F.count(F.lit(1)).alias("_len"), F.min("_rn").alias("_first"), F.max("_rn").alias("_last"))
+    in_chunk = Window.partitionBy(*keys)
+    ranked = (
+        ev.withColumn("_rn", F.row_number().over(in_chunk.orderBy(*o_cols)))
+        .withColumn("_rf", F.row_number().over(Window.partitionBy(*keys, "_flag").orderBy(*o_cols)))
+        .withColumn("n", F.count(F.lit(1)).over(in_chunk))
     )
-    sizes = ranked.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.count_if("_flag").alias("flagged"))
-    runs = islands.join(sizes, keys).groupBy(*keys).agg(
-        F.max("_len").alias("best"),
-        F.max(F.when(F.col("_first") == 1, F.col("_len"))).alias("prefix"),
-        F.max(F.when(F.col("_last") == F.col("n"), F.col("_len"))).alias("suffix"),
+    # Consecutive rows with the same flag share rn - rf: each group is one run (an island).
+    islands = ranked.groupBy(*keys, "_flag", (F.col("_rn") - F.col("_rf")).alias("_island")).agg(
+        F.count(F.lit(1)).alias("_len"), F.min("_rn").alias("_first"), F.max("_rn").alias("_last"),
+        F.max("n").alias("n"),
     )
-    chunks = sizes.join(runs, keys, "left").select(
-        *keys, "n", "flagged",
-        F.coalesce("best", F.lit(0)).alias("best"),
-        F.coalesce("prefix", F.lit(0)).alias("prefix"),
-        F.coalesce("suffix", F.lit(0)).alias("suffix"),
+    flagged_len = F.when(F.col("_flag"), F.col("_len"))
+    chunks = islands.groupBy(*keys).agg(
+        F.max("n").alias("n"),
+        F.coalesce(F.sum(flagged_len), F.lit(0)).alias("flagged"),
+        F.coalesce(F.max(flagged_len), F.lit(0)).alias("best"),
+        F.coalesce(F.max(F.when(F.col("_first") == 1, flagged_len)), F.lit(0)).alias("prefix"),
+        F.coalesce(F.max(F.when(F.col("_last") == F.col("n"), flagged_len)), F.lit(0)).alias("suffix"),
     ).withColumn("all_flagged", F.col("flagged") == F.col("n"))
 
     w = Window.partitionBy(entity).orderBy(*chunk)
