@@ -201,21 +201,21 @@ def taxi_times_by_airport(spark: SparkSession, source_dir: str) -> DataFrame:
 def aircraft_daily_rotations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per aircraft and day: legs, airports touched, first scheduled departure and carriers."""
     loaded = _loaded(spark, source_dir).where((F.col("cancelled") == 0) & F.col("tail_number").isNotNull())
-    legs = loaded.select(
+    # Each leg contributes its origin and its destination as airports touched; one pass, no join.
+    touched = loaded.select(
         "tail_number", C.date_from_parts("year", "month", "day").alias("flight_date"),
         "scheduled_departure", "airline_code",
-        F.array("origin_airport", "destination_airport").alias("_codes"),
+        F.explode(F.array(
+            F.struct(F.lit(True).alias("is_origin"), F.col("origin_airport").alias("code")),
+            F.struct(F.lit(False).alias("is_origin"), F.col("destination_airport").alias("code")),
+        )).alias("_t"),
     )
-    per_leg = legs.groupBy("tail_number", "flight_date").agg(
-        F.count(F.lit(1)).cast("long").alias("legs"),
+    return touched.groupBy("tail_number", "flight_date").agg(
+        F.count_if("_t.is_origin").cast("long").alias("legs"),
+        F.count_distinct("_t.code").cast("long").alias("airports"),
         F.min("scheduled_departure").alias("first_departure"),
         F.count_distinct("airline_code").cast("long").alias("carriers"),
     )
-    touched = legs.select("tail_number", "flight_date", F.explode("_codes").alias("code")).groupBy(
-        "tail_number", "flight_date").agg(F.count_distinct("code").cast("long").alias("airports"))
-    return per_leg.join(touched, ["tail_number", "flight_date"]).select(
-        "tail_number", "flight_date", "legs", "airports", "first_departure", "carriers"
-    )
 
 
 def late_departure_streaks(spark: SparkSession, source_dir: str, minutes_late: float = 15.0) -> DataFrame:
