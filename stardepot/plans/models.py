@@ -4,7 +4,8 @@
   known before departure (carrier, route, month, weekday, scheduled hour,
   distance, scheduled block time), scored on held-out flights.
 * :func:`cancellation_risk_model` -- logistic regression of the cancellation
-  flag on carrier, route, month, weekday and hour, scoring every loaded flight.
+  flag on carrier, route (its origin and destination), month, weekday and
+  hour, scoring every loaded flight.
 * :func:`airport_delay_clusters` -- k-means over per-airport delay,
   cancellation and traffic profiles.
 
@@ -76,10 +77,11 @@ def cancellation_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every loaded flight with the learned probability that it is cancelled."""
     loaded = FlightWarehouse.from_dir(spark, source_dir).loaded
     rows = _features(loaded).select(
-        "record_id", "airline_code", "route", "month", "day_of_week", "hour",
+        "record_id", "airline_code", "route", "origin_airport", "destination_airport", "month", "day_of_week", "hour",
         F.col("cancelled").cast("double").alias("label"),
     ).withColumn("_held_out", held_out(loaded))
-    categorical = ("airline_code", "route", "month", "day_of_week", "hour")
+    # The route enters as its two ends: the feature vector grows with the airports, not with airport pairs.
+    categorical = ("airline_code", "origin_airport", "destination_airport", "month", "day_of_week", "hour")
     stages = _encoder_stages(categorical, [])
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50))
     model = Pipeline(stages=stages).fit(rows.where(~F.col("_held_out")))
