@@ -169,10 +169,23 @@ def distance_delay_correlation(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def findings(wh: FlightWarehouse) -> DataFrame:
-    """Busiest carrier, worst/best carrier by departure delay, worst/best month by cancellations, worst weekday."""
-    per = per_airline(wh).select(F.col("airline_name").alias("member"), "flights", "avg_departure_delay")
-    months = monthly(wh.loaded).select(C.year_month_label("year", "month").alias("member"), "cancellation_rate")
-    days = by_weekday(wh.loaded).select(F.col("day_name").alias("member"), "avg_departure_delay")
+    """Busiest carrier, worst/best carrier by departure delay, worst/best month by cancellations, worst weekday.
+
+    The fact is aggregated once into additive parts per (carrier, month,
+    weekday); the three rankings are sums over that small table.
+    """
+    parts = wh.loaded.groupBy("airline_code", "year", "month", "day_of_week").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("cancelled").alias("_cx"),
+        F.sum("departure_delay").alias("_dsum"), F.count("departure_delay").alias("_dn"),
+    )
+    names = wh.sized(wh.dim_airlines.select(F.col("iata_code").alias("airline_code"), "airline_name"), "airlines")
+    per = parts.groupBy("airline_code").agg(
+        F.sum("_n").alias("flights"), ratio(F.sum("_dsum"), F.sum("_dn")).alias("avg_departure_delay")
+    ).join(names, "airline_code").select(F.col("airline_name").alias("member"), "flights", "avg_departure_delay")
+    months = parts.groupBy("year", "month").agg(ratio(F.sum("_cx"), F.sum("_n")).alias("cancellation_rate")).select(
+        C.year_month_label("year", "month").alias("member"), "cancellation_rate")
+    days = parts.groupBy("day_of_week").agg(ratio(F.sum("_dsum"), F.sum("_dn")).alias("avg_departure_delay")).select(
+        C.day_name("day_of_week").alias("member"), "avg_departure_delay")
 
     def pick(df: DataFrame, name: str, value: str, highest: bool) -> DataFrame:
         v = F.col(value).cast("double")
@@ -181,17 +194,15 @@ def findings(wh: FlightWarehouse) -> DataFrame:
         best = df.where(v.isNotNull()).orderBy(*order).limit(1)
         return best.select(F.lit(name).alias("finding"), "member", v.alias("value"))
 
-    parts = [
-        pick(per, "most_flights_airline", "flights", True),
-        pick(per, "highest_departure_delay_airline", "avg_departure_delay", True),
-        pick(per, "lowest_departure_delay_airline", "avg_departure_delay", False),
-        pick(months, "highest_cancellation_month", "cancellation_rate", True),
-        pick(months, "lowest_cancellation_month", "cancellation_rate", False),
-        pick(days, "highest_delay_weekday", "avg_departure_delay", True),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = pick(per, "most_flights_airline", "flights", True)
+    for df, name, value, highest in (
+        (per, "highest_departure_delay_airline", "avg_departure_delay", True),
+        (per, "lowest_departure_delay_airline", "avg_departure_delay", False),
+        (months, "highest_cancellation_month", "cancellation_rate", True),
+        (months, "lowest_cancellation_month", "cancellation_rate", False),
+        (days, "highest_delay_weekday", "avg_departure_delay", True),
+    ):
+        out = out.unionByName(pick(df, name, value, highest))
     return out
 
 
