@@ -53,3 +53,11 @@ def test_published_tables_answer_sql(spark, scratch):
         "SELECT a.airline_name, count(*) AS n FROM fact_flights f JOIN dim_airlines a ON a.airline_id = f.airline_id "
         "GROUP BY a.airline_name ORDER BY a.airline_name").collect()
     assert [(r.airline_name, r.n) for r in rows] == [("Alpha Air", 4), ("Beta Air, Inc.", 3)]
+
+
+def test_rollup_time_matches_query(spark, data_root, wh):
+    got = wh.star.rollup(["date.year", "date.quarter", "date.month", "date.day"]).toDF(
+        "level", "year", "quarter", "month", "day", "flights", "avg_departure_delay", "avg_arrival_delay",
+        "cancelled", "cancellation_rate")
+    want = cube.rollup_time(spark, f"{data_root}/sf0.001")
+    assert_same_rows(got.toPandas(), want.toPandas())
