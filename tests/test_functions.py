@@ -1,6 +1,5 @@
 import datetime as dt
 
-
 from stardepot.functions import calendar as C
 from stardepot.functions.numeric import percent, ratio, round_half_even
 
