@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterable
 
 import pyarrow as pa
+from pyarrow import fs as filesystems
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,13 @@ def new_folder(spark: SparkSession) -> str:
     return f"{checkpoint_dir(spark)}/{uuid.uuid4().hex}"
 
 
+def file_system(folder: str) -> tuple[filesystems.FileSystem, str]:
+    """File system and path of ``folder``, for files that tasks write and read themselves."""
+    if folder.startswith("file:"):
+        return filesystems.LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
+    return filesystems.FileSystem.from_uri(folder)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once as a table in the shared folder and read back.
 

@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stardepot.llm.shared import new_folder, partitions_for, record_batch, stored, table
+from stardepot.llm.shared import file_system, new_folder, partitions_for, record_batch, stored, table
 from stardepot.llm.word_encoder import read_tokenizer, word_encoder
 
 PART = "part int, name string, type string, n_docs long, n_tokens long"
@@ -36,12 +36,6 @@ NO_ID = np.iinfo(np.int64).min  # stands for a null document id in the files
 TEXT_PER_PART = 32 << 20
 
 
-def _file_system(folder: str) -> tuple[filesystems.FileSystem, str]:
-    if folder.startswith("file:"):
-        return filesystems.LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
-    return filesystems.FileSystem.from_uri(folder)
-
-
 def write_token_files(
     docs: DataFrame, tokenizer: str, end_id: int, folder: str, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -56,7 +50,7 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
         end = np.array([end_id], encoder.dtype).tobytes()
-        store, path = _file_system(folder)
+        store, path = file_system(folder)
         store.create_dir(path)
         name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}"
         ids, lengths = [], [0]
@@ -86,7 +80,7 @@ def write_token_files(
 
 def documents_in(folder: str, name: str, dtype: str) -> Iterator[tuple[int, int, np.ndarray]]:
     """Document id, offset and ids of each document of a part; files on a local or mounted disk are memory-mapped."""
-    store, path = _file_system(folder)
+    store, path = file_system(folder)
 
     def opened(kind: str, of: str) -> np.ndarray:
         file = f"{path}/{name}.{kind}"
