@@ -178,7 +178,8 @@ def _compare(placed: DataFrame, docs: DataFrame) -> DataFrame:
             yield record_batch(out, centre=pa.int64(), block=pa.int32(), src=pa.int64(), dst=pa.int64())
 
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    rows = placed.join(texts, "doc_id").select("centre", "block", "role", "doc_id", "text")
+    # Always merged: texts travel once, whatever the number of candidates.
+    rows = placed.hint("merge").join(texts, "doc_id").select("centre", "block", "role", "doc_id", "text")
     ordered = rows.repartition("centre", "block").sortWithinPartitions("centre", "block", "role", "doc_id")
     return stored(ordered.mapInArrow(compare, "centre long, block int, src long, dst long"))
 

@@ -15,8 +15,9 @@ out of reach, so equal strings are first brought to the same place:
    ``LENGTH`` bytes are the same string, which stays in its first document.
 4. Each block merges what was found and cuts its texts.
 
-A stretch that recurs whole within a block travels once, for the first document
-that has it. This holds back passages that very many documents share.
+A stretch that recurs whole travels once from each block, for the first document
+that has it, and is sorted once. This holds back passages that very many
+documents share.
 """
 
 from __future__ import annotations
@@ -45,12 +46,12 @@ _FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E
 _FOUND = "shard long, block string, docs binary, starts binary, sizes binary, text binary"
 
 
-def prints(text: np.ndarray) -> np.ndarray:
-    """The smallest hash of ``GRAM`` bytes within the ``LENGTH`` bytes from each position."""
+def prints(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of equal prints: where each starts, and the smallest hash of ``GRAM`` bytes in the ``LENGTH`` bytes there."""
     count, grams = len(text) - LENGTH + 1, LENGTH - GRAM + 1
     padded = np.concatenate((text, np.zeros(8, np.uint8)))
     eight = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
-    out = np.empty(max(count, 0), np.uint64)
+    starts, values = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for start in range(0, count, 1 << 15):  # pieces that stay in the processor's cache
         end = min(count, start + (1 << 15))
         size = end - start + grams - 1
@@ -62,7 +63,21 @@ def prints(text: np.ndarray) -> np.ndarray:
             width *= 2
         if width < grams:
             least = np.minimum(least[: len(least) - (grams - width)], least[grams - width :])
-        out[start:end] = least[: end - start]
+        change = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
+        starts.append(change + start)
+        values.append(least[change])
+    return np.concatenate(starts), np.concatenate(values)
+
+
+def among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Whether each value is one of the sorted ``wanted``; quick where few are."""
+    mask = values.dtype.type((1 << 20) - 1)
+    some = np.zeros(1 << 20, bool)
+    some[wanted & mask] = True
+    maybe = np.flatnonzero(some[values & mask])
+    out = np.zeros(len(values), bool)
+    if len(wanted):
+        out[maybe] = wanted[np.minimum(np.searchsorted(wanted, values[maybe]), len(wanted) - 1)] == values[maybe]
     return out
 
 
@@ -78,13 +93,14 @@ class Block:
 
     def stretches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Print, row, start and number of strings of each run of strings with one print."""
-        every = prints(self.text)
-        starts = np.union1d(np.flatnonzero(every[1:] != every[:-1]) + 1, self.bounds[:-1])
-        starts = starts[starts < len(every)].astype(np.int64)
+        changes, values = prints(self.text)
+        starts = np.union1d(changes, self.bounds[:-1])
+        starts = starts[starts <= len(self.text) - LENGTH]
         rows = np.searchsorted(self.bounds, starts, "right") - 1
-        ends = np.minimum(np.append(starts[1:], len(every)), self.bounds[rows + 1] - LENGTH + 1)
+        ends = np.minimum(np.append(starts[1:], len(self.text)), self.bounds[rows + 1] - LENGTH + 1)
         valid = ends > starts
-        return every[starts[valid]], rows[valid], starts[valid], (ends - starts)[valid]
+        found = values[np.searchsorted(changes, starts[valid], "right") - 1]
+        return found, rows[valid], starts[valid], (ends - starts)[valid]
 
 
 def _shard(found: np.ndarray, shards: int) -> np.ndarray:
@@ -126,7 +142,7 @@ def _write_blocks(docs: DataFrame, folder: str, shards: int) -> DataFrame:
     return stored(docs.mapInArrow(write, "shard long, block string, prints binary"))
 
 
-def _shared_prints(found: DataFrame) -> DataFrame:
+def _shared_prints(found: DataFrame, shards: int) -> DataFrame:
     """For each row of ``found``, only the prints that other blocks have too."""
 
     def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,10 +152,10 @@ def _shared_prints(found: DataFrame) -> DataFrame:
             own = [np.frombuffer(p, "<u4") for p in packed]
             every = np.sort(np.concatenate(own))
             repeated = np.unique(every[1:][every[1:] == every[:-1]])
-            out = [(shard, b, p[np.isin(p, repeated)].tobytes()) for b, p in zip(blocks, own)]
+            out = [(shard, b, p[among(p, repeated)].tobytes()) for b, p in zip(blocks, own)]
             yield record_batch(out, shard=pa.int64(), block=pa.string(), prints=pa.binary())
 
-    return found.repartition("shard").sortWithinPartitions("shard").mapInArrow(common, found.schema)
+    return found.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(common, found.schema)
 
 
 def _select_stretches(shared: DataFrame, folder: str, shards: int) -> DataFrame:
@@ -156,7 +172,7 @@ def _select_stretches(shared: DataFrame, folder: str, shards: int) -> DataFrame:
             same = found[order][1:] == found[order][:-1]
             twice = np.zeros(len(found), bool)
             twice[order[1:][same]] = twice[order[:-1][same]] = True
-            maybe = np.flatnonzero(twice | np.isin(keys, wanted))
+            maybe = np.flatnonzero(twice | among(keys, np.sort(wanted)))
             docs, data = block.ids[at], block.text.tobytes()
             first: dict[bytes, int] = {}
             texts = [data[a : a + n + LENGTH - 1] for a, n in zip(starts[maybe].tolist(), sizes[maybe].tolist())]
@@ -174,7 +190,7 @@ def _select_stretches(shared: DataFrame, folder: str, shards: int) -> DataFrame:
                 out.append((int(_shard(found[rows_of[:1]], shards)[0]), name, *packed, b"".join([texts[i] for i in part])))
             yield _found(out)
 
-    return stored(shared.repartition("block").sortWithinPartitions("block").mapInArrow(select, _FOUND))
+    return stored(shared.repartition(shards, "block").sortWithinPartitions("block").mapInArrow(select, _FOUND))
 
 
 def _found(rows: list[tuple]) -> pa.RecordBatch:
@@ -183,11 +199,11 @@ def _found(rows: list[tuple]) -> pa.RecordBatch:
     )
 
 
-def repeated_strings(text: np.ndarray, docs: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
-    """For each stretch of ``text``, which of its strings a smaller document has as well.
+def repeated_strings(text: np.ndarray, docs: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether a smaller document has the string at each position of ``text`` as well.
 
-    Stretch i belongs to ``docs[i]`` and has ``sizes[i]`` strings, the last of
-    which ends where the next stretch starts.
+    The text consists of stretches; number i belongs to ``docs[i]`` and has
+    ``sizes[i]`` strings, the last of which ends where the next stretch starts.
     """
     lengths = sizes + LENGTH - 1
     begins = np.cumsum(lengths) - lengths
@@ -200,10 +216,28 @@ def repeated_strings(text: np.ndarray, docs: np.ndarray, sizes: np.ndarray) -> l
     least = np.repeat(np.minimum.reduceat(owner, heads), np.diff(heads, append=len(ordered)))
     repeated = np.zeros(len(text), bool)
     repeated[ordered] = owner > least
-    return [repeated[a : a + n] for a, n in zip(begins.tolist(), sizes.tolist())]
-
-
-def _sort_shards(stretches: DataFrame) -> DataFrame:
+    return repeated
+
+
+def repeated_runs(data: bytes, docs: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stretch, first string and number of strings of each run that a smaller document has; equal stretches are sorted once."""
+    ends = np.cumsum(sizes + LENGTH - 1).tolist()
+    places: dict[bytes, int] = {}
+    place = np.array([places.setdefault(data[a:b], len(places)) for a, b in zip([0, *ends], ends)], np.int64)
+    first = np.full(len(places), np.iinfo(np.int64).max)
+    np.minimum.at(first, place, docs)
+    lengths = np.array([len(text) for text in places], np.int64)
+    repeated = repeated_strings(np.frombuffer(b"".join(places), np.uint8), first, lengths - LENGTH + 1)
+    # One value for each string, and a False behind each stretch.
+    stretch = np.repeat(np.arange(len(sizes)), sizes + 1)
+    inside = np.arange(len(stretch)) - (np.cumsum(sizes + 1) - sizes - 1)[stretch]
+    found = repeated[(np.cumsum(lengths) - lengths)[place[stretch]] + inside] | (docs > first[place])[stretch]
+    found &= inside < sizes[stretch]
+    starts, stops = np.flatnonzero(np.diff(found, prepend=False)).reshape(-1, 2).T
+    return stretch[starts], inside[starts], stops - starts
+
+
+def _sort_shards(stretches: DataFrame, shards: int) -> DataFrame:
     """Strings to remove from each block, in the form of ``_FOUND`` with a null shard."""
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,17 +245,17 @@ def _sort_shards(stretches: DataFrame) -> DataFrame:
         for _, members in groupby(rows, key=itemgetter(0)):
             _, blocks, docs, starts, sizes, texts = zip(*members)
             ids, at, number = (np.frombuffer(b"".join(x), "<i8") for x in (docs, starts, sizes))
-            repeated = repeated_strings(np.frombuffer(b"".join(texts), np.uint8), ids, number)
-            done, out = 0, []
-            for block, packed in zip(blocks, docs):
-                some = slice(done, done := done + len(packed) // 8)
-                edges = [np.flatnonzero(np.diff(r, prepend=False, append=False)) + a for r, a in zip(repeated[some], at[some]) if r.any()]
-                if edges:
-                    runs = np.concatenate(edges).reshape(-1, 2)
-                    out.append((None, block, b"", runs[:, 0].astype("<i8").tobytes(), np.diff(runs)[:, 0].astype("<i8").tobytes(), b""))
+            stretch, begin, length = repeated_runs(b"".join(texts), ids, number)
+            begin = begin + at[stretch]
+            cuts = np.searchsorted(stretch, np.cumsum([0, *(len(packed) // 8 for packed in docs)])).tolist()
+            out = [
+                (None, block, b"", begin[a:b].astype("<i8").tobytes(), length[a:b].astype("<i8").tobytes(), b"")
+                for block, a, b in zip(blocks, cuts, cuts[1:])
+                if a < b
+            ]
             yield _found(out)
 
-    return stretches.repartition("shard").sortWithinPartitions("shard").mapInArrow(sort, _FOUND)
+    return stretches.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(sort, _FOUND)
 
 
 def read_block(folder: str, name: str) -> pa.Table:
@@ -230,6 +264,18 @@ def read_block(folder: str, name: str) -> pa.Table:
         return pa.ipc.open_file(source).read_all()
 
 
+def covered(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """Which of ``length`` places lie in any of the ranges."""
+    order = np.argsort(starts)
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    apart = starts[1:] > ends[:-1]
+    change = np.zeros(length + 1, np.int8)
+    if len(starts):
+        change[starts[np.concatenate(([True], apart))]] = 1
+        change[ends[np.concatenate((apart, [True]))]] = -1
+    return np.cumsum(change[:-1], dtype=np.int8).view(bool)
+
+
 def remove_repeats(docs: DataFrame, texts: bool = True) -> DataFrame:
     """``docs`` with repeated passages cut out, n_bytes, n_removed, n_spans and kept_sha256.
 
@@ -242,8 +288,8 @@ def remove_repeats(docs: DataFrame, texts: bool = True) -> DataFrame:
     """
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept_sha256")
     folder, shards = new_folder(docs.sparkSession), partitions_for(docs, "text", SHARD_BYTES)
-    stretches = _select_stretches(_shared_prints(_write_blocks(docs, folder, shards)), folder, shards)
-    removed = stretches.where("shard is null").union(_sort_shards(stretches.where("shard is not null")))
+    stretches = _select_stretches(_shared_prints(_write_blocks(docs, folder, shards), shards), folder, shards)
+    removed = stretches.where("shard is null").union(_sort_shards(stretches.where("shard is not null"), shards))
     names = docs.columns if texts else [c for c in docs.columns if c != "text"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,10 +298,7 @@ def remove_repeats(docs: DataFrame, texts: bool = True) -> DataFrame:
             _, starts, sizes = zip(*members)
             block = Block(read_block(folder, name))
             starts, sizes = (np.frombuffer(b"".join(x), "<i8") for x in (starts, sizes))
-            change = np.bincount(starts, minlength=len(block.text) + 1) - np.bincount(
-                starts + sizes + LENGTH - 1, minlength=len(block.text) + 1
-            )
-            gone, out, kept = np.cumsum(change)[:-1] > 0, [], []
+            gone, out, kept = covered(starts, starts + sizes + LENGTH - 1, len(block.text)), [], []
             for a, b in zip(block.bounds.tolist(), block.bounds[1:].tolist()):
                 inside, text = gone[a:b], block.text[a:b]
                 rest = text[~inside].tobytes()
@@ -269,7 +312,7 @@ def remove_repeats(docs: DataFrame, texts: bool = True) -> DataFrame:
     schema = StructType([docs.schema[c] for c in names])
     for column, kind in (("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long"), ("kept_sha256", "string")):
         schema.add(column, kind)
-    ordered = removed.select("block", "starts", "sizes").repartition("block").sortWithinPartitions("block")
+    ordered = removed.select("block", "starts", "sizes").repartition(shards, "block").sortWithinPartitions("block")
     return ordered.mapInArrow(cut, schema)
 
 
