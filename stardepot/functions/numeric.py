@@ -21,5 +21,6 @@ def ratio(numerator, denominator) -> Column:
 
 
 def percent(numerator, denominator, digits: int = 2) -> Column:
-    """100 * numerator / denominator rounded half to even."""
-    return round_half_even(ratio(numerator, denominator) * 100.0, digits)
+    """100 * numerator / denominator rounded half to even; one division, so that ties stay exact."""
+    n = F.col(numerator) if isinstance(numerator, str) else numerator
+    return F.rint(ratio(n.cast("double") * 10.0 ** (digits + 2), denominator)) / 10.0**digits

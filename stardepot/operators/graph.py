@@ -83,6 +83,8 @@ def pagerank(
             previous = x
             if change is not None and change < tolerance:
                 break
+    else:
+        raise RuntimeError(f"scores still changed after {max_iterations} iterations")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("score"))
 
@@ -100,6 +102,8 @@ def bfs_hops(edges: DataFrame, source: DataFrame, max_iterations: int = 100_000)
             break
         visited = visited.unionByName(new).checkpoint()
         frontier = new
+    else:
+        raise RuntimeError(f"nodes were still being reached after {max_iterations} steps")
     return visited
 
 
@@ -123,4 +127,6 @@ def connected_components(edges: DataFrame, max_iterations: int = 100_000) -> Dat
         labels = updated
         if changed.isEmpty():
             break
+    else:
+        raise RuntimeError(f"labels still changed after {max_iterations} rounds")
     return labels.withColumnRenamed("label", "component")

@@ -166,7 +166,7 @@ def table_counters(
 def _half_even_percent(n: int, total: int) -> float | None:
     if not total:
         return None
-    return float(np.rint(n / total * 100.0 * 100.0) / 100.0)
+    return float(np.rint(10_000 * n / total) / 100.0)
 
 
 def profile_from_counters(spark: SparkSession, counters: dict, columns: Sequence[str]) -> DataFrame:

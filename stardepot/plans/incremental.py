@@ -81,7 +81,7 @@ def _read_months(spark: SparkSession, state_dir: str, months) -> DataFrame:
 
 
 def load_run(spark: SparkSession, records: DataFrame, state_dir: str, upto: dt.datetime) -> int:
-    """Process records landed after the last watermark and at or before ``upto``; returns the run number."""
+    """Process records landed since the last bound and before ``upto``; returns the run number."""
     commit = last_commit(spark, state_dir)
     if commit is None:
         run, watermark, previous = 1, None, None
@@ -91,9 +91,9 @@ def load_run(spark: SparkSession, records: DataFrame, state_dir: str, upto: dt.d
     if watermark is not None and upto <= watermark:
         return run - 1
     conformed = conform_records(records)
-    window = F.col("received_at") <= F.lit(upto)
+    window = F.col("received_at") < F.lit(upto)
     if watermark is not None:
-        window = window & (F.col("received_at") > F.lit(watermark))
+        window = window & (F.col("received_at") >= F.lit(watermark))
     new = conformed.where(window)
     touched = new.select("year", "month").distinct()
     current = current_winners(spark, state_dir, previous)
@@ -142,13 +142,13 @@ def loaded_state(spark: SparkSession, state_dir: str, carriers: DataFrame, airfi
 
 
 def landing_bounds(records: DataFrame, runs: int) -> list[dt.datetime]:
-    """``runs`` landing-time bounds that split the records' landing span evenly (last = latest landing)."""
+    """``runs`` landing-time bounds that split the records' landing span evenly (the last one just after the latest landing)."""
     span = records.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
     if span["lo"] is None:
         return []
     lo, hi = span["lo"], span["hi"]
     step = (hi - lo) / runs
-    return [lo + step * (i + 1) for i in range(runs - 1)] + [hi]
+    return [lo + step * (i + 1) for i in range(runs - 1)] + [hi + dt.timedelta(microseconds=1)]
 
 
 def incremental_fact_load(spark: SparkSession, source_dir: str, runs: int = 4, state_dir: str | None = None) -> DataFrame:

@@ -25,6 +25,7 @@ _READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "enforceSchema": "false",  # a part file whose header differs from the first one fails instead of binding by position
 }
 
 

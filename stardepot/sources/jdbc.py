@@ -62,11 +62,13 @@ def write_table(
     """Write ``df`` into ``table`` in insert batches of ``batch_size`` rows.
 
     With ``mode="overwrite"`` the table is truncated rather than dropped, so
-    its declared keys, constraints and indexes stay in place.
+    its declared keys, constraints and indexes stay in place. Where the
+    database supports it, rows of tables that refer to it go as well: write
+    dimensions before the fact.
     """
     writer = (
         df.write.format("jdbc").mode(mode)
-        .options(url=url, dbtable=table, batchsize=str(batch_size), truncate="true", **properties)
+        .options(url=url, dbtable=table, batchsize=str(batch_size), truncate="true", cascadeTruncate="true", **properties)
     )
     if num_partitions:
         writer = writer.option("numPartitions", str(num_partitions))

@@ -33,11 +33,11 @@ FLIGHT_RECORDS_GLOB = "flight_records*.parquet"
 
 def landed_records(spark: SparkSession, landing_dir: str, file_glob: str = FLIGHT_RECORDS_GLOB,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of landed flight records (Parquet files matching ``file_glob``)."""
-    reader = spark.readStream.schema(S.FLIGHT_RECORD_SCHEMA).option("pathGlobFilter", file_glob)
+    """A file stream of landed flight records: Parquet files or folders of part files matching ``file_glob``."""
+    reader = spark.readStream.schema(S.FLIGHT_RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    return reader.parquet(join_path(landing_dir, file_glob))
 
 
 def checked_records(stream: DataFrame, carriers: DataFrame, airfields: DataFrame) -> DataFrame:
