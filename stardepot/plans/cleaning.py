@@ -64,32 +64,30 @@ def unknown_code_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return unknown_codes(FlightWarehouse.from_dir(spark, source_dir).rejected)
 
 
-def audit(wh: FlightWarehouse, source_rows: int | None = None) -> DataFrame:
-    """One row: source_rows = duplicates + invalid + loaded, and invalid_pct.
+def audit(wh: FlightWarehouse, fact: DataFrame | None = None, source_rows: int | None = None) -> DataFrame:
+    """One row: source_rows, duplicates, invalid, loaded and invalid_pct.
 
-    The kept and rejected counts come from the same plans the load uses, so
-    the law holds by construction (and is checked by the tests). A caller
+    ``loaded`` is counted from the rows of ``fact`` (default: the loaded
+    records), apart from the other figures. So source_rows = duplicates +
+    invalid + loaded holds only when the load lost or added no row. A caller
     that has already counted the source rows passes ``source_rows``.
     """
-    kept = wh.marked.agg(
-        F.lit(0).cast("long").alias("source_rows"),
-        F.count(F.lit(1)).alias("_kept"),
-        F.count_if(F.col("bad_airline") | F.col("bad_origin") | F.col("bad_destination")).alias("invalid"),
+    names, rows = ("source_rows", "kept", "invalid", "loaded"), F.count(F.lit(1))
+
+    def part(df: DataFrame, **counts) -> DataFrame:
+        return df.agg(*[counts.get(c, F.lit(0)).cast("long").alias(c) for c in names])
+
+    bad = F.col("bad_airline") | F.col("bad_origin") | F.col("bad_destination")
+    stacked = part(wh.marked, kept=rows, invalid=F.count_if(bad)).unionByName(
+        part(wh.loaded if fact is None else fact, loaded=rows)
     )
     if source_rows is None:
-        source = wh.conformed.agg(
-            F.count(F.lit(1)).alias("source_rows"), F.lit(0).cast("long").alias("_kept"),
-            F.lit(0).cast("long").alias("invalid"),
-        )
-        # Two one-row aggregates stacked and summed into one row.
-        both = source.unionByName(kept).agg(*[F.sum(c).alias(c) for c in ("source_rows", "_kept", "invalid")])
-    else:
-        both = kept.withColumn("source_rows", F.lit(source_rows).cast("long"))
-    return both.select(
-        F.col("source_rows").cast("long"),
-        (F.col("source_rows") - F.col("_kept")).cast("long").alias("duplicates"),
-        F.col("invalid").cast("long"),
-        (F.col("_kept") - F.col("invalid")).cast("long").alias("loaded"),
+        stacked = stacked.unionByName(part(wh.conformed, source_rows=rows))
+    total = stacked.agg(*[F.sum(c).alias(c) for c in names])
+    if source_rows is not None:
+        total = total.withColumn("source_rows", F.lit(source_rows).cast("long"))
+    return total.select(
+        "source_rows", (F.col("source_rows") - F.col("kept")).alias("duplicates"), "invalid", "loaded",
         percent("invalid", "source_rows").alias("invalid_pct"),
     )
 

@@ -18,7 +18,6 @@ from stardepot.functions import calendar as C
 from stardepot.functions import measures as M
 from stardepot.functions.numeric import ratio
 from stardepot.operators import olap
-from stardepot.operators.joins import bounded_broadcast
 from stardepot.plans.flights import FlightWarehouse
 
 
@@ -102,21 +101,24 @@ def drill_down_month(spark: SparkSession, source_dir: str, year: int = 2024, mon
     )
 
 
-def busiest(loaded: DataFrame, column: str, k: int = 1) -> DataFrame:
-    """The ``k`` values of ``column`` with the most rows, ties to the smaller value."""
-    counts = loaded.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.orderBy(F.col("_n").desc(), F.col(column).asc()).limit(k).select(column)
+def busiest_cells(loaded: DataFrame, column: str, within: Sequence[str], k: int = 1) -> DataFrame:
+    """Additive parts per ``column`` and ``within``, for the ``k`` values of ``column`` with the most rows.
+
+    Ties go to the smaller value. The records are aggregated once; one value's
+    cells (months or carriers) are few enough to travel as a list.
+    """
+    parts = loaded.groupBy(column, *within).agg(*M.partial_aggs())
+    cells = F.collect_list(F.struct(*[c for c in parts.columns if c != column])).alias("_cells")
+    ranked = parts.groupBy(column).agg(F.sum("flights").alias("_n"), cells)
+    return ranked.orderBy(F.col("_n").desc(), F.col(column).asc()).limit(k).select(column, F.inline("_cells"))
 
 
 def slice_by_airline(spark: SparkSession, source_dir: str, airline_code: str | None = None) -> DataFrame:
     """One carrier's months with their group measures; default the busiest carrier."""
     loaded = FlightWarehouse.from_dir(spark, source_dir).loaded
     if airline_code is None:
-        chosen = bounded_broadcast(busiest(loaded, "airline_code"))
-        sliced = loaded.join(chosen, "airline_code", "left_semi")
-    else:
-        sliced = olap.slice_by(loaded, "airline_code", airline_code)
-    return M.group_measures(sliced, ["year", "month"])
+        return M.finish(busiest_cells(loaded, "airline_code", ["year", "month"]), ["year", "month"])
+    return M.group_measures(olap.slice_by(loaded, "airline_code", airline_code), ["year", "month"])
 
 
 def slice_by_airport(spark: SparkSession, source_dir: str, airport_code: str | None = None) -> DataFrame:
@@ -124,11 +126,9 @@ def slice_by_airport(spark: SparkSession, source_dir: str, airport_code: str | N
     wh = FlightWarehouse.from_dir(spark, source_dir)
     loaded = wh.loaded
     if airport_code is None:
-        chosen = bounded_broadcast(busiest(loaded, "origin_airport"))
-        sliced = loaded.join(chosen, "origin_airport", "left_semi")
+        per_airline = M.finish(busiest_cells(loaded, "origin_airport", ["airline_code"]), ["airline_code"])
     else:
-        sliced = olap.slice_by(loaded, "origin_airport", airport_code)
-    per_airline = M.group_measures(sliced, ["airline_code"])
+        per_airline = M.group_measures(olap.slice_by(loaded, "origin_airport", airport_code), ["airline_code"])
     names = wh.sized(wh.dim_airlines.select(F.col("iata_code").alias("airline_code"), "airline_name"), "airlines")
     return per_airline.join(names, "airline_code", "left").select("airline_code", "airline_name", *M.GROUP_MEASURES)
 
@@ -149,13 +149,10 @@ def dice_airline_month(
 ) -> DataFrame:
     """Group measures per (carrier, year, month) cell inside a set of carriers x a set of months."""
     loaded = FlightWarehouse.from_dir(spark, source_dir).loaded
-    in_months = olap.dice(loaded, {"month": months})
+    keys = ["airline_code", "year", "month"]
     if airline_codes is None:
-        chosen = bounded_broadcast(busiest(loaded, "airline_code", 3))
-        diced = in_months.join(chosen, "airline_code", "left_semi")
-    else:
-        diced = olap.dice(in_months, {"airline_code": airline_codes})
-    return M.group_measures(diced, ["airline_code", "year", "month"])
+        return M.finish(olap.dice(busiest_cells(loaded, keys[0], keys[1:], k=3), {"month": months}), keys)
+    return M.group_measures(olap.dice(loaded, {"month": months, "airline_code": airline_codes}), keys)
 
 
 def airline_month_cube(spark: SparkSession, source_dir: str) -> DataFrame:

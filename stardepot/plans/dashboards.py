@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stardepot.functions import calendar as C
+from stardepot.functions import measures as M
 from stardepot.functions.numeric import ratio
 from stardepot.plans.flights import FlightWarehouse
 
@@ -37,14 +38,18 @@ def kpis(wh: FlightWarehouse) -> DataFrame:
     def part(df: DataFrame, **values) -> DataFrame:
         return df.agg(*[(values[c] if c in values else F.lit(None)).alias(c) for c in cols])
 
-    roles = wh.loaded.select(F.explode(F.array("origin_airport", "destination_airport")).alias("a"))
+    # One pass over the fact; the sets are bounded by the carrier and airport lists.
+    routes = wh.loaded.groupBy("airline_code", "origin_airport", "destination_airport").agg(*M.partial_aggs(["departure_delay"]))
     stacked = (
         part(wh.conformed, raw_flights=F.count(F.lit(1)))
         .unionByName(part(
-            wh.loaded, flights=F.count(F.lit(1)), avg_departure_delay=F.avg("departure_delay"),
-            cancellation_rate=F.avg("cancelled"), airlines=F.count_distinct("airline_code"),
+            routes,
+            flights=F.coalesce(F.sum("flights"), F.lit(0)),
+            avg_departure_delay=ratio(F.sum("sum_departure_delay"), F.sum("n_departure_delay")),
+            cancellation_rate=ratio(F.sum("cancelled"), F.sum("flights")),
+            airlines=F.size(F.collect_set("airline_code")),
+            airports=F.size(F.array_union(F.collect_set("origin_airport"), F.collect_set("destination_airport"))),
         ))
-        .unionByName(part(roles, airports=F.count_distinct("a")))
         .unionByName(part(wh.airlines, airlines_listed=F.count(F.lit(1))))
         .unionByName(part(wh.airports, airports_listed=F.count(F.lit(1))))
     )
@@ -172,38 +177,34 @@ def findings(wh: FlightWarehouse) -> DataFrame:
     """Busiest carrier, worst/best carrier by departure delay, worst/best month by cancellations, worst weekday.
 
     The fact is aggregated once into additive parts per (carrier, month,
-    weekday); the three rankings are sums over that small table.
+    weekday). Each part then counts for its carrier, its month and its weekday,
+    and every finding is the first of its kind by value, ties to the smaller name.
     """
-    parts = wh.loaded.groupBy("airline_code", "year", "month", "day_of_week").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("cancelled").alias("_cx"),
-        F.sum("departure_delay").alias("_dsum"), F.count("departure_delay").alias("_dn"),
+    parts = wh.loaded.groupBy("airline_code", "year", "month", "day_of_week").agg(*M.partial_aggs(["departure_delay"]))
+    kinds = {"airline": F.col("airline_code"), "month": C.year_month_label("year", "month"), "weekday": C.day_name("day_of_week")}
+    kind = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), m.alias("member")) for k, m in kinds.items()]))
+    members = parts.select(kind.alias("of"), "*").groupBy("of.kind", "of.member").agg(*M.merge_aggs(["departure_delay"]))
+    names = wh.sized(wh.dim_airlines.select(F.col("iata_code").alias("member"), "airline_name"), "airlines")
+    named = members.join(names, "member", "left").withColumn(
+        "member", F.when(F.col("kind") == "airline", F.col("airline_name")).otherwise(F.col("member"))
     )
-    names = wh.sized(wh.dim_airlines.select(F.col("iata_code").alias("airline_code"), "airline_name"), "airlines")
-    per = parts.groupBy("airline_code").agg(
-        F.sum("_n").alias("flights"), ratio(F.sum("_dsum"), F.sum("_dn")).alias("avg_departure_delay")
-    ).join(names, "airline_code").select(F.col("airline_name").alias("member"), "flights", "avg_departure_delay")
-    months = parts.groupBy("year", "month").agg(ratio(F.sum("_cx"), F.sum("_n")).alias("cancellation_rate")).select(
-        C.year_month_label("year", "month").alias("member"), "cancellation_rate")
-    days = parts.groupBy("day_of_week").agg(ratio(F.sum("_dsum"), F.sum("_dn")).alias("avg_departure_delay")).select(
-        C.day_name("day_of_week").alias("member"), "avg_departure_delay")
-
-    def pick(df: DataFrame, name: str, value: str, highest: bool) -> DataFrame:
-        v = F.col(value).cast("double")
-        order = [v.desc() if highest else v.asc(), F.col("member").asc()]
-        # Inputs are bounded: carriers, calendar months, weekdays.
-        best = df.where(v.isNotNull()).orderBy(*order).limit(1)
-        return best.select(F.lit(name).alias("finding"), "member", v.alias("value"))
-
-    out = pick(per, "most_flights_airline", "flights", True)
-    for df, name, value, highest in (
-        (per, "highest_departure_delay_airline", "avg_departure_delay", True),
-        (per, "lowest_departure_delay_airline", "avg_departure_delay", False),
-        (months, "highest_cancellation_month", "cancellation_rate", True),
-        (months, "lowest_cancellation_month", "cancellation_rate", False),
-        (days, "highest_delay_weekday", "avg_departure_delay", True),
-    ):
-        out = out.unionByName(pick(df, name, value, highest))
-    return out
+
+    flights, delay = F.col("flights").cast("double"), ratio("sum_departure_delay", "n_departure_delay")
+    cancelled = ratio("cancelled", "flights")
+    found = F.explode(F.array(*[
+        F.struct(F.lit(finding).alias("finding"), F.lit(of).alias("of"), value.alias("value"), (value * sign).alias("rank"))
+        for finding, of, value, sign in (
+            ("most_flights_airline", "airline", flights, -1),
+            ("highest_departure_delay_airline", "airline", delay, -1),
+            ("lowest_departure_delay_airline", "airline", delay, 1),
+            ("highest_cancellation_month", "month", cancelled, -1),
+            ("lowest_cancellation_month", "month", cancelled, 1),
+            ("highest_delay_weekday", "weekday", delay, -1),
+        )
+    ]))
+    ranked = named.select("kind", "member", found.alias("f")).where("f.of = kind and f.value is not null")
+    first = ranked.groupBy("f.finding").agg(F.min(F.struct("f.rank", "member", "f.value")).alias("first"))
+    return first.select("finding", "first.member", "first.value")
 
 
 def best_worst_findings(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from stardepot import schema as S
 from stardepot.functions import calendar as C
 from stardepot.operators.clean import conform, deduplicate, dropped_duplicates, fill_where, mark_unknown
-from stardepot.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from stardepot.operators.joins import DEFAULT_BROADCAST_ROWS
 from stardepot.operators.keys import dimension_keys, number_rows
 
 CARRIERS = "carriers"
@@ -232,7 +232,7 @@ class FlightWarehouse:
     def keyed(self) -> DataFrame:
         """Loaded records with the four dimension keys; record_id kept for numbering."""
         n_airlines, n_airports = self.reference_rows["airlines"], self.reference_rows["airports"]
-        dates = bounded_broadcast(self.dim_date.select("date_id", "year", "month", "day"))
+        dates = F.broadcast(self.dim_date.select("date_id", "year", "month", "day"))  # bounded by the calendar
         airlines = self._small(self.dim_airlines.select("airline_id", F.col("iata_code").alias("airline_code")), n_airlines)
         deps = self._small(self.dim_airports.select(F.col("airport_id").alias("airport_dep_id"), F.col("iata_code").alias("origin_airport")), n_airports)
         arrs = self._small(self.dim_airports.select(F.col("airport_id").alias("airport_arr_id"), F.col("iata_code").alias("destination_airport")), n_airports)

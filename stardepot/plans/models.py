@@ -46,13 +46,13 @@ def held_out(df: DataFrame) -> F.Column:
 
 
 def _encoder_stages(categorical, numeric):
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="alphabetAsc")
-                for c in categorical]
+    indexer = StringIndexer(inputCols=list(categorical), outputCols=[f"{c}_ix" for c in categorical],
+                            handleInvalid="keep", stringOrderType="alphabetAsc")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical],
                             outputCols=[f"{c}_vec" for c in categorical], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in categorical] + list(numeric), outputCol="features",
                                 handleInvalid="keep")
-    return [*indexers, encoder, assembler]
+    return [indexer, encoder, assembler]
 
 
 def arrival_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:

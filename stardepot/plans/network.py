@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardepot.operators import graph
-from stardepot.operators.joins import bounded_broadcast
-from stardepot.plans.cube import busiest
 from stardepot.plans.flights import FlightWarehouse
 
 
@@ -33,12 +31,16 @@ def route_network_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 def hop_distance_from_hub(spark: SparkSession, source_dir: str, hub: str | None = None) -> DataFrame:
     """Fewest legs from a hub to every reachable airport over operated routes."""
     loaded = FlightWarehouse.from_dir(spark, source_dir).loaded
+    # Stored once: the hub and the edges both come from this table of airport pairs.
+    routes = loaded.groupBy(F.col("origin_airport").alias("src"), F.col("destination_airport").alias("dst")).agg(
+        F.count(F.lit(1)).alias("flights"), F.count_if(F.col("cancelled") == 0).cast("double").alias("weight")
+    ).checkpoint()
     if hub is None:
-        source = bounded_broadcast(busiest(loaded, "origin_airport")).select(F.col("origin_airport").alias("node"))
+        departures = routes.groupBy("src").agg(F.sum("flights").alias("flights"))
+        source = departures.orderBy(F.col("flights").desc(), "src").limit(1).select(F.col("src").alias("node"))
     else:
         source = spark.createDataFrame([(hub,)], "node string")
-    operated = route_edges(loaded.where(F.col("cancelled") == 0))
-    hops = graph.bfs_hops(operated, source)
+    hops = graph.bfs_hops(routes.where("weight > 0").select("src", "dst", "weight"), source)
     return hops.select(F.col("node").alias("airport"), F.col("hops").cast("int"))
 
 

@@ -12,9 +12,11 @@ contents as they were.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stardepot import schema as S
 from stardepot.operators.clean import conform
+from stardepot.operators.keys import number_rows
 from stardepot.operators.quality import row_counts, total_violations
 from stardepot.plans.warehouse import STAGING_TABLES, LoadRefused, staging_keys, staging_rules
 from stardepot.sources.csv import read_csv
@@ -42,11 +44,24 @@ def header_names(headers: dict[str, str]) -> dict[str, str]:
     return {column: header for header, column in headers.items()}
 
 
+def number_in_file_order(rows: DataFrame) -> DataFrame:
+    """``rows`` of a file scan with record_id = 1..N in the order of the files and their lines."""
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    return number_rows(rows.withColumn("_place", place), "_place", "record_id").drop("_place")
+
+
 def read_staging_inputs(spark: SparkSession, airlines_csv: str, airports_csv: str, flights_csv: str) -> dict[str, DataFrame]:
-    """The three CSV exports bound by header and cast to the staging types."""
+    """The three CSV exports bound by header and cast to the staging types.
+
+    A flight file may come without both landing columns. Its records are then
+    numbered in file order, and their landing time is null.
+    """
     airline = conform(read_csv(spark, airlines_csv, AIRLINE_HEADERS), S.AIRLINE_SCHEMA)
     airport = conform(read_csv(spark, airports_csv, AIRPORT_HEADERS), S.AIRPORT_SCHEMA)
-    flight = conform(read_csv(spark, flights_csv, FLIGHT_HEADERS), S.FLIGHT_RECORD_SCHEMA, flags=("diverted", "cancelled"))
+    records, defaults = read_csv(spark, flights_csv, FLIGHT_HEADERS), {}
+    if not {"record_id", "received_at"} & set(records.columns):
+        records, defaults = number_in_file_order(records), {"received_at": None}
+    flight = conform(records, S.FLIGHT_RECORD_SCHEMA, flags=("diverted", "cancelled"), defaults=defaults)
     return {"airline": airline, "airport": airport, "flight": flight}
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardepot import schema as S
-from stardepot.operators.joins import bounded_broadcast
 from stardepot.operators.quality import (
     duplicate_keys,
     profile_from_counters,
@@ -201,7 +200,10 @@ def build_warehouse(spark: SparkSession, wh: FlightWarehouse, warehouse_dir: str
         if failed:
             raise LoadRefused(f"integrity checks failed, warehouse left unchanged: {failed}")
         # Both reports are a few rows, computed now while the records are held.
-        audit_report = _small(spark, audit(wh, source_rows=counters["rows"]))
+        audit_report = _small(spark, audit(wh, fact, counters["rows"]))
+        found = audit_report.first()
+        if found.source_rows != found.duplicates + found.invalid + found.loaded:
+            raise LoadRefused(f"the fact lost or gained rows, warehouse left unchanged: {found.asDict()}")
         profile = profile_from_counters(spark, counters, S.FLIGHT_SOURCE_NAMES)
         commit_snapshot(spark, warehouse_dir, snapshot, WAREHOUSE_TABLES)
     finally:
@@ -281,7 +283,7 @@ def build_star_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: st
 def fact_by_month(wh: FlightWarehouse) -> DataFrame:
     """Fact rows with the year and month of their date, for a month-partitioned layout."""
     months = wh.dim_date.select("date_id", "year", "month")
-    return wh.fact.join(bounded_broadcast(months), "date_id").select(
+    return wh.fact.join(F.broadcast(months), "date_id").select(  # bounded by the calendar
         "flight_id", "year", "month", *[c for c in S.FACT_COLUMNS if c != "flight_id"]
     )
 

@@ -57,6 +57,17 @@ def test_stage_writes_and_counts(spark, scratch):
     assert counts == {"airline": 3, "airport": 3, "flight": 16}
 
 
+def test_flights_without_landing_columns_are_numbered_in_file_order(spark, scratch):
+    r, _, _ = frames(spark)
+    landing = ("record_id", "received_at")
+    headers = {k: v for k, v in header_names(FLIGHT_HEADERS).items() if k not in landing}
+    flight = read_staging_inputs(spark, *export(spark, scratch, records=r.drop(*landing), flight_headers=headers))["flight"]
+    rows = flight.orderBy("record_id").collect()
+    assert [x.record_id for x in rows] == list(range(1, 17))
+    assert [x.flight_number for x in rows] == [x.flight_number for x in r.collect()]
+    assert {x.received_at for x in rows} == {None}
+
+
 def _refused(spark, scratch, **kwargs):
     staging = os.path.join(scratch, "staging")
     stage(spark, *export(spark, os.path.join(scratch, "good")), staging)

@@ -44,6 +44,15 @@ def test_bad_data_leaves_previous_warehouse(spark, scratch):
     assert latest_snapshot(spark, root) == before
 
 
+def test_fact_that_lost_rows_is_refused(spark, scratch):
+    wh = FlightWarehouse(*frames(spark))
+    wh.fact = wh.fact.where("flight_id > 1")
+    root = os.path.join(scratch, "dw")
+    with pytest.raises(LoadRefused, match="lost or gained"):
+        build_warehouse(spark, wh, root)
+    assert latest_snapshot(spark, root) is None
+
+
 def test_month_layout_prunes_folders(spark, scratch):
     folder = write_tables(spark, os.path.join(scratch, "src"))
     out = warehouse.fact_month_scan(spark, folder, year=2015, month=2)
