@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from stardepot.functions import calendar as C
 from stardepot.functions import measures as M
 from stardepot.functions.numeric import ratio
-from stardepot.operators.joins import bounded_broadcast
 from stardepot.operators.sequences import longest_runs
 from stardepot.plans.flights import FlightWarehouse
 
@@ -62,7 +61,7 @@ def airport_traffic_both_roles(spark: SparkSession, source_dir: str) -> DataFram
         F.sum("cx").cast("long").alias("cancelled_departures"),
     )
     airports = wh.dim_airports.select("iata_code", "airport_name")
-    joined = airports.join(bounded_broadcast(agg), airports["iata_code"] == agg["code"], "left")
+    joined = airports.join(wh.sized(agg, "airports"), airports["iata_code"] == agg["code"], "left")
     dep = F.coalesce("departures", F.lit(0)).cast("long")
     arr = F.coalesce("arrivals", F.lit(0)).cast("long")
     return joined.select(
