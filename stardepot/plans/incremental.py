@@ -2,13 +2,13 @@
 
 State layout under ``state_dir``:
 
-* ``runs/<run>/year=Y/month=M/`` -- the winners (one record per natural key,
-  the smallest record_id seen) of every flight month a run touched.
+* ``runs/run=<run>/year=Y/month=M/`` -- the winners (one record per natural
+  key, the smallest record_id seen) of every flight month a run touched.
 * ``commits/<run>/`` -- one small JSON table per committed run: the landing
-  watermark it reached and, for every flight month, the run whose folder
-  holds that month's current winners.
+  bound it reached and, for every flight month, the run whose folder holds
+  that month's current winners.
 
-A run reads records with ``watermark < received_at <= upto``, re-reads only
+A run reads records with ``last bound <= received_at < upto``, re-reads only
 the flight months those records fall in, merges them (smallest record_id per
 key wins, a re-sent smaller id replaces a loaded row) and rewrites just those
 months. The commit is written last, so a run stopped part-way is invisible
@@ -21,13 +21,14 @@ when the state is read, to the current winner of each key.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardepot import schema as S
 from stardepot.operators.clean import deduplicate, mark_unknown
-from stardepot.operators.joins import bounded_broadcast
 from stardepot.plans.flights import FlightWarehouse, conform_airlines, conform_airports, conform_records, fill_operated
 from stardepot.sources.tables import join_path, scratch_dir, write_table
 
@@ -39,99 +40,86 @@ OUTPUT_COLUMNS = (
 
 _COMMIT_SCHEMA = "run long, watermark timestamp, year int, month int, month_run long"
 
+Month = tuple[int, int]  # year, month
 
-def last_commit(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The latest commit's rows (one per flight month), or None before the first run."""
+
+class Commit(NamedTuple):
+    """State after a run: its number, its landing bound and the run that holds each flight month.
+
+    The month map is bounded by the calendar, not by the data.
+    """
+
+    run: int
+    bound: dt.datetime | None
+    months: dict[Month, int]
+
+
+def last_commit(spark: SparkSession, state_dir: str, before: int | None = None) -> Commit | None:
+    """The latest commit (of a run below ``before``, if given), or None when there is none."""
     try:
         commits = spark.read.schema(_COMMIT_SCHEMA).json(join_path(state_dir, "commits", "*"))
-        top = commits.agg(F.max("run").alias("run")).first()["run"]
+        if before is not None:
+            commits = commits.where(F.col("run") < before)
+        top = commits.agg(F.max("run")).first()[0]
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
     if top is None:
         return None
-    return commits.where(F.col("run") == top)
-
-
-def current_winners(spark: SparkSession, state_dir: str, commit: DataFrame | None = None) -> DataFrame | None:
-    """Current winners of every key, read from the month folders the latest commit names."""
-    commit = commit if commit is not None else last_commit(spark, state_dir)
-    if commit is None:
-        return None
-    # One path per flight month: metadata bounded by the calendar, not the data.
-    months = commit.where(F.col("year").isNotNull()).select("year", "month", "month_run").collect()
-    if not months:
-        return None
-    return _read_months(spark, state_dir, months)
-
-
-def _read_months(spark: SparkSession, state_dir: str, months) -> DataFrame:
-    frames = []
-    for r in months:
-        base = join_path(state_dir, "runs", str(r["month_run"]))
-        path = join_path(base, f"year={r['year']}", f"month={r['month']}")
-        frames.append(
-            spark.read.option("basePath", base).parquet(path).select(*S.FLIGHT_RECORD_NAMES)
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    rows = commits.where(F.col("run") == top).collect()
+    return Commit(top, rows[0].watermark, {(r.year, r.month): r.month_run for r in rows if r.year is not None})
+
+
+def _read_months(spark: SparkSession, state_dir: str, months: dict[Month, int]) -> DataFrame:
+    root = join_path(state_dir, "runs")
+    paths = [join_path(root, f"run={run}", f"year={y}", f"month={m}") for (y, m), run in months.items()]
+    return spark.read.schema(S.FLIGHT_RECORD_SCHEMA).option("basePath", root).parquet(*paths).select(*S.FLIGHT_RECORD_NAMES)
+
+
+def merge_run(
+    new: DataFrame, state_dir: str, run: int, previous: Commit | None, bound: dt.datetime | None = None
+) -> set[Month]:
+    """Merge the conformed records ``new`` into their flight months as run ``run``; returns those months."""
+    spark = new.sparkSession
+    touched = {(r.year, r.month) for r in new.select("year", "month").distinct().collect()}
+    months = dict(previous.months) if previous else {}
+    if touched:
+        loaded = {month: months[month] for month in touched if month in months}
+        candidates = _read_months(spark, state_dir, loaded).unionByName(new) if loaded else new
+        merged = deduplicate(candidates, S.FLIGHT_KEY, ["record_id"])
+        write_table(merged, join_path(state_dir, "runs", f"run={run}"), partition_by=["year", "month"])
+    months |= dict.fromkeys(touched, run)
+    # The row without a month records the bound even when no month is loaded yet.
+    entries = [(run, bound, None, None, None), *((run, bound, y, m, r) for (y, m), r in months.items())]
+    commit = spark.createDataFrame(entries, _COMMIT_SCHEMA)
+    commit.coalesce(1).write.mode("overwrite").json(join_path(state_dir, "commits", f"{run:012d}"))
+    return touched
 
 
 def load_run(spark: SparkSession, records: DataFrame, state_dir: str, upto: dt.datetime) -> int:
     """Process records landed since the last bound and before ``upto``; returns the run number."""
-    commit = last_commit(spark, state_dir)
-    if commit is None:
-        run, watermark, previous = 1, None, None
-    else:
-        head = commit.select("run", "watermark").first()
-        run, watermark, previous = head["run"] + 1, head["watermark"], commit
-    if watermark is not None and upto <= watermark:
-        return run - 1
-    conformed = conform_records(records)
+    previous = last_commit(spark, state_dir)
+    run = previous.run + 1 if previous else 1
     window = F.col("received_at") < F.lit(upto)
-    if watermark is not None:
-        window = window & (F.col("received_at") >= F.lit(watermark))
-    new = conformed.where(window)
-    touched = new.select("year", "month").distinct()
-    current = current_winners(spark, state_dir, previous)
-    candidates = new
-    if current is not None:
-        candidates = current.join(bounded_broadcast(touched), ["year", "month"], "left_semi").unionByName(new)
-    merged = deduplicate(candidates, S.FLIGHT_KEY, ["record_id"])
-    run_dir = join_path(state_dir, "runs", str(run))
-    write_table(merged, run_dir, partition_by=["year", "month"])
-
-    touched_now = spark.read.parquet(run_dir).select("year", "month").distinct().withColumn("month_run", F.lit(run).cast("long"))
-    if previous is not None:
-        kept = previous.select("year", "month", "month_run").where(F.col("year").isNotNull()).join(
-            touched_now.select("year", "month"), ["year", "month"], "left_anti"
-        )
-        months = kept.unionByName(touched_now)
-    else:
-        months = touched_now
-    stamp = [F.lit(run).cast("long").alias("run"), F.lit(upto).cast("timestamp").alias("watermark")]
-    # The month map is bounded by the calendar; an extra row records the watermark even for an empty run.
-    entries = months.select(*stamp, "year", "month", "month_run").unionByName(
-        spark.range(1).select(*stamp, F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("month"),
-                              F.lit(None).cast("long").alias("month_run"))
-    )
-    entries.coalesce(1).write.mode("overwrite").json(join_path(state_dir, "commits", f"{run:012d}"))
+    if previous and previous.bound is not None:
+        if upto <= previous.bound:
+            return previous.run
+        window = window & (F.col("received_at") >= F.lit(previous.bound))
+    merge_run(conform_records(records).where(window), state_dir, run, previous, upto)
     return run
 
 
-def loaded_state(spark: SparkSession, state_dir: str, carriers: DataFrame, airfields: DataFrame) -> DataFrame:
-    """One row per loaded flight: current winners with known codes, operated flights filled."""
-    winners = current_winners(spark, state_dir)
-    if winners is None:
-        schema = ", ".join(f"{c} {t}" for c, t in [
-            ("record_id", "bigint"), ("year", "int"), ("month", "int"), ("day", "int"), ("airline_code", "string"),
-            ("flight_number", "int"), ("origin_airport", "string"), ("destination_airport", "string"),
-            ("departure_delay", "double"), ("arrival_delay", "double"), ("distance", "double"), ("air_time", "double"),
-            ("weather_delay", "double"), ("airline_delay", "double"), ("cancelled", "int")])
-        return spark.createDataFrame([], schema)
+def loaded_state(
+    spark: SparkSession, state_dir: str, carriers: DataFrame, airfields: DataFrame, only: Collection[Month] | None = None
+) -> DataFrame:
+    """One row per loaded flight: current winners with known codes, operated flights filled.
+
+    ``only`` limits the result to some flight months; the folders of the others are not read.
+    """
+    commit = last_commit(spark, state_dir)
+    months = {m: run for m, run in commit.months.items() if only is None or m in only} if commit else {}
+    winners = _read_months(spark, state_dir, months) if months else spark.createDataFrame([], S.FLIGHT_RECORD_SCHEMA)
     marked = mark_unknown(winners, [
         ("airline_code", conform_airlines(carriers), "iata_code", "_bad_airline"),
         ("origin_airport", conform_airports(airfields), "iata_code", "_bad_origin"),

@@ -1,35 +1,30 @@
 """Streaming fact load and its daily KPIs.
 
-Landed records are read as a file stream in landing order. Each record is
-conformed, its codes are checked against the (static, broadcast) reference
-lists, and operated flights are filled; all of this is per row. The natural
-key deduplication is a streaming aggregation: per key the state holds the
-record with the smallest record_id seen so far, so a smaller id arriving
-later replaces the kept row. Its updates go to an idempotent per-batch sink,
-and the current fact is the newest update of each key whose winner has
-valid codes: the same rows as the batch and incremental loads.
+Landed records are read as a file stream. Every micro-batch is conformed and
+merged into the flight months it touches, exactly as a run of the incremental
+load: the smallest record_id per natural key wins, so one that arrives later
+replaces the kept row. The kept rows live in month folders, not in streaming
+state, so nothing has to expire and a record may be late by any time. A batch
+replayed after a failure has its old number and rebuilds the same folders.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stardepot import schema as S
 from stardepot.functions import calendar as C
-from stardepot.functions.numeric import ratio
 from stardepot.operators.clean import mark_unknown
-from stardepot.plans.flights import conform_airlines, conform_airports, conform_records, fill_operated, read_sources
-from stardepot.plans.incremental import OUTPUT_COLUMNS
+from stardepot.plans.flights import conform_airlines, conform_airports, conform_records, read_sources
+from stardepot.plans.incremental import Month, last_commit, loaded_state, merge_run
 from stardepot.sources.tables import join_path, scratch_dir
-from stardepot.streaming.sinks import latest_updates, latest_version, read_version, versioned_merge, write_updates
+from stardepot.streaming.sinks import read_current, versioned_merge
 
 FLIGHT_RECORDS_GLOB = "flight_records*.parquet"
 
+_KPI_SCHEMA = "year int, month int, day int, flights long, cancelled long, avg_departure_delay double"
+
 
 def landed_records(spark: SparkSession, landing_dir: str, file_glob: str = FLIGHT_RECORDS_GLOB,
                    max_files_per_trigger: int | None = None) -> DataFrame:
@@ -40,18 +35,26 @@ def landed_records(spark: SparkSession, landing_dir: str, file_glob: str = FLIGH
     return reader.parquet(join_path(landing_dir, file_glob))
 
 
-def checked_records(stream: DataFrame, carriers: DataFrame, airfields: DataFrame) -> DataFrame:
-    """Conformed, code-checked (``valid``) and filled records, row by row."""
-    marked = mark_unknown(conform_records(stream), [
+def merge_batch(batch: DataFrame, batch_id: int, state_dir: str) -> set[Month]:
+    """Merge one micro-batch of landed records into the month folders; returns the months it touched."""
+    run = batch_id + 1
+    return merge_run(conform_records(batch), state_dir, run, last_commit(batch.sparkSession, state_dir, before=run))
+
+
+def _trigger(available_now: bool) -> dict:
+    return {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
+
+
+def rejected_records(records: DataFrame, carriers: DataFrame, airfields: DataFrame) -> DataFrame:
+    """Landed records with an unknown code, and which of their codes are unknown."""
+    marked = mark_unknown(conform_records(records), [
         ("airline_code", conform_airlines(carriers), "iata_code", "bad_airline"),
         ("origin_airport", conform_airports(airfields), "iata_code", "bad_origin"),
         ("destination_airport", conform_airports(airfields), "iata_code", "bad_destination"),
     ])
-    marked = marked.withColumn("valid", ~(F.col("bad_airline") | F.col("bad_origin") | F.col("bad_destination")))
-    return fill_operated(marked)
-
-
-_WINNER_VALUES = [c for c in OUTPUT_COLUMNS if c not in S.FLIGHT_KEY and c != "record_id"]
+    return marked.where(F.col("bad_airline") | F.col("bad_origin") | F.col("bad_destination")).select(
+        "record_id", "airline_code", "origin_airport", "destination_airport", "bad_airline", "bad_origin", "bad_destination"
+    )
 
 
 def start_fact_stream(
@@ -62,35 +65,27 @@ def start_fact_stream(
     checkpoint: str,
     available_now: bool = True,
 ):
-    """Start the deduplicating fact stream and its rejected-rows side output; returns both queries."""
-    checked = checked_records(records, carriers, airfields)
-    winners = checked.groupBy(*S.FLIGHT_KEY).agg(
-        F.min(F.struct("record_id", *_WINNER_VALUES, "valid")).alias("w")
-    ).select(*S.FLIGHT_KEY, "w.*")
-    updates_dir = join_path(out_dir, "updates")
+    """Start the merging fact stream and its rejected-rows side output; returns both queries."""
+    state_dir = join_path(out_dir, "state")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_updates(batch, updates_dir, batch_id)
+        merge_batch(batch, batch_id, state_dir)
 
-    trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     facts = (
-        winners.writeStream.outputMode("update").foreachBatch(sink)
-        .option("checkpointLocation", join_path(checkpoint, "facts")).trigger(**trigger).start()
+        records.writeStream.foreachBatch(sink)
+        .option("checkpointLocation", join_path(checkpoint, "facts")).trigger(**_trigger(available_now)).start()
     )
     rejects = (
-        checked.where(~F.col("valid"))
-        .select("record_id", "airline_code", "origin_airport", "destination_airport",
-                "bad_airline", "bad_origin", "bad_destination")
+        rejected_records(records, carriers, airfields)
         .writeStream.format("parquet").option("path", join_path(out_dir, "rejected"))
-        .option("checkpointLocation", join_path(checkpoint, "rejected")).trigger(**trigger).start()
+        .option("checkpointLocation", join_path(checkpoint, "rejected")).trigger(**_trigger(available_now)).start()
     )
     return facts, rejects
 
 
-def current_facts(spark: SparkSession, out_dir: str) -> DataFrame:
+def current_facts(spark: SparkSession, out_dir: str, carriers: DataFrame, airfields: DataFrame) -> DataFrame:
     """The fact rows as of the last processed batch."""
-    latest = latest_updates(spark, join_path(out_dir, "updates"), S.FLIGHT_KEY)
-    return latest.where("valid").select(*OUTPUT_COLUMNS)
+    return loaded_state(spark, join_path(out_dir, "state"), carriers, airfields)
 
 
 def stream_flight_facts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -101,57 +96,11 @@ def stream_flight_facts(spark: SparkSession, source_dir: str) -> DataFrame:
                                 join_path(work, "out"), join_path(work, "checkpoint"))
     for q in queries:
         q.awaitTermination()
-    return current_facts(spark, join_path(work, "out"))
+    return current_facts(spark, join_path(work, "out"), src.carriers, src.airfields)
 
 
 # -- daily KPIs -------------------------------------------------------------
 
-_DELTA_SCHEMA = (
-    "year int, month int, day int, d_flights long, d_cancelled long, d_delay_sum double, d_delay_n long"
-)
-_WINNER_STATE = "record_id long, valid boolean, cancelled int, departure_delay double"
-
-
-def _winner_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per natural key: when the kept record changes, retract the old one's KPI parts and add the new one's."""
-    best = None
-    for pdf in batches:
-        if len(pdf):
-            i = int(pdf["record_id"].to_numpy().argmin())
-            rid = int(pdf["record_id"].iat[i])
-            if best is None or rid < best[0]:
-                delay = pdf["departure_delay"].iat[i]
-                best = (rid, bool(pdf["valid"].iat[i]), int(pdf["cancelled"].iat[i]),
-                        None if pd.isna(delay) else float(delay))
-    old = state.get if state.exists else None
-    if best is None or (old is not None and old[0] <= best[0]):
-        return
-    state.update(best)
-    year, month, day = key[0], key[1], key[2]
-    rows = []
-    for sign, rec in ((-1, old), (1, best)):
-        if rec is None or not rec[1]:
-            continue
-        delay = rec[3]
-        rows.append((year, month, day, sign, sign * rec[2], 0.0 if delay is None else sign * delay,
-                     0 if delay is None else sign))
-    if rows:
-        yield pd.DataFrame(rows, columns=["year", "month", "day", "d_flights", "d_cancelled", "d_delay_sum", "d_delay_n"])
-
-
-def _merge_kpis(previous: DataFrame | None, changes: DataFrame) -> DataFrame:
-    parts = changes.groupBy("year", "month", "day").agg(
-        F.sum("d_flights").alias("flights"), F.sum("d_cancelled").alias("cancelled"),
-        F.sum("d_delay_sum").alias("delay_sum"), F.sum("d_delay_n").alias("delay_n"),
-    )
-    if previous is not None:
-        parts = previous.unionByName(parts).groupBy("year", "month", "day").agg(
-            F.sum("flights").alias("flights"), F.sum("cancelled").alias("cancelled"),
-            F.sum("delay_sum").alias("delay_sum"), F.sum("delay_n").alias("delay_n"),
-        )
-    return parts
-
-
 def start_kpi_stream(
     records: DataFrame,
     carriers: DataFrame,
@@ -160,37 +109,33 @@ def start_kpi_stream(
     checkpoint: str,
     available_now: bool = True,
 ):
-    """Start the stream that keeps per-day KPIs of the deduplicated, valid flights."""
-    checked = checked_records(records, carriers, airfields).select(
-        *S.FLIGHT_KEY, "record_id", "valid", "cancelled", "departure_delay"
-    )
-    deltas = checked.groupBy(*S.FLIGHT_KEY).applyInPandasWithState(
-        _winner_deltas, _DELTA_SCHEMA, _WINNER_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    """Start the stream that keeps per-day KPIs of the deduplicated, valid flights.
+
+    After each batch the days of the months it touched are computed anew and
+    replace their old rows in a running table of one row per day.
+    """
     spark = records.sparkSession
-    kpi_dir = join_path(out_dir, "daily")
+    state_dir, kpi_dir = join_path(out_dir, "state"), join_path(out_dir, "daily")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        versioned_merge(spark, kpi_dir, batch_id, batch, _merge_kpis)
+        touched = merge_batch(batch, batch_id, state_dir)
+        days = loaded_state(spark, state_dir, carriers, airfields, only=touched).groupBy("year", "month", "day").agg(
+            F.count(F.lit(1)).alias("flights"), F.sum("cancelled").alias("cancelled"),
+            F.avg("departure_delay").alias("avg_departure_delay"),
+        )
+        revised = (F.col("year") * 12 + F.col("month")).isin([year * 12 + month for year, month in touched])
+        versioned_merge(spark, kpi_dir, batch_id, days, lambda old, new: old.where(~revised).unionByName(new))
 
-    trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     return (
-        deltas.writeStream.outputMode("append").foreachBatch(sink)
-        .option("checkpointLocation", join_path(checkpoint, "daily")).trigger(**trigger).start()
+        records.writeStream.foreachBatch(sink)
+        .option("checkpointLocation", join_path(checkpoint, "daily")).trigger(**_trigger(available_now)).start()
     )
 
 
 def current_kpis(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per flight date: flights, cancelled and mean departure delay, as of the last batch."""
-    root = join_path(out_dir, "daily")
-    version = latest_version(spark, root)
-    if version is None:
-        return spark.createDataFrame([], "flight_date date, flights bigint, cancelled bigint, avg_departure_delay double")
-    kpis = read_version(spark, root, version).where(F.col("flights") > 0)
-    return kpis.select(
-        C.date_from_parts("year", "month", "day").alias("flight_date"),
-        F.col("flights").cast("long"), F.col("cancelled").cast("long"),
-        ratio("delay_sum", "delay_n").alias("avg_departure_delay"),
+    return read_current(spark, join_path(out_dir, "daily"), _KPI_SCHEMA).select(
+        C.date_from_parts("year", "month", "day").alias("flight_date"), "flights", "cancelled", "avg_departure_delay"
     )
 
 

@@ -1,10 +1,9 @@
 """Landing counts: records per hour of landing time and carrier, as a stream.
 
-A tumbling one-hour window on received_at (UTC, aligned to whole hours)
-grouped with the carrier code. No watermark is set, so no record is ever
-dropped for lateness; the state is one counter per (hour, carrier). Updates
-go to the idempotent per-batch sink and the current counts are the newest
-update of each window and carrier.
+Windows are tumbling hours of received_at (UTC, aligned to whole hours),
+grouped with the carrier code. Each micro-batch is counted by itself and added
+to a running table of one row per hour and carrier, so no record is dropped
+for lateness and no streaming state is kept.
 """
 
 from __future__ import annotations
@@ -14,28 +13,34 @@ from pyspark.sql import functions as F
 
 from stardepot.sources.tables import join_path, scratch_dir
 from stardepot.streaming.facts import landed_records
-from stardepot.streaming.sinks import latest_updates, write_updates
+from stardepot.streaming.sinks import read_current, versioned_merge
+
+_GROUP = ("window_start", "window_end", "airline_code")
+_SCHEMA = "window_start timestamp, window_end timestamp, airline_code string, records long"
+
+
+def _add(counts: DataFrame, more: DataFrame) -> DataFrame:
+    return counts.unionByName(more).groupBy(*_GROUP).agg(F.sum("records").alias("records"))
 
 
 def start_landing_counts(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
-    counts = records.groupBy(F.window("received_at", "1 hour").alias("w"), "airline_code").agg(
-        F.count(F.lit(1)).alias("records")
-    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "airline_code", "records")
-    updates_dir = join_path(out_dir, "updates")
+    spark, counts_dir = records.sparkSession, join_path(out_dir, "counts")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_updates(batch, updates_dir, batch_id)
+        counts = batch.groupBy(F.window("received_at", "1 hour").alias("w"), "airline_code").agg(
+            F.count(F.lit(1)).alias("records")
+        ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "airline_code", "records")
+        versioned_merge(batch.sparkSession, counts_dir, batch_id, counts, _add)
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     return (
-        counts.writeStream.outputMode("update").foreachBatch(sink)
+        records.writeStream.foreachBatch(sink)
         .option("checkpointLocation", join_path(checkpoint, "landing")).trigger(**trigger).start()
     )
 
 
 def current_landing_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    latest = latest_updates(spark, join_path(out_dir, "updates"), ["window_start", "airline_code"])
-    return latest.select("window_start", "window_end", "airline_code", F.col("records").cast("long"))
+    return read_current(spark, join_path(out_dir, "counts"), _SCHEMA)
 
 
 def stream_landing_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,18 +1,16 @@
-"""Idempotent micro-batch sinks for aggregations in update mode.
-
-An update-mode aggregation emits, per micro-batch, the new value of every
-group that changed. :func:`write_updates` stores each batch's updates in its
-own folder (overwritten if the batch is replayed after a failure), and
-:func:`latest_updates` reads, per group, the value from the newest batch, which
-is the group's current value. :func:`versioned_merge` keeps a small running
-table (one row per group) as numbered versions, each built from the previous
-committed one, so a replayed batch rebuilds the same version.
+"""Running result tables of streams, kept as numbered versions.
+
+:func:`versioned_merge` builds each version of a small table (one row per
+group) from the version before it and the changes of one micro-batch. A batch
+replayed after a failure has its old number and rebuilds the same version, so
+nothing counts twice. Readers take the last committed version alone, however
+many batches came before it.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,20 +18,6 @@ from pyspark.sql import functions as F
 from stardepot.sources.tables import join_path
 
 
-def write_updates(df: DataFrame, root: str, batch_id: int) -> None:
-    df.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-        join_path(root, f"batch={batch_id}")
-    )
-
-
-def latest_updates(spark: SparkSession, root: str, key: Sequence[str]) -> DataFrame:
-    """Per ``key``, the row of the newest batch that updated it."""
-    updates = spark.read.parquet(root)
-    values = [c for c in updates.columns if c not in key and c not in ("_batch", "batch")]
-    newest = updates.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
-    return newest.select(*key, "_v.*")
-
-
 def _committed_versions(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return spark.read.schema("version long, committed_at long").json(join_path(root, "_commits", "*"))
@@ -56,16 +40,25 @@ def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
     return spark.read.parquet(join_path(root, f"v={version}"))
 
 
+def read_current(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The last committed version, or no rows of ``schema`` before the first one."""
+    version = latest_version(spark, root)
+    return spark.createDataFrame([], schema) if version is None else read_version(spark, root, version)
+
+
 def versioned_merge(
     spark: SparkSession,
     root: str,
     batch_id: int,
     changes: DataFrame,
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> None:
-    """Write version ``batch_id`` = merge(previous committed version, changes), then commit it."""
-    prev = latest_version(spark, root, before=batch_id)
-    previous = read_version(spark, root, prev) if prev is not None else None
-    merge(previous, changes).write.mode("overwrite").parquet(join_path(root, f"v={batch_id}"))
+    """Write version ``batch_id`` = merge(previous committed version, changes), then commit it.
+
+    The first version is ``changes`` itself.
+    """
+    previous = latest_version(spark, root, before=batch_id)
+    merged = changes if previous is None else merge(read_version(spark, root, previous), changes)
+    merged.write.mode("overwrite").parquet(join_path(root, f"v={batch_id}"))
     marker = spark.createDataFrame([(batch_id, time.time_ns())], "version long, committed_at long")
     marker.coalesce(1).write.mode("overwrite").json(join_path(root, "_commits", f"{batch_id:012d}"))

@@ -28,7 +28,7 @@ def test_stopped_run_is_redone(spark, scratch):
     state = os.path.join(scratch, "state")
     load_run(spark, records, state, dt.datetime(2015, 3, 1))
     # a run that stopped after writing its months but before its commit
-    os.makedirs(os.path.join(state, "runs", "2", "year=2015", "month=4"))
+    os.makedirs(os.path.join(state, "runs", "run=2", "year=2015", "month=4"))
     load_run(spark, records, state, dt.datetime(2017, 1, 1))
     load_run(spark, records, state, dt.datetime(2017, 1, 1))
     assert sorted(loaded_state(spark, state, carriers, airfields).collect()) == expected(spark)

@@ -48,7 +48,7 @@ def test_fact_stream_with_restart(spark, scratch):
     land(spark, landing, [[]] * 2 + PIECES[2:])
     for q in start_fact_stream(landed_records(spark, landing, max_files_per_trigger=1), carriers, airfields, out, cp):
         q.awaitTermination()
-    assert sorted(current_facts(spark, out).collect()) == expected(spark)
+    assert sorted(current_facts(spark, out, carriers, airfields).collect()) == expected(spark)
     rejected = spark.read.parquet(os.path.join(out, "rejected"))
     assert sorted(r.record_id for r in rejected.collect()) == [9, 10, 11, 12, 16]
 
@@ -56,10 +56,11 @@ def test_fact_stream_with_restart(spark, scratch):
 def test_kpi_stream_revises_days(spark, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
-    land(spark, landing, PIECES)
     _, carriers, airfields = frames(spark)
     out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
-    start_kpi_stream(landed_records(spark, landing, max_files_per_trigger=1), carriers, airfields, out, cp).awaitTermination()
+    for landed in (PIECES[:2], [[]] * 2 + PIECES[2:]):  # stopped after two files, then restarted
+        land(spark, landing, landed)
+        start_kpi_stream(landed_records(spark, landing, max_files_per_trigger=1), carriers, airfields, out, cp).awaitTermination()
     got = {r.flight_date.isoformat(): (r.flights, r.cancelled, r.avg_departure_delay) for r in current_kpis(spark, out).collect()}
     assert got == {
         "2015-01-01": (1, 0, -5.0),
@@ -72,9 +73,10 @@ def test_kpi_stream_revises_days(spark, scratch):
 def test_landing_counts_cover_every_row(spark, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
-    land(spark, landing, PIECES + [[3]])
     out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
-    start_landing_counts(landed_records(spark, landing, max_files_per_trigger=2), out, cp).awaitTermination()
+    for landed in (PIECES[:3], [[]] * 3 + PIECES[3:] + [[3]]):  # stopped after three files, then restarted
+        land(spark, landing, landed)
+        start_landing_counts(landed_records(spark, landing, max_files_per_trigger=2), out, cp).awaitTermination()
     counts = current_landing_counts(spark, out)
     records, _, _ = frames(spark)
     landed = records.where(F.col("record_id").isin(sum(PIECES, []))).count() + records.where("record_id = 3").count()
