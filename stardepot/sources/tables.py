@@ -28,37 +28,26 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return join_path(checkpoint_dir(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def spread_by(df: DataFrame, columns: Sequence[str], files_per_value: int) -> DataFrame:
-    """Cluster rows by ``columns`` while spreading each value over ``files_per_value`` tasks.
-
-    Rows of one folder value go to at most ``files_per_value`` tasks, chosen by
-    a hash of the whole row (deterministic, so a retried task sees the same
-    rows), so one large value, such as a busy month, is written in parallel
-    instead of by a single task.
-    """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_value))
-    return df.repartition(*[F.col(c) for c in columns], salt)
-
-
 def write_table(
     df: DataFrame,
     path: str,
     mode: str = "overwrite",
     partition_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
-    files_per_value: int = 8,
 ) -> None:
     """Write ``df`` as Parquet, optionally partitioned into folders and sorted within files.
 
     Partition folders let a filter on those columns skip whole folders;
     sorting within files tightens the row-group min/max statistics that
-    Parquet filter pushdown uses on the sort columns.
+    Parquet filter pushdown uses on the sort columns. Rows of a folder are
+    brought together, and adaptive execution splits those of a large one, such
+    as a busy month, over as many tasks as its size asks for.
     """
     out = df
     if partition_by:
-        out = spread_by(out, partition_by, files_per_value)
+        out = out.hint("rebalance", *partition_by)
     if sort_by:
-        out = out.sortWithinPartitions(*sort_by)
+        out = out.sortWithinPartitions(*partition_by, *sort_by)
     writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

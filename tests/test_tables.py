@@ -22,12 +22,12 @@ def test_partitioned_layout_spreads_a_hot_value(spark, scratch):
     path = os.path.join(scratch, "by_month")
     # one month holds nearly all rows
     df = spark.range(0, 20000).select(F.col("id"), F.when(F.col("id") < 19000, 1).otherwise(2).alias("month"))
-    # Adaptive execution merges small partitions; these test rows are tiny, so keep them apart here.
-    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    # These test rows are tiny, so the size from which a folder is split is too.
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     before = spark.conf.get(key)
-    spark.conf.set(key, "false")
+    spark.conf.set(key, "4k")
     try:
-        write_table(df, path, partition_by=["month"], files_per_value=4)
+        write_table(df, path, partition_by=["month"])
     finally:
         spark.conf.set(key, before)
     files = [f for f in os.listdir(os.path.join(path, "month=1")) if f.endswith(".parquet")]
