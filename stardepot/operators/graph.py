@@ -25,68 +25,41 @@ def nodes_of(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
 
 
-def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-8,
-    max_iterations: int = 1000,
-    check_every: int = 5,
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, max_iterations: int = 1000) -> DataFrame:
     """Weighted PageRank of ``edges(src, dst, weight)``: node, score (scores sum to 1).
 
     The scores solve r(v) = (1 - d)/N + d * (sum_u r(u) w(u,v)/W(u) + D/N),
-    where D is the score held by nodes without outgoing edges. The teleport
-    and dangling terms add the same amount to every node, so r is
-    proportional to the solution of x = 1 + d * P'x, with P the
-    weight-normalised edges. That iteration reads the previous x once per
-    step, so the plan stays a chain; it runs on the squared operator (two
-    steps at a time) and x is normalised to sum 1 at the end.
-    Iteration stops when the largest relative change between checks is
-    below ``tolerance``.
+    where D is the score held by nodes without outgoing edges. Each step passes
+    scores along the edges and shares what is missing to 1 among all nodes.
+    The sum thus stays 1, and a well connected network settles in a few steps.
+    Iteration stops when no score changes by more than ``tolerance`` of itself.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Nodes and transitions are hash-partitioned the same way (nodes by id,
-    # transitions by target), so each step's group-by and join need no shuffle:
-    # a step is one broadcast of x and one narrow stage.
+    # transitions by target), so each step's group-by and join need no shuffle.
     nodes = nodes_of(edges).repartition(parts, "node").checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("score", F.lit(None).cast("double"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_W"))
-    # A: damped, weight-normalised transitions, keyed by target node.
     step = edges.join(out_w, "src").select(
         "src", F.col("dst").alias("node"), (damping * F.col("weight") / F.col("_W")).alias("_p")
     ).repartition(parts, "node").checkpoint()
-    # x = 1 + A x is iterated as x = b + A^2 x with b = 1 + A 1: the same fixed point in half the steps.
-    # A^2 joins A with itself on the middle node; its size is bounded by the node pairs.
-    first = step.select(F.col("src").alias("mid"), F.col("node"), F.col("_p").alias("_p2"))
-    second = step.select(F.col("src"), F.col("node").alias("mid"), F.col("_p").alias("_p1"))
-    trans = second.join(first, "mid").groupBy("src", "node").agg(F.sum(F.col("_p1") * F.col("_p2")).alias("_p"))
-    trans = trans.repartition(parts, "node").checkpoint()
-    in_mass = step.groupBy("node").agg(F.sum("_p").alias("_a1"))
-    base = nodes.join(in_mass, "node", "left").select(
-        "node", (F.lit(1.0) + F.coalesce("_a1", F.lit(0.0))).alias("_b")
-    ).checkpoint()
-    x = base.select("node", F.col("_b").alias("x"))
-    previous = x
-    for i in range(1, max_iterations + 1):
-        xs = _maybe_broadcast(x.select(F.col("node").alias("src"), F.col("x").alias("_x")), n)
-        contrib = trans.join(xs, "src").groupBy("node").agg(F.sum(F.col("_p") * F.col("_x")).alias("_c"))
-        x = base.join(contrib, "node", "left").select("node", (F.col("_b") + F.coalesce("_c", F.lit(0.0))).alias("x"))
-        if i % check_every == 0 or i == max_iterations:
-            x = x.checkpoint()
-            change = x.alias("a").join(previous.alias("b"), "node").agg(
-                F.max(F.abs(F.col("a.x") - F.col("b.x")) / F.col("b.x")).alias("d")
-            ).first()["d"]
-            previous = x
-            if change is not None and change < tolerance:
-                break
-    else:
-        raise RuntimeError(f"scores still changed after {max_iterations} iterations")
-    total = x.agg(F.sum("x")).first()[0]
-    return x.select("node", (F.col("x") / F.lit(total)).alias("score"))
+    scores = nodes.withColumn("score", F.lit(1.0 / n))
+    for _ in range(max_iterations):
+        held = _maybe_broadcast(scores.select(F.col("node").alias("src"), "score"), n)
+        passed = step.join(held, "src").groupBy("node").agg(F.sum(F.col("_p") * F.col("score")).alias("_passed"))
+        received = scores.withColumnRenamed("score", "_before").join(passed, "node", "left").select(
+            "node", "_before", F.coalesce("_passed", F.lit(0.0)).alias("_passed")
+        ).checkpoint()
+        share = F.lit((1.0 - received.agg(F.sum("_passed")).first()[0]) / n)
+        score = F.col("_passed") + share
+        scores = received.select("node", score.alias("score"))
+        if received.agg(F.max(F.abs(score - F.col("_before")) / score)).first()[0] < tolerance:
+            return scores
+    raise RuntimeError(f"scores still changed after {max_iterations} iterations")
 
 
 def bfs_hops(edges: DataFrame, source: DataFrame, max_iterations: int = 100_000) -> DataFrame:
