@@ -11,7 +11,9 @@ Its sketch is the smallest ``SKETCH`` hashes.
 3. In each list the smallest document is the centre, and the others are paired
    with it: as many pairs as entries, never all pairs of a list. The smallest
    values of the union of two sketches estimate the overlap and drop the pairs
-   that are far apart.
+   that are far apart. What a centre leaves over is grouped again around the
+   next smallest documents until the list is used up, so that documents which
+   share a common passage with unrelated ones still meet each other.
 4. Exact overlaps on full shingle sets decide. A document that isn't linked to
    its centre is compared with all others around it.
 
@@ -22,7 +24,7 @@ then visit the other blocks in a second pass, so splitting loses no link.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -36,7 +38,9 @@ from stardepot.llm.shared import record_batch, stored, table
 
 WORDS, PERCENT = 3, 85
 SKETCH = 24
-FAR = 0.5  # estimated similarity below which a document can't matter to its centre's neighbours
+FAR = 0.4  # estimated similarity below which two documents aren't compared
+TIGHT = 0.75  # from here on all that is similar to a document is near its centre too
+PART = 2000  # documents of a list that are regrouped with those of another part
 BLOCK = 1000  # documents compared in one group
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -117,8 +121,59 @@ def candidates(sketched: DataFrame) -> DataFrame:
     centres = lists.groupBy("value").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last")).where("centre < last")
     pairs = lists.join(centres, "value").where("doc_id <> centre").select("centre", "doc_id").distinct()
     first = sketched.select(F.col("doc_id").alias("centre"), F.col("sketch").alias("centre_sketch"))
-    near = pairs.join(first, "centre").join(sketched.select("doc_id", "sketch"), "doc_id")
-    return near.where(_estimate(F.col("centre_sketch"), F.col("sketch")) >= FAR).select("centre", "doc_id")
+    both = pairs.join(first, "centre").join(sketched.select("doc_id", "sketch"), "doc_id")
+    judged = stored(both.select("centre", "doc_id", _estimate(F.col("centre_sketch"), F.col("sketch")).alias("estimate")))
+    loose = judged.where(F.col("estimate") < TIGHT)
+    left = lists.join(centres, "value").join(loose, ["centre", "doc_id"]).select("value", "doc_id", "estimate").distinct()
+    near = judged.where(F.col("estimate") >= FAR).select("centre", "doc_id")
+    return near.union(_regrouped(stored(left), sketched)).distinct()
+
+
+def _regrouped(left: DataFrame, sketched: DataFrame) -> DataFrame:
+    """Pairs (centre, doc_id) among what the centres of the lists in ``left(value, doc_id, estimate)`` left over."""
+
+    def regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for _, members in groupby(rows, key=itemgetter(0, 1, 2)):
+            *_, ids, found = zip(*members)
+            if pairs := [(ids[a], ids[b]) for a, b in near_groups(found)]:
+                yield record_batch(pairs, centre=pa.int64(), doc_id=pa.int64())
+
+    # Lists of the same documents count once, and those whose centre is near to all are done.
+    members = F.struct(F.count("*"), F.bit_xor(F.xxhash64("doc_id")), F.min("doc_id"), F.max("doc_id"))
+    full = left.groupBy("value").agg(members.alias("members"), F.count("*").alias("n"), F.min("estimate").alias("least"))
+    full = full.where((F.col("n") > 1) & (F.col("least") < FAR))
+    full = full.groupBy("members").agg(F.min("value").alias("value"), F.ceil(F.first("n") / PART).cast("int").alias("parts"))
+    own, other = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    cells = left.join(full, "value").select("value", "doc_id", own.alias("own"), other.alias("other"))
+    placed = cells.select("value", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "doc_id")
+    rows = placed.join(sketched.select("doc_id", "sketch").dropDuplicates(["doc_id"]), "doc_id")
+    ordered = rows.select("value", "one", "two", "doc_id", "sketch").repartition("value", "one", "two")
+    return ordered.sortWithinPartitions("value", "one", "two", "doc_id").mapInArrow(regroup, "centre long, doc_id long")
+
+
+def near_groups(found: Sequence[list[int]]) -> Iterator[tuple[int, int]]:
+    """Pairs (first, other) of places in ``found``, whose sketches are joined by estimates from ``FAR`` on."""
+    sizes = np.array([len(sketch) for sketch in found])
+    values = np.full((len(found), SKETCH), np.iinfo(np.int64).max)
+    values[np.arange(SKETCH) < sizes[:, None]] = np.concatenate(found)
+    rest = np.arange(len(found))
+    while len(rest) > 1:
+        first, rest = int(rest[0]), rest[1:]
+        waiting = [first]
+        while waiting and len(rest):
+            i = waiting.pop()
+            one, others = values[i, : sizes[i]], values[rest]
+            place = np.searchsorted(one, others)
+            shared = (one[np.minimum(place, len(one) - 1)] == others) & (np.arange(SKETCH) < sizes[rest, None])
+            before = np.cumsum(shared, axis=1)
+            union = np.minimum(len(one) + sizes[rest] - before[:, -1], SKETCH)
+            # A shared value's rank in the union: smaller ones on both sides, the shared ones once.
+            ranked = shared & (np.arange(SKETCH) + place - before + 1 < SKETCH)
+            near = ranked.sum(axis=1) >= FAR * union
+            waiting += rest[near].tolist()
+            yield from ((first, j) for j in rest[near].tolist())
+            rest = rest[~near]
 
 
 def _alike(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:

@@ -124,6 +124,16 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert {r["doc_id"]: r["component_id"] for r in near_duplicates(docs).collect()} == dict(enumerate(label))
 
 
+def test_near_copies_among_documents_of_shared_lines(spark):
+    random = np.random.default_rng(6)
+    lines = [" ".join(random.choice(WORDS, 12)) for _ in range(60)]
+    texts = [" ".join(random.choice(lines, 12, replace=False)) for _ in range(1500)]
+    copies = [text.replace(text.split()[70], "changed", 1) for text in texts[-100:]]
+    rows = spark.createDataFrame(list(enumerate(texts + copies)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(rows).collect()}
+    assert got == {i: i if i < 1500 else i - 100 for i in range(1600)}
+
+
 def test_embedding_links_equal_brute_force(spark):
     random = np.random.default_rng(4)
     centres = random.standard_normal((20, 64))
