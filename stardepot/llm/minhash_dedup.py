@@ -1,7 +1,7 @@
 """Near-duplicate documents by bottom-k sketches from one hash function.
 
-A document is the set of its shingles (runs of three words), each hashed once.
-Its sketch is the smallest ``SKETCH`` hashes.
+A document is the set of its shingles (runs of three words, if not set
+otherwise), each hashed once. Its sketch is the smallest of these hashes.
 
 1. Documents with equal sets form a class at once; one stands for all.
 2. Inverted lists hold the documents that retain the same two neighbouring
@@ -25,7 +25,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import count, groupby
+from math import ceil, comb
 from operator import itemgetter
 
 import numpy as np
@@ -37,7 +38,7 @@ from stardepot.llm.components import components
 from stardepot.llm.shared import record_batch, stored, table
 
 WORDS, PERCENT = 3, 85
-SKETCH = 24
+SKETCH = 24  # hashes in a sketch, at least
 FAR = 0.4  # estimated similarity below which two documents aren't compared
 TIGHT = 0.75  # from here on all that is similar to a document is near its centre too
 PART = 2000  # documents of a list that are regrouped with those of another part
@@ -48,6 +49,16 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 
 
+def sketch_size(percent: int) -> int:
+    """Hashes in a sketch with which less than one in a million pairs at ``percent`` is estimated below ``FAR``."""
+    if not 60 <= percent <= 100:
+        raise ValueError(f"documents are compared from 60 to 100 %, not {percent}")
+    for size in count(SKETCH):
+        below = range(ceil(FAR * size))
+        if sum(comb(size, i) * percent**i * (100 - percent) ** (size - i) for i in below) * 10**6 < 100**size:
+            return size
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (multiply and shift)."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -75,7 +86,7 @@ def shingle_sets(texts: list[bytes | None], words: int = WORDS) -> list[np.ndarr
         going, at = going[more], at[more] + 8
     shingles = np.zeros(len(hashes), np.uint64)
     for i in range(words):
-        shingles[: len(hashes) - i or None] += hashes[i:] * np.uint64(2 * i + 0x8EBC6AF09C88C6E3)
+        shingles[: max(0, len(hashes) - i)] += hashes[i:] * np.uint64(2 * i + 0x8EBC6AF09C88C6E3)
     shingles = _mixed(shingles).view(np.int64)
     bounds = np.searchsorted(starts, np.cumsum([1, *(len(text) + 1 for text in texts)])).tolist()
     return [
@@ -89,14 +100,14 @@ def _short(hashes: np.ndarray) -> np.ndarray:
     return np.array([int.from_bytes(hashlib.blake2b(hashes.tobytes(), digest_size=8).digest(), "little", signed=True)] * bool(len(hashes)), np.int64)
 
 
-def sketches(docs: DataFrame) -> DataFrame:
+def sketches(docs: DataFrame, words: int = WORDS, size: int = SKETCH) -> DataFrame:
     """doc_id, n_shingles, the sketch and a digest of the whole set (null for an empty one)."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = shingle_sets(batch.column(1).cast(pa.binary()).to_pylist())
+            sets = shingle_sets(batch.column(1).cast(pa.binary()).to_pylist(), words)
             rows = (
-                (doc, len(s), s[:SKETCH], hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
+                (doc, len(s), s[:size], hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
                 for doc, s in zip(batch.column(0).to_pylist(), sets)
             )
             yield record_batch(rows, doc_id=pa.int64(), n_shingles=pa.int64(), sketch=pa.list_(pa.int64()), same=pa.binary())
@@ -106,13 +117,13 @@ def sketches(docs: DataFrame) -> DataFrame:
     )
 
 
-def _estimate(a: Column, b: Column) -> Column:
+def _estimate(a: Column, b: Column, size: int) -> Column:
     """Similarity estimated from the smallest values of the union of two sketches."""
-    union = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH)
+    union = F.slice(F.array_sort(F.array_union(a, b)), 1, size)
     return F.size(F.array_intersect(union, F.array_intersect(a, b))) / F.size(union)
 
 
-def candidates(sketched: DataFrame) -> DataFrame:
+def candidates(sketched: DataFrame, size: int = SKETCH) -> DataFrame:
     """Pairs (centre, doc_id) of documents that may be similar, from ``sketched(doc_id, sketch)``."""
     neighbours = F.transform(
         F.sequence(F.lit(1), F.size("sketch") - 1), lambda i: F.xxhash64(F.get("sketch", i - 1), F.get("sketch", i))
@@ -122,21 +133,22 @@ def candidates(sketched: DataFrame) -> DataFrame:
     pairs = lists.join(centres, "value").where("doc_id <> centre").select("centre", "doc_id").distinct()
     first = sketched.select(F.col("doc_id").alias("centre"), F.col("sketch").alias("centre_sketch"))
     both = pairs.join(first, "centre").join(sketched.select("doc_id", "sketch"), "doc_id")
-    judged = stored(both.select("centre", "doc_id", _estimate(F.col("centre_sketch"), F.col("sketch")).alias("estimate")))
+    estimate = _estimate(F.col("centre_sketch"), F.col("sketch"), size)
+    judged = stored(both.select("centre", "doc_id", estimate.alias("estimate")))
     loose = judged.where(F.col("estimate") < TIGHT)
     left = lists.join(centres, "value").join(loose, ["centre", "doc_id"]).select("value", "doc_id", "estimate").distinct()
     near = judged.where(F.col("estimate") >= FAR).select("centre", "doc_id")
-    return near.union(_regrouped(stored(left), sketched)).distinct()
+    return near.union(_regrouped(stored(left), sketched, size)).distinct()
 
 
-def _regrouped(left: DataFrame, sketched: DataFrame) -> DataFrame:
+def _regrouped(left: DataFrame, sketched: DataFrame, size: int) -> DataFrame:
     """Pairs (centre, doc_id) among what the centres of the lists in ``left(value, doc_id, estimate)`` left over."""
 
     def regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         for _, members in groupby(rows, key=itemgetter(0, 1, 2)):
             *_, ids, found = zip(*members)
-            if pairs := [(ids[a], ids[b]) for a, b in near_groups(found)]:
+            if pairs := [(ids[a], ids[b]) for a, b in near_groups(found, size)]:
                 yield record_batch(pairs, centre=pa.int64(), doc_id=pa.int64())
 
     # Lists of the same documents count once, and those whose centre is near to all are done.
@@ -152,11 +164,11 @@ def _regrouped(left: DataFrame, sketched: DataFrame) -> DataFrame:
     return ordered.sortWithinPartitions("value", "one", "two", "doc_id").mapInArrow(regroup, "centre long, doc_id long")
 
 
-def near_groups(found: Sequence[list[int]]) -> Iterator[tuple[int, int]]:
+def near_groups(found: Sequence[list[int]], size: int) -> Iterator[tuple[int, int]]:
     """Pairs (first, other) of places in ``found``, whose sketches are joined by estimates from ``FAR`` on."""
     sizes = np.array([len(sketch) for sketch in found])
-    values = np.full((len(found), SKETCH), np.iinfo(np.int64).max)
-    values[np.arange(SKETCH) < sizes[:, None]] = np.concatenate(found)
+    values = np.full((len(found), size), np.iinfo(np.int64).max)
+    values[np.arange(size) < sizes[:, None]] = np.concatenate(found)
     rest = np.arange(len(found))
     while len(rest) > 1:
         first, rest = int(rest[0]), rest[1:]
@@ -165,31 +177,31 @@ def near_groups(found: Sequence[list[int]]) -> Iterator[tuple[int, int]]:
             i = waiting.pop()
             one, others = values[i, : sizes[i]], values[rest]
             place = np.searchsorted(one, others)
-            shared = (one[np.minimum(place, len(one) - 1)] == others) & (np.arange(SKETCH) < sizes[rest, None])
+            shared = (one[np.minimum(place, len(one) - 1)] == others) & (np.arange(size) < sizes[rest, None])
             before = np.cumsum(shared, axis=1)
-            union = np.minimum(len(one) + sizes[rest] - before[:, -1], SKETCH)
+            union = np.minimum(len(one) + sizes[rest] - before[:, -1], size)
             # A shared value's rank in the union: smaller ones on both sides, the shared ones once.
-            ranked = shared & (np.arange(SKETCH) + place - before + 1 < SKETCH)
+            ranked = shared & (np.arange(size) + place - before + 1 < size)
             near = ranked.sum(axis=1) >= FAR * union
             waiting += rest[near].tolist()
             yield from ((first, j) for j in rest[near].tolist())
             rest = rest[~near]
 
 
-def _alike(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+def _alike(one: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
     """Whether each of ``others`` shares enough with ``one``; all are sorted and not empty."""
     values = np.concatenate(others)
     found = one[np.minimum(np.searchsorted(one, values), len(one) - 1)] == values
     sizes = np.array([len(other) for other in others])
     shared = np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.int64)
-    return 100 * shared >= PERCENT * (len(one) + sizes - shared)
+    return 100 * shared >= percent * (len(one) + sizes - shared)
 
 
 class Group:
     """Documents around a centre, the first of them, with the links found so far."""
 
-    def __init__(self, docs: list[int], sets: list[np.ndarray]) -> None:
-        self.docs, self.sets = docs, sets
+    def __init__(self, docs: list[int], sets: list[np.ndarray], percent: int) -> None:
+        self.docs, self.sets, self.percent = docs, sets, percent
         self.sizes = np.array([len(s) for s in sets])
         self.joined = np.arange(len(docs))  # equal numbers: joined by links
         self.links: list[tuple[int, int]] = []
@@ -197,9 +209,9 @@ class Group:
     def link(self, i: int, others: np.ndarray) -> None:
         """Compare document ``i`` with those of ``others`` it isn't joined to."""
         low, high = np.minimum(self.sizes[others], self.sizes[i]), np.maximum(self.sizes[others], self.sizes[i])
-        others = others[(self.joined[others] != self.joined[i]) & (100 * low >= PERCENT * high)]
+        others = others[(self.joined[others] != self.joined[i]) & (100 * low >= self.percent * high)]
         if len(others):
-            for j in others[_alike(self.sets[i], [self.sets[j] for j in others])].tolist():
+            for j in others[_alike(self.sets[i], [self.sets[j] for j in others], self.percent)].tolist():
                 if self.joined[i] != self.joined[j]:
                     self.links.append((self.docs[i], self.docs[j]))
                     self.joined[self.joined == self.joined[j]] = self.joined[i]
@@ -212,7 +224,7 @@ class Group:
         return [doc for doc, joined in zip(self.docs, self.joined) if joined != self.joined[0]]
 
 
-def _compare(placed: DataFrame, docs: DataFrame) -> DataFrame:
+def _compare(placed: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (src, dst) within the groups of ``placed(centre, block, role, doc_id)``.
 
     Roles: 0 the centre, 1 a resident, 2 a visitor from another block. A row
@@ -223,7 +235,7 @@ def _compare(placed: DataFrame, docs: DataFrame) -> DataFrame:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         for (centre, block), members in groupby(rows, key=itemgetter(0, 1)):
             _, _, roles, ids, texts = zip(*members)
-            group, residents = Group(list(ids), shingle_sets(list(texts))), sum(role < 2 for role in roles)
+            group, residents = Group(list(ids), shingle_sets(list(texts), words), percent), sum(role < 2 for role in roles)
             apart = []
             if residents == len(ids):
                 apart = group.link_all()
@@ -239,7 +251,7 @@ def _compare(placed: DataFrame, docs: DataFrame) -> DataFrame:
     return stored(ordered.mapInArrow(compare, "centre long, block int, src long, dst long"))
 
 
-def similar_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def similar_links(docs: DataFrame, pairs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Links (src, dst) that join all similar documents among ``pairs(centre, doc_id)``."""
     blocks = pairs.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
@@ -247,7 +259,7 @@ def similar_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     residents = pairs.join(blocks, "centre").select("centre", own.alias("block"), F.lit(1).alias("role"), "doc_id")
     placed = stored(centres.union(residents))
-    found = _compare(placed, docs)
+    found = _compare(placed, docs, words, percent)
     links = found.where("dst is not null").select("src", "dst")
     apart = found.where("dst is null").join(blocks.where("blocks > 1"), "centre")
     visits = apart.select("centre", "blocks", F.col("block").alias("home"), F.col("src").alias("doc_id")).select(
@@ -256,21 +268,24 @@ def similar_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     if visits.isEmpty():
         return links
     visited = placed.join(visits.select("centre", "block").distinct(), ["centre", "block"], "left_semi")
-    return links.union(_compare(visited.union(visits), docs).where("dst is not null").select("src", "dst"))
+    return links.union(_compare(visited.union(visits), docs, words, percent).where("dst is not null").select("src", "dst"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of every row of ``docs(doc_id, text)``.
 
+    Two documents are linked if they share at least ``percent`` of all their
+    runs of ``words`` words.
     ``component_id`` is the smallest document reachable by links, and ``kept``
     marks that document. Texts without words are linked with nothing. Rows that
     repeat an id share its class. Further columns are ignored, and an empty
     table gives an empty result.
     """
-    base = stored(sketches(docs))
+    size = sketch_size(percent)
+    base = stored(sketches(docs, words, size))
     classes = base.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    pairs = stored(candidates(base.join(classes.select("first"), F.col("doc_id") == F.col("first"), "left_semi")))
-    linked = components(similar_links(docs, pairs))
+    pairs = stored(candidates(base.join(classes.select("first"), F.col("doc_id") == F.col("first"), "left_semi"), size))
+    linked = components(similar_links(docs, pairs, words, percent))
     copies = classes.where("n > 1").select("same", "first")
     component = F.coalesce("component", "first", "doc_id")
     return (

@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pytest
 
+from corpus_pipeline import keep_one_of_each_group
 from stardepot.llm.components import components
 from stardepot.llm.decontaminate import find_benchmark_passages
 from stardepot.llm.embedding_dedup import near_duplicate_vectors
@@ -134,6 +135,12 @@ def test_near_copies_among_documents_of_shared_lines(spark):
     assert got == {i: i if i < 1500 else i - 100 for i in range(1600)}
 
 
+def test_pipeline_drops_near_copies_with_an_appendix(spark):
+    text, more = " ".join(f"a{i}" for i in range(1000)), " ".join(f"b{i}" for i in range(200))
+    rows = spark.createDataFrame([(1, text), (2, f"{text} {more}"), (3, more)], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in keep_one_of_each_group(spark, rows, "").collect()) == [1, 3]
+
+
 def test_embedding_links_equal_brute_force(spark):
     random = np.random.default_rng(4)
     centres = random.standard_normal((20, 64))
