@@ -28,9 +28,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of every group of texts that share 80 % of their five-word runs."""
+    """The first document of every group of texts that share 80 % of their five-word runs.
+
+    Rows that repeat both id and text are kept once.
+    """
     others = near_duplicates(docs, words=5, percent=80).where("not kept").select("doc_id")
-    return docs.join(others.hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(others.hint("merge"), "doc_id", "left_anti")
+    return kept.dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def _counted(cut: DataFrame, docs: DataFrame) -> DataFrame:

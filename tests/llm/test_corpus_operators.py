@@ -141,6 +141,12 @@ def test_pipeline_drops_near_copies_with_an_appendix(spark):
     assert sorted(r["doc_id"] for r in keep_one_of_each_group(spark, rows, "").collect()) == [1, 3]
 
 
+def test_pipeline_keeps_repeated_rows_once(spark):
+    rows = [(1, "one text of a few words"), (1, "one text of a few words"), (2, "another text"), (3, None), (3, None)]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(r["doc_id"] for r in kept) == [1, 2, 3]
+
+
 def test_embedding_links_equal_brute_force(spark):
     random = np.random.default_rng(4)
     centres = random.standard_normal((20, 64))
