@@ -7,12 +7,16 @@ links. It is text if it is long and dense in stop words. Short blocks and those
 in between stay open. The second pass gives each open block the label of the
 nearest decided one in the same part of the page, so that headings and short
 paragraphs go with the text around them.
+
+A form or an element with a telling class name can also be the frame of the
+whole page or its article. Such a frame doesn't make its blocks boilerplate.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -65,20 +69,20 @@ class Block(NamedTuple):
     text: str
     linked: int  # characters within links
     boilerplate: bool
+    doubtful: tuple[int, ...]  # enclosing forms and elements with a telling name, by number
     article: int  # number of the enclosing article, 0 outside
 
 
 def blocks_of(page: str) -> Iterator[Block]:
     """Non-empty blocks in page order, with character references decoded and white space reduced."""
     texts: list[str] = []
-    parts: list[tuple[str, bool, int]] = []  # open elements: tag, boilerplate, article
+    parts: list[tuple[str, bool, tuple[int, ...], int]] = []  # open elements: tag, boilerplate, doubtful, article
     linked = articles = link_depth = last = 0
 
     def block() -> Iterator[Block]:
         nonlocal linked
         if text := " ".join("".join(texts).split()):
-            _, boilerplate, article = parts[-1] if parts else ("", False, 0)
-            yield Block(text, linked, boilerplate, article)
+            yield Block(text, linked, *(parts[-1][1:] if parts else (False, (), 0)))
         texts.clear()
         linked = 0
 
@@ -99,14 +103,15 @@ def blocks_of(page: str) -> Iterator[Block]:
             yield from block()
             if name not in PARTS:
                 continue
-            _, boilerplate, article = parts[-1] if parts else ("", False, 0)
+            _, boilerplate, doubtful, article = parts[-1] if parts else ("", False, (), 0)
             if not closing:
-                boilerplate |= name in BOILERPLATE_TAGS or (name == "header" and not article)
-                boilerplate |= bool(BOILERPLATE_NAMES.search(found[0]))
+                boilerplate |= name in BOILERPLATE_TAGS - {"form"} or (name == "header" and not article)
+                if name == "form" or BOILERPLATE_NAMES.search(found[0]):
+                    doubtful += (found.start(),)
                 if name in ("article", "main") and not article:
                     articles += 1
                     article = articles
-                parts.append((name, boilerplate, article))
+                parts.append((name, boilerplate, doubtful, article))
             elif any(name == part[0] for part in parts):
                 while parts.pop()[0] != name:
                     pass
@@ -125,9 +130,26 @@ def first_pass(block: Block) -> bool | None:
     return None
 
 
+def without_frames(blocks: list[Block]) -> list[Block]:
+    """``blocks`` with those in doubtful elements marked as boilerplate, unless the element frames the main article.
+
+    Frames are those around the page's first dense text that hold most of all
+    dense text. A page with an article outside doubtful elements has none.
+    """
+    dense = [block for block in blocks if not block.boilerplate and first_pass(block)]
+    frames: set[int] = set()
+    clear = (block for block in blocks if not block.boilerplate and not block.doubtful)
+    if dense and not any(block.article for block in clear):
+        held = Counter[int]()
+        for block in dense:
+            held.update(dict.fromkeys(block.doubtful, len(block.text)))
+        frames = {number for number in dense[0].doubtful if 2 * held[number] > sum(len(block.text) for block in dense)}
+    return [block._replace(boilerplate=block.boilerplate or not frames.issuperset(block.doubtful)) for block in blocks]
+
+
 def main_text(page: str | None) -> str:
     """The page's main text, one line per block; empty for a null or empty page and one without text."""
-    blocks = list(blocks_of(page or ""))
+    blocks = without_frames(list(blocks_of(page or "")))
     labels = [first_pass(block) for block in blocks]
     nearest: list[tuple[float, bool]] = []  # distance to the nearest decided block before, its label
     for step in (1, -1):

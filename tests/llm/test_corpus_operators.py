@@ -194,3 +194,13 @@ def test_main_text_of_a_page():
     page = f"<nav><a>Home</a></nav><div class='ad'>{long}</div><main><h1>A &amp; B</h1><p>Short.<p>{long}</main><footer>{long}"
     assert main_text(page) == f"A & B\nShort.\n{long}"
     assert main_text(None) == main_text("") == main_text("<p") == ""
+
+
+@pytest.mark.parametrize(
+    "frame",
+    ["<div class='layout sidebar-right'>", "<div class='elementor-widget'>", "<article class='post category-social'>", "<form action='/'>"],
+)
+def test_main_text_within_a_frame(frame):
+    long = "The cat is on the mat and it was there for a long time with the dog that is old."
+    page = f"<nav><a>Home</a></nav>{frame}<h1>Cats</h1><p>{long}<p>{long}<div class='comments'>{long}</div></{frame[1:].split()[0]}><footer>{long}"
+    assert main_text(page) == f"Cats\n{long}\n{long}"
