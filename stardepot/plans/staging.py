@@ -1,7 +1,8 @@
 """Stage the carrier, airport and flight CSV exports into typed staging tables.
 
 Columns bind by header name (upper-cased names; AIRLINE is the carrier name
-in the carrier file and the carrier code in the flight file). Every value is
+in the carrier file and the carrier code in the flight file). Flights may come
+as several files in sequence, each with its own order of columns. Every value is
 read as text, null tokens become null, and the columns are cast to their
 declared types. The three tables are written into a new snapshot, checked
 there (required values, repeated codes, maximum lengths), and committed only
@@ -11,16 +12,20 @@ contents as they were.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stardepot import schema as S
-from stardepot.operators.clean import conform
+from stardepot.operators.clean import MissingColumnError, conform
 from stardepot.operators.keys import number_rows
 from stardepot.operators.quality import row_counts, total_violations
-from stardepot.plans.warehouse import STAGING_TABLES, LoadRefused, staging_keys, staging_rules
-from stardepot.sources.csv import read_csv
-from stardepot.sources.tables import commit_snapshot, new_snapshot_id, snapshot_path, write_snapshot
+from stardepot.plans.flights import FlightWarehouse
+from stardepot.plans.warehouse import STAGING_TABLES, LoadRefused, build_warehouse, staging_keys, staging_rules
+from stardepot.sources.csv import read_csv, read_csv_sequence
+from stardepot.sources.tables import commit_snapshot, new_snapshot_id, read_published, snapshot_path, write_snapshot
 
 # CSV header -> staging column, per file.
 AIRLINE_HEADERS = {"IATA_CODE": "iata_code", "AIRLINE": "airline_name"}
@@ -44,28 +49,45 @@ def header_names(headers: dict[str, str]) -> dict[str, str]:
     return {column: header for header, column in headers.items()}
 
 
-def number_in_file_order(rows: DataFrame) -> DataFrame:
-    """``rows`` of a file scan with record_id = 1..N in the order of the files and their lines."""
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    return number_rows(rows.withColumn("_place", place), "_place", "record_id").drop("_place")
+def read_flight_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The flights of several files in sequence, typed and normalised, whatever the order of their columns.
 
+    Source files lack the landing columns. Without RECORD_ID the records are
+    numbered from 1 by file and line, and without RECEIVED_AT their landing time
+    is null. Either column must be in all files or in none. Any other missing
+    column raises :class:`stardepot.operators.clean.MissingColumnError`.
+    """
+    frames = read_csv_sequence(spark, paths, FLIGHT_HEADERS)
+    for name, _ in S.LANDING_COLUMNS:
+        if len({name in frame.columns for frame in frames}) > 1:
+            raise MissingColumnError(f"column {name!r} is in some of the flight files only")
+    numbered = "record_id" not in frames[0].columns
+    defaults = {"record_id": None, "received_at": None}
+    place = frames[0].schema["_place"]
+    schema = T.StructType([*S.FLIGHT_RECORD_SCHEMA.fields, place])
+    flights = reduce(DataFrame.unionByName, [
+        conform(frame, schema, flags=("diverted", "cancelled"), defaults=defaults) for frame in frames
+    ])
+    if numbered:
+        flights = number_rows(flights.drop("record_id"), "_place", "record_id")
+    return flights.select(*S.FLIGHT_RECORD_NAMES)
 
-def read_staging_inputs(spark: SparkSession, airlines_csv: str, airports_csv: str, flights_csv: str) -> dict[str, DataFrame]:
-    """The three CSV exports bound by header and cast to the staging types.
 
-    A flight file may come without both landing columns. Its records are then
-    numbered in file order, and their landing time is null.
-    """
-    airline = conform(read_csv(spark, airlines_csv, AIRLINE_HEADERS), S.AIRLINE_SCHEMA)
-    airport = conform(read_csv(spark, airports_csv, AIRPORT_HEADERS), S.AIRPORT_SCHEMA)
-    records, defaults = read_csv(spark, flights_csv, FLIGHT_HEADERS), {}
-    if not {"record_id", "received_at"} & set(records.columns):
-        records, defaults = number_in_file_order(records), {"received_at": None}
-    flight = conform(records, S.FLIGHT_RECORD_SCHEMA, flags=("diverted", "cancelled"), defaults=defaults)
-    return {"airline": airline, "airport": airport, "flight": flight}
+def read_staging_inputs(
+    spark: SparkSession, airlines_csv: str, airports_csv: str, flights_csv: str | Sequence[str]
+) -> dict[str, DataFrame]:
+    """The CSV exports bound by header and cast to the staging types; flights may be several files in sequence."""
+    flight_paths = [flights_csv] if isinstance(flights_csv, str) else flights_csv
+    return {
+        "airline": conform(read_csv(spark, airlines_csv, AIRLINE_HEADERS), S.AIRLINE_SCHEMA),
+        "airport": conform(read_csv(spark, airports_csv, AIRPORT_HEADERS), S.AIRPORT_SCHEMA),
+        "flight": read_flight_files(spark, flight_paths),
+    }
 
 
-def stage(spark: SparkSession, airlines_csv: str, airports_csv: str, flights_csv: str, staging_dir: str) -> DataFrame:
+def stage(
+    spark: SparkSession, airlines_csv: str, airports_csv: str, flights_csv: str | Sequence[str], staging_dir: str
+) -> DataFrame:
     """Load the CSV exports into staging tables under ``staging_dir``; returns their row counts.
 
     Raises :class:`stardepot.operators.clean.MissingColumnError` when a
@@ -85,3 +107,18 @@ def stage(spark: SparkSession, airlines_csv: str, airports_csv: str, flights_csv
         raise LoadRefused(f"staging checks failed, earlier staging tables kept: {failed}")
     commit_snapshot(spark, staging_dir, snapshot, STAGING_TABLES)
     return row_counts(written)
+
+
+def load_source_files(
+    spark: SparkSession, airlines_csv: str, airports_csv: str, flights_csv: str | Sequence[str], staging_dir: str, warehouse_dir: str
+) -> DataFrame:
+    """The whole load, from a source's own CSV files to the published flight fact.
+
+    Stages the files as :func:`stage` does, then builds, checks and publishes
+    the warehouse from the staged tables. A file that lacks a column, or a check
+    that fails, leaves the tables published before as they were.
+    """
+    stage(spark, airlines_csv, airports_csv, flights_csv, staging_dir)
+    airline, airport, flight = (read_published(spark, staging_dir, name) for name in STAGING_TABLES)
+    build_warehouse(spark, FlightWarehouse(flight, airline, airport), warehouse_dir)
+    return read_published(spark, warehouse_dir, "fact_flights")

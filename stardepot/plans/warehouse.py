@@ -35,6 +35,7 @@ from stardepot.sources.tables import (
 )
 
 WAREHOUSE_TABLES = ("fact_flights", "dim_date", "dim_airlines", "dim_airports")
+REPORT_TABLES = ("missing_value_profile", "load_audit")  # published with them
 STAGING_TABLES = ("airline", "airport", "flight")
 
 
@@ -167,8 +168,8 @@ def build_warehouse(spark: SparkSession, wh: FlightWarehouse, warehouse_dir: str
     recomputed from their lineage if an executor holding them is lost); the
     dimensions are small and persisted too.
 
-    Returns the side reports ``missing_value_profile``, ``load_audit`` and
-    ``row_counts``. Raises :class:`LoadRefused` when a check fails.
+    The reports ``missing_value_profile`` and ``load_audit`` are published in the
+    same snapshot. Returns both and ``row_counts``. Raises :class:`LoadRefused` when a check fails.
     """
     held = [wh.marked, wh.dim_date, wh.dim_airlines, wh.dim_airports]
     for df in held:
@@ -205,7 +206,8 @@ def build_warehouse(spark: SparkSession, wh: FlightWarehouse, warehouse_dir: str
         if found.source_rows != found.duplicates + found.invalid + found.loaded:
             raise LoadRefused(f"the fact lost or gained rows, warehouse left unchanged: {found.asDict()}")
         profile = profile_from_counters(spark, counters, S.FLIGHT_SOURCE_NAMES)
-        commit_snapshot(spark, warehouse_dir, snapshot, WAREHOUSE_TABLES)
+        write_snapshot(warehouse_dir, snapshot, dict(zip(REPORT_TABLES, (profile.coalesce(1), audit_report.coalesce(1)))))
+        commit_snapshot(spark, warehouse_dir, snapshot, [*WAREHOUSE_TABLES, *REPORT_TABLES])
     finally:
         for df in held:
             df.unpersist()

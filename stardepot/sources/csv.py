@@ -1,4 +1,4 @@
-"""CSV files with a header: read by header name, write one file for hand-off.
+"""CSV files with a header: read by header name, also over many files, and write one file for hand-off.
 
 Reading binds columns by their header names, never by position, and keeps
 text exactly (no trimming, quotes doubled inside quoted fields). Every value
@@ -9,6 +9,7 @@ recognised before a cast.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,12 +32,12 @@ _READ_OPTIONS = {
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     rename: Mapping[str, str] | None = None,
     null_tokens: Sequence[str] = NULL_TOKENS,
     multiline: bool = False,
 ) -> DataFrame:
-    """Read CSV ``path`` as text columns named by the header, renamed by ``rename``.
+    """Read CSV ``path``, or several with one header, as text columns named by the header, renamed by ``rename``.
 
     Values equal to a null token become null. Types are applied afterwards by
     the caller (see :func:`stardepot.operators.clean.conform`).
@@ -54,6 +55,32 @@ def read_csv(
     return raw.select(*cols)
 
 
+def read_csv_sequence(spark: SparkSession, paths: Sequence[str], rename: Mapping[str, str] | None = None) -> list[DataFrame]:
+    """Read CSV files that follow one another, each by its own header, as :func:`read_csv` does.
+
+    A path names a file or a folder, whose files follow by name. Files with the
+    same header are read together, so there are as many DataFrames as headers.
+    A column ``_place`` orders the rows by file and line over all of them.
+    """
+    files = [file for path in paths for file in sorted(spark.read.text(path).inputFiles())]
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in map(unquote, files):  # only a file's first line is read here
+        header = spark.read.options(**_READ_OPTIONS).csv(file).columns
+        by_header.setdefault(tuple(header), []).append(file)
+    numbers = F.broadcast(spark.createDataFrame(list(enumerate(files)), "_number long, _file string"))  # a row for each file
+    place = F.struct("_number", "_start", "_line").alias("_place")
+    frames = []
+    for group in by_header.values():
+        rows = read_csv(spark, group, rename)
+        names = rows.columns
+        placed = rows.select(
+            *names, F.input_file_name().alias("_file"), F.input_file_block_start().alias("_start"),
+            F.monotonically_increasing_id().alias("_line"),
+        )
+        frames.append(placed.join(numbers, "_file").select(*names, place))
+    return frames
+
+
 def write_csv(df: DataFrame, path: str, header: Mapping[str, str] | None = None, single_file: bool = True) -> None:
     """Write ``df`` as CSV with a header row; null is an empty field, text is kept exactly.
 

@@ -6,14 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from golden import frames
+from stardepot import schema as S
 from stardepot.operators.clean import MissingColumnError
-from stardepot.plans.flights import conform_airports, conform_records
+from stardepot.plans.flights import FlightWarehouse, conform_airports, conform_records
 from stardepot.plans.staging import (
     AIRLINE_HEADERS,
     AIRPORT_HEADERS,
     FLIGHT_HEADERS,
     LoadRefused,
     header_names,
+    load_source_files,
     read_staging_inputs,
     stage,
 )
@@ -68,6 +70,49 @@ def test_flights_without_landing_columns_are_numbered_in_file_order(spark, scrat
     assert {x.received_at for x in rows} == {None}
 
 
+@pytest.mark.parametrize("absent", ["record_id", "received_at"])
+def test_each_landing_column_may_be_absent_alone(spark, scratch, absent):
+    r, _, _ = frames(spark)
+    headers = {k: v for k, v in header_names(FLIGHT_HEADERS).items() if k != absent}
+    rows = read_staging_inputs(spark, *export(spark, scratch, records=r.drop(absent), flight_headers=headers))["flight"].collect()
+    assert len(rows) == 16
+    if absent == "record_id":
+        assert {x.record_id for x in rows} == set(range(1, 17)) and None not in {x.received_at for x in rows}
+    else:
+        assert {x.received_at for x in rows} == {None} and {x.record_id for x in rows} == {x.record_id for x in r.collect()}
+
+
+def part_files(spark, folder, sizes, drop=()):
+    """The golden flights, by record id, as source files of the given sizes; each has another order of columns."""
+    r, _, _ = frames(spark)
+    rows, names = sorted(r.collect(), key=lambda x: x.record_id), [c for c in S.FLIGHT_SOURCE_NAMES if c not in drop]
+    paths, at = [], 0
+    for number, size in enumerate(sizes):
+        columns = names[number % 7 :] + names[: number % 7]
+        part = spark.createDataFrame(rows[at : at + size], r.schema).select(*columns)
+        # The file with the highest name comes first, and names hold blanks.
+        paths.append(os.path.join(folder, f"flights {9 - number}"))
+        write_csv(part, paths[-1], {c: h for c, h in header_names(FLIGHT_HEADERS).items() if c in columns})
+        at += size
+    return paths
+
+
+@pytest.mark.parametrize("sizes", [[16], [1, 7, 2, 0, 6]])
+def test_source_files_load_as_the_landed_records_do(spark, scratch, sizes):
+    airlines, airports, _ = export(spark, os.path.join(scratch, "lists"))
+    staging, warehouse = os.path.join(scratch, "staging"), os.path.join(scratch, "warehouse")
+    fact = load_source_files(spark, airlines, airports, part_files(spark, scratch, sizes), staging, warehouse)
+    assert sorted(fact.collect()) == sorted(FlightWarehouse(*frames(spark)).fact.collect())
+    audit = read_published(spark, warehouse, "load_audit").first()
+    assert (audit.source_rows, audit.duplicates, audit.invalid, audit.loaded) == (16, 5, 4, 7)
+
+    before = [latest_snapshot(spark, folder) for folder in (staging, warehouse)]
+    bad = part_files(spark, os.path.join(scratch, "more"), [8]) + part_files(spark, os.path.join(scratch, "bad"), [8], drop=["taxi_in"])
+    with pytest.raises(MissingColumnError, match="taxi_in"):
+        load_source_files(spark, airlines, airports, bad, staging, warehouse)
+    assert [latest_snapshot(spark, folder) for folder in (staging, warehouse)] == before
+
+
 def _refused(spark, scratch, **kwargs):
     staging = os.path.join(scratch, "staging")
     stage(spark, *export(spark, os.path.join(scratch, "good")), staging)

@@ -48,7 +48,8 @@ def test_slice_dice_and_drill_down(spark, wh):
 def test_published_tables_answer_sql(spark, scratch):
     root = f"{scratch}/dw"
     build_warehouse(spark, FlightWarehouse(*frames(spark)), root)
-    assert sorted(register_published(spark, root)) == ["dim_airlines", "dim_airports", "dim_date", "fact_flights"]
+    assert sorted(register_published(spark, root)) == [
+        "dim_airlines", "dim_airports", "dim_date", "fact_flights", "load_audit", "missing_value_profile"]
     rows = spark.sql(
         "SELECT a.airline_name, count(*) AS n FROM fact_flights f JOIN dim_airlines a ON a.airline_id = f.airline_id "
         "GROUP BY a.airline_name ORDER BY a.airline_name").collect()
