@@ -2,17 +2,25 @@
 
 Each aggregates the fact rows (the loaded records) by its chart's grain first
 and only then joins names from the small dimensions.
+
+``publish_dashboards`` stores all charts as one table. It reads the published
+warehouse instead of the records, and its fact once for all charts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stardepot.functions import calendar as C
 from stardepot.functions import measures as M
 from stardepot.functions.numeric import ratio
 from stardepot.plans.flights import FlightWarehouse
+from stardepot.plans.warehouse import WAREHOUSE_TABLES, build_warehouse
+from stardepot.sources.tables import join_path, latest_snapshot, publish, read_published, scratch_dir
 
 
 def _airline_names(wh: FlightWarehouse) -> DataFrame:
@@ -210,3 +218,103 @@ def findings(wh: FlightWarehouse) -> DataFrame:
 def best_worst_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The headline findings of the dashboards."""
     return findings(FlightWarehouse.from_dir(spark, source_dir))
+
+
+# -- charts of a published warehouse ---------------------------------------
+
+# Groupings of the fact that the charts need, by kind of member.
+MEMBERS = {
+    "all": (),
+    "airline": ("airline_id",),
+    "month": ("year", "month"),
+    "origin": ("airport_dep_id",),
+    "destination": ("airport_arr_id",),
+    "weekday": ("day_of_week",),
+    "distance": ("distance",),
+}
+
+# Dashboard, chart, its kind of member and the measures it shows.
+CHARTS = (
+    (1, "kpi_cards", "all", ("raw_flights", "flights", "avg_departure_delay", "cancellation_rate", "airlines",
+                             "airports", "airlines_listed", "airports_listed")),
+    (1, "top_airlines_by_flights", "top_airline", ("flights",)),
+    (1, "departure_delay_by_airline", "airline", ("flights", "avg_departure_delay")),
+    (1, "flights_per_month", "month", ("flights",)),
+    (1, "airport_map_departures", "origin", ("latitude", "longitude", "departures", "avg_departure_delay")),
+    (2, "delay_by_day_of_week", "weekday", ("flights", "avg_departure_delay", "avg_arrival_delay")),
+    (2, "arrival_delay_by_airline", "airline", ("flights", "avg_arrival_delay")),
+    (2, "distance_vs_arrival_delay", "distance", ("flights", "avg_arrival_delay")),
+    (3, "cancellation_rate_by_airline", "airline", ("flights", "cancelled", "cancellation_rate")),
+    (3, "cancellations_by_month", "month", ("flights", "cancelled", "cancellation_rate")),
+)
+TOP_AIRLINES = 10
+
+
+def fact_members(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """The group measures of every airline, month, airport, weekday, distance and of all flights, in one pass.
+
+    One row per kind of member and member, with the columns of ``MEMBERS`` that
+    identify it.
+    """
+    columns = [c for names in MEMBERS.values() for c in names]
+    dates = F.broadcast(dim_date.select("date_id", "year", "month", "day_of_week"))  # bounded by the calendar
+    grouped = fact.join(dates, "date_id").groupingSets([[F.col(c) for c in names] for names in MEMBERS.values()], *columns)
+    parts = grouped.agg(F.grouping_id().alias("_id"), *M.partial_aggs())
+    # A set's id has a 1 for each column that it leaves out.
+    kind = F.lit(None).cast("string")
+    for name, kept in MEMBERS.items():
+        left_out = int("".join("0" if c in kept else "1" for c in columns), 2)
+        kind = F.when(F.col("_id") == left_out, name).otherwise(kind)
+    return M.finish(parts.withColumn("kind", kind), ["kind", *columns])
+
+
+def _plain_number(c: str) -> Column:
+    """A double as its shortest plain decimal, such as 550 or 0.25."""
+    return F.regexp_replace(F.col(c).cast("decimal(38,15)").cast("string"), r"\.?0+$", "")
+
+
+def chart_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """All charts of the dashboards from the published ``tables``: dashboard, chart, member, measure and value."""
+    airlines, airports = tables["dim_airlines"], tables["dim_airports"]
+    # A few thousand rows, kept because each chart reads them.
+    members = fact_members(tables["fact_flights"], tables["dim_date"]).checkpoint()
+    by_airline = members.where("kind = 'airline'").join(airlines, "airline_id").withColumn("member", F.col("iata_code"))
+    first = Window.orderBy(F.desc("flights"), "airline_name", "iata_code")  # a row per flying carrier
+    origins = members.where("kind = 'origin'").join(airports, F.col("airport_dep_id") == F.col("airport_id"))
+    used = members.agg(
+        F.count_distinct("airline_id").alias("airlines"),
+        F.size(F.array_union(F.collect_set("airport_dep_id"), F.collect_set("airport_arr_id"))).alias("airports"),
+    )
+    listed = airlines.agg(F.count("*").alias("airlines_listed")).join(airports.agg(F.count("*").alias("airports_listed")))
+    raw = tables["load_audit"].select(F.col("source_rows").alias("raw_flights"))
+    sources = {
+        "all": members.where("kind = 'all'").withColumn("member", F.lit("all")).join(used).join(listed).join(raw),  # one row each
+        "airline": by_airline,
+        "top_airline": by_airline.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= TOP_AIRLINES),
+        "month": members.where("kind = 'month'").withColumn("member", C.year_month_label("year", "month")),
+        "origin": origins.withColumn("member", F.col("iata_code")).withColumn("departures", F.col("flights")),
+        "weekday": members.where("kind = 'weekday'").withColumn("member", C.day_name("day_of_week")),
+        "distance": members.where("kind = 'distance' and distance is not null").withColumn("member", _plain_number("distance")),
+    }
+    charts = []
+    for dashboard, chart, kind, measures in CHARTS:
+        entries = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+        rows = sources[kind].select("member", F.explode(entries).alias("entry"))
+        charts.append(rows.select(F.lit(dashboard).alias("dashboard"), F.lit(chart).alias("chart"), "member", "entry.measure", "entry.value"))
+    return reduce(DataFrame.unionByName, charts)
+
+
+def refresh_dashboards(spark: SparkSession, warehouse_dir: str, dashboards_dir: str) -> DataFrame:
+    """Compute every chart from the warehouse published last and store them as table ``charts``, replacing earlier ones."""
+    snapshot = latest_snapshot(spark, warehouse_dir)
+    names = (*WAREHOUSE_TABLES, "load_audit")
+    charts = chart_rows({name: read_published(spark, warehouse_dir, name, snapshot) for name in names})
+    publish(spark, dashboards_dir, {"charts": charts.coalesce(1)})
+    return read_published(spark, dashboards_dir, "charts")
+
+
+def publish_dashboards(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Build and publish the warehouse once, then store the charts of all dashboards from its tables."""
+    root = warehouse_dir or scratch_dir(spark, "warehouse")
+    build_warehouse(spark, FlightWarehouse.from_dir(spark, source_dir), root)
+    return refresh_dashboards(spark, root, join_path(root, "dashboards"))
