@@ -69,3 +69,24 @@ def longest_runs(
         F.sum("flagged").cast("long").alias("flagged_events"),
         F.max("candidate").cast("long").alias("longest_run"),
     )
+
+
+def carry_forward(
+    df: DataFrame, entity: str, chunk: Sequence[str], order: Sequence[str], value: Column, name: str, own: bool = False
+) -> DataFrame:
+    """``df`` with column ``name``: the last non-null ``value`` among the entity's rows before each row.
+
+    With ``own``, the row's own value counts too. Rows are ordered by ``chunk``
+    and then by ``order``, and no key is null. Values are carried within a chunk
+    first. Then the last value of each chunk is carried on over later chunks,
+    one row per chunk.
+    """
+    keys = [entity, *chunk]
+    valued = df.withColumn("_value", value)
+    before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if own else -1)
+    inside = valued.withColumn("_inside", F.last("_value", ignorenulls=True).over(before))
+    place = F.when(F.col("_value").isNotNull(), F.struct(*order))
+    ends = valued.groupBy(*keys).agg(F.max_by("_value", place).alias("_end"))
+    earlier = Window.partitionBy(entity).orderBy(*chunk).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.withColumn("_carried", F.last("_end", ignorenulls=True).over(earlier)).drop("_end")
+    return inside.join(carried, keys).withColumn(name, F.coalesce("_inside", "_carried")).drop("_value", "_inside", "_carried")

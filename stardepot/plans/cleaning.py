@@ -6,7 +6,7 @@ tables under ``source_dir`` and returns one report as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardepot import schema as S
@@ -163,3 +163,34 @@ def late_record_report(spark: SparkSession, source_dir: str, threshold_days: int
 def loaded_flight_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cleaned records behind the fact, with every source column."""
     return FlightWarehouse.from_dir(spark, source_dir).loaded
+
+
+def resent_changes(conformed: DataFrame) -> DataFrame:
+    """Per source column outside the natural key, how many re-sent flights differ there between first and last record.
+
+    Exact repeats of one record don't make a flight re-sent. One aggregation
+    keeps both records of each flight.
+    """
+    columns = [c for c in S.FLIGHT_SOURCE_NAMES if c not in S.FLIGHT_KEY]
+    record = F.struct("record_id", *columns)
+    flights = conformed.groupBy(*S.FLIGHT_KEY).agg(F.min_by(record, "record_id").alias("first"), F.max_by(record, "record_id").alias("last"))
+    resent = flights.where("first.record_id < last.record_id")
+
+    def counts(c: str) -> dict[str, Column]:
+        first, last = F.col(f"first.{c}"), F.col(f"last.{c}")
+        return {
+            "changed": F.count_if(~first.eqNullSafe(last)),
+            "filled_later": F.count_if(first.isNull() & last.isNotNull()),
+            "emptied_later": F.count_if(first.isNotNull() & last.isNull()),
+        }
+
+    one_row = resent.agg(F.count("*").alias("resent_flights"), *[
+        F.struct(F.lit(c).alias("column_name"), *[n.alias(kind) for kind, n in counts(c).items()]).alias(c) for c in columns
+    ])
+    listed = one_row.select("resent_flights", F.explode(F.array(*columns)).alias("c"))
+    return listed.select("c.column_name", "resent_flights", "c.changed", "c.filled_later", "c.emptied_later")
+
+
+def resent_record_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What keeping the first record of a re-sent flight discards, column by column."""
+    return resent_changes(FlightWarehouse.from_dir(spark, source_dir).conformed)

@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from stardepot.operators.sequences import longest_runs
+from stardepot.operators.sequences import carry_forward, longest_runs
 
 
 def brute(events):
@@ -35,3 +35,18 @@ def test_longest_runs_span_chunks(spark):
     df = spark.createDataFrame(events, "ent string, chunk int, pos int, flag boolean")
     r = longest_runs(df, "ent", ["chunk"], ["pos"], F.col("flag")).first()
     assert (r.events, r.flagged_events, r.longest_run) == (6, 5, 4)
+
+
+def test_values_are_carried_over_chunks(spark):
+    rnd = random.Random(5)
+    rows = [(rnd.randrange(4), rnd.randrange(9), i, rnd.choice([None, None, None, i])) for i in range(300)]
+    df = spark.createDataFrame(rows, "ent int, chunk int, pos int, v int")
+    want = {}
+    for ent in range(4):
+        last = None
+        for _, chunk, pos, v in sorted((r for r in rows if r[0] == ent), key=lambda r: r[1:3]):
+            want[pos] = (last, v if v is not None else last)
+            last = want[pos][1]
+    for own in (False, True):
+        got = carry_forward(df, "ent", ["chunk"], ["pos"], F.col("v"), "carried", own)
+        assert {r.pos: r.carried for r in got.collect()} == {pos: pair[own] for pos, pair in want.items()}
