@@ -281,14 +281,18 @@ def chart_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     by_airline = members.where("kind = 'airline'").join(airlines, "airline_id").withColumn("member", F.col("iata_code"))
     first = Window.orderBy(F.desc("flights"), "airline_name", "iata_code")  # a row per flying carrier
     origins = members.where("kind = 'origin'").join(airports, F.col("airport_dep_id") == F.col("airport_id"))
-    used = members.agg(
-        F.count_distinct("airline_id").alias("airlines"),
-        F.size(F.array_union(F.collect_set("airport_dep_id"), F.collect_set("airport_arr_id"))).alias("airports"),
-    )
-    listed = airlines.agg(F.count("*").alias("airlines_listed")).join(airports.agg(F.count("*").alias("airports_listed")))
-    raw = tables["load_audit"].select(F.col("source_rows").alias("raw_flights"))
+    cards = {
+        "raw_flights": tables["load_audit"].select(F.col("source_rows").alias("raw_flights")),
+        "airlines": members.agg(F.count_distinct("airline_id").alias("airlines")),
+        "airports": members.agg(F.size(F.array_union(F.collect_set("airport_dep_id"), F.collect_set("airport_arr_id"))).alias("airports")),
+        "airlines_listed": airlines.agg(F.count("*").alias("airlines_listed")),
+        "airports_listed": airports.agg(F.count("*").alias("airports_listed")),
+    }
+    totals = ("flights", "avg_departure_delay", "cancellation_rate")
+    # One row per card or a few of them; each card has a value in one row.
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), cards.values(), members.where("kind = 'all'").select(*totals))
     sources = {
-        "all": members.where("kind = 'all'").withColumn("member", F.lit("all")).join(used).join(listed).join(raw),  # one row each
+        "all": stacked.agg(F.lit("all").alias("member"), *[F.max(c).alias(c) for c in (*totals, *cards)]),
         "airline": by_airline,
         "top_airline": by_airline.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= TOP_AIRLINES),
         "month": members.where("kind = 'month'").withColumn("member", C.year_month_label("year", "month")),
