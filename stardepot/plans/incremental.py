@@ -54,10 +54,10 @@ class Commit(NamedTuple):
     months: dict[Month, int]
 
 
-def last_commit(spark: SparkSession, state_dir: str, before: int | None = None) -> Commit | None:
-    """The latest commit (of a run below ``before``, if given), or None when there is none."""
+def last_commit(spark: SparkSession, state_dir: str, before: int | None = None, folder: str = "commits") -> Commit | None:
+    """The latest commit in ``folder`` (of a run below ``before``, if given), or None when there is none."""
     try:
-        commits = spark.read.schema(_COMMIT_SCHEMA).json(join_path(state_dir, "commits", "*"))
+        commits = spark.read.schema(_COMMIT_SCHEMA).json(join_path(state_dir, folder, "*"))
         if before is not None:
             commits = commits.where(F.col("run") < before)
         top = commits.agg(F.max("run")).first()[0]
@@ -71,6 +71,15 @@ def last_commit(spark: SparkSession, state_dir: str, before: int | None = None)
     return Commit(top, rows[0].watermark, {(r.year, r.month): r.month_run for r in rows if r.year is not None})
 
 
+def write_commit(spark: SparkSession, state_dir: str, commit: Commit, folder: str = "commits") -> None:
+    """Record ``commit`` in ``folder``; what it names has been written before."""
+    run, bound, months = commit
+    # The row without a month records the bound even when no month is loaded yet.
+    entries = [(run, bound, None, None, None), *((run, bound, y, m, r) for (y, m), r in months.items())]
+    rows = spark.createDataFrame(entries, _COMMIT_SCHEMA)
+    rows.coalesce(1).write.mode("overwrite").json(join_path(state_dir, folder, f"{run:012d}"))
+
+
 def _read_months(spark: SparkSession, state_dir: str, months: dict[Month, int]) -> DataFrame:
     root = join_path(state_dir, "runs")
     paths = [join_path(root, f"run={run}", f"year={y}", f"month={m}") for (y, m), run in months.items()]
@@ -90,10 +99,7 @@ def merge_run(
         merged = deduplicate(candidates, S.FLIGHT_KEY, ["record_id"])
         write_table(merged, join_path(state_dir, "runs", f"run={run}"), partition_by=["year", "month"])
     months |= dict.fromkeys(touched, run)
-    # The row without a month records the bound even when no month is loaded yet.
-    entries = [(run, bound, None, None, None), *((run, bound, y, m, r) for (y, m), r in months.items())]
-    commit = spark.createDataFrame(entries, _COMMIT_SCHEMA)
-    commit.coalesce(1).write.mode("overwrite").json(join_path(state_dir, "commits", f"{run:012d}"))
+    write_commit(spark, state_dir, Commit(run, bound, months))
     return touched
 
 
@@ -110,10 +116,10 @@ def load_run(spark: SparkSession, records: DataFrame, state_dir: str, upto: dt.d
     return run
 
 
-def loaded_state(
+def loaded_records(
     spark: SparkSession, state_dir: str, carriers: DataFrame, airfields: DataFrame, only: Collection[Month] | None = None
 ) -> DataFrame:
-    """One row per loaded flight: current winners with known codes, operated flights filled.
+    """One record per loaded flight: current winners with known codes, operated flights filled.
 
     ``only`` limits the result to some flight months; the folders of the others are not read.
     """
@@ -126,7 +132,14 @@ def loaded_state(
         ("destination_airport", conform_airports(airfields), "iata_code", "_bad_destination"),
     ])
     valid = marked.where(~(F.col("_bad_airline") | F.col("_bad_origin") | F.col("_bad_destination")))
-    return fill_operated(valid.select(*S.FLIGHT_RECORD_NAMES)).select(*OUTPUT_COLUMNS)
+    return fill_operated(valid.select(*S.FLIGHT_RECORD_NAMES))
+
+
+def loaded_state(
+    spark: SparkSession, state_dir: str, carriers: DataFrame, airfields: DataFrame, only: Collection[Month] | None = None
+) -> DataFrame:
+    """The fact columns of :func:`loaded_records`."""
+    return loaded_records(spark, state_dir, carriers, airfields, only).select(*OUTPUT_COLUMNS)
 
 
 def landing_bounds(records: DataFrame, runs: int) -> list[dt.datetime]:

@@ -128,6 +128,13 @@ FACT_COLUMNS = (
     "nb_vols",
 )
 
+FACT_SCHEMA = struct(
+    tuple(
+        (name, T.LongType() if name == "flight_id" else T.DoubleType() if name in FACT_MEASURES else T.IntegerType())
+        for name in FACT_COLUMNS
+    )
+)
+
 # Maximum string lengths, in characters, declared for the staging and
 # warehouse tables (VARCHAR limits).
 MAX_LENGTHS = {
