@@ -3,10 +3,13 @@
 A page is cut into blocks at its block-level tags. The first pass decides the
 clear ones. A block is boilerplate if it lies in a part of the page with that
 role (navigation, footer, form, advert, reader comments ...) or is mostly
-links. It is text if it is long and dense in stop words. Short blocks and those
-in between stay open. The second pass gives each open block the label of the
-nearest decided one in the same part of the page, so that headings and short
-paragraphs go with the text around them.
+links. It is text if it is long and dense in stop words. Short blocks and long ones
+without them, such as tables of figures, stay open. The second pass gives each open
+block the label of the nearest decided one in the same part of the page, so that
+they go with the text around them.
+
+Stop words of four languages are known. Where most of a page's long blocks lack
+them, its language is another one, and every long block without many links is text.
 
 A form or an element with a telling class name can also be the frame of the
 whole page or its article. Such a frame doesn't make its blocks boilerplate.
@@ -117,26 +120,34 @@ def blocks_of(page: str) -> Iterator[Block]:
                     pass
 
 
-def first_pass(block: Block) -> bool | None:
+def stop_density(text: str) -> float:
+    """Share of the text's words that are known stop words."""
+    words = WORD.findall(text.lower())
+    return sum(map(STOP_WORDS.__contains__, words)) / max(1, len(words))
+
+
+def in_known_language(blocks: list[Block]) -> bool:
+    """Whether at least half of the page's long blocks, by characters, are dense in known stop words."""
+    long = [b.text for b in blocks if len(b.text) >= LONG and not b.boilerplate and b.linked <= LINK_DENSITY * len(b.text)]
+    return 2 * sum(len(text) for text in long if stop_density(text) >= STOP_DENSITY) >= sum(map(len, long))
+
+
+def first_pass(block: Block, known_language: bool = True) -> bool | None:
     """True for text, False for boilerplate, None if the block alone doesn't tell."""
     if block.boilerplate or block.linked > LINK_DENSITY * len(block.text):
         return False
-    words = WORD.findall(block.text.lower())
-    if len(block.text) >= LONG:
-        if sum(map(STOP_WORDS.__contains__, words)) >= STOP_DENSITY * max(1, len(words)):
-            return True
-        if not block.article:
-            return False
+    if len(block.text) >= LONG and (not known_language or stop_density(block.text) >= STOP_DENSITY):
+        return True
     return None
 
 
-def without_frames(blocks: list[Block]) -> list[Block]:
+def without_frames(blocks: list[Block], known_language: bool = True) -> list[Block]:
     """``blocks`` with those in doubtful elements marked as boilerplate, unless the element frames the main article.
 
     Frames are those around the page's first dense text that hold most of all
     dense text. A page with an article outside doubtful elements has none.
     """
-    dense = [block for block in blocks if not block.boilerplate and first_pass(block)]
+    dense = [block for block in blocks if not block.boilerplate and first_pass(block, known_language)]
     frames: set[int] = set()
     clear = (block for block in blocks if not block.boilerplate and not block.doubtful)
     if dense and not any(block.article for block in clear):
@@ -149,8 +160,10 @@ def without_frames(blocks: list[Block]) -> list[Block]:
 
 def main_text(page: str | None) -> str:
     """The page's main text, one line per block; empty for a null or empty page and one without text."""
-    blocks = without_frames(list(blocks_of(page or "")))
-    labels = [first_pass(block) for block in blocks]
+    blocks = list(blocks_of(page or ""))
+    known_language = in_known_language(blocks)
+    blocks = without_frames(blocks, known_language)
+    labels = [first_pass(block, known_language) for block in blocks]
     nearest: list[tuple[float, bool]] = []  # distance to the nearest decided block before, its label
     for step in (1, -1):
         seen: dict[int, tuple[int, bool]] = {}

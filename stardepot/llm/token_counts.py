@@ -23,14 +23,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stardepot.llm.shared import record_batch, table
 
-REMEMBERED = 1_000_000  # words whose counts a worker process keeps, about 150 MB
+REMEMBERED = 1_000_000  # words whose counts a worker process keeps, about 150 MB with the longest of them
+LONG_WORD = 100  # bytes from which a word's count isn't kept
 
 
 def rank_scores(vocabulary: str) -> dict[bytes, float]:
     """Log-probability of each piece of a ranked vocabulary (lines of base64 piece and rank).
 
     Ranks follow frequency, so the probability of rank r is taken as
-    proportional to 1 / (r + 1).
+    proportional to 1 / (r + 1). These are assumed figures, not learnt ones:
+    totals come close to those of the tokenizer the vocabulary belongs to, while
+    single documents can differ by a tenth or more.
     """
     lines = [line.split() for line in vocabulary.splitlines() if line.strip()]
     total = math.log(sum(1 / (int(rank) + 1) for _, rank in lines))
@@ -83,9 +86,10 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
             texts = [_words(text) for text in batch.column(1).to_pylist()]
             if len(known) > REMEMBERED:
                 known.clear()
-            known.update(count_pieces(set().union(*texts).difference(known), scores))
+            new = count_pieces(set().union(*texts).difference(known), scores)
+            known.update((word, pieces) for word, pieces in new.items() if len(word) < LONG_WORD)
             rows = [
-                (doc, len(words), sum(map(known.__getitem__, words)))
+                (doc, len(words), sum(known[word] if word in known else new[word] for word in words))
                 for doc, words in zip(batch.column(0).to_pylist(), texts)
             ]
             yield record_batch(rows, doc_id=pa.int64(), n_words=pa.int64(), n_tokens=pa.int64())

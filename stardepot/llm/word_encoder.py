@@ -2,7 +2,8 @@
 
 Byte-level BPE never merges across the start of a word, so a text's ids are
 those of its words in turn. Words repeat far more often than texts do; looking
-them up is many times faster than encoding every text anew.
+them up is many times faster than encoding every text anew. Texts that hold the
+name of a special token are encoded whole, as the tokenizer does it by itself.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ import numpy as np
 
 #: White space other than the single space between words. Next to a space it can join it in one token.
 OTHER_SPACE = [*"\t\n\v\f\r\x1c\x1d\x1e\x1f\x85\xa0     　", *map(chr, range(0x2000, 0x200B))]
-REMEMBERED = 1_000_000  # words kept by a worker process, about 250 MB
+REMEMBERED = 250_000_000  # bytes that a worker process spends on words at most, besides those of one text
+WORD_OVERHEAD = 150  # bytes that keeping a word takes besides its characters
 
 
 def words_apart(text: str) -> bool:
@@ -32,12 +34,13 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
         self.starts_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.starts_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
         self.words: dict[str, bytes] = {}  # ids of a word after a space
+        self.held = 0  # bytes spent on them
 
     def _whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -49,19 +52,21 @@ class WordEncoder:
         packed, width = ids.astype(self.dtype).tobytes(), self.dtype.itemsize
         cuts = [*(np.flatnonzero(self.starts_word[ids]) * width).tolist(), len(packed)]
         self.words.update(zip(words, (packed[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
+        self.held += len(packed) + sum(map(len, words)) + WORD_OVERHEAD * len(words)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole ``text``; none for null or empty text."""
         if not text:
             return b""
-        if not words_apart(text):
+        if not words_apart(text) or any(name in text for name in self.special):
             return self._whole(text)
         first, *words = text.split(" ")
         try:
             rest = b"".join(map(self.words.__getitem__, words))
         except KeyError:
-            if len(self.words) > REMEMBERED:
+            if self.held > REMEMBERED:
                 self.words.clear()
+                self.held = 0
             self._learn(list(set(words).difference(self.words)))
             rest = b"".join(map(self.words.__getitem__, words))
         return self._whole(first) + rest

@@ -1,23 +1,25 @@
 """Corpus operators against brute force on small rows made up for the tests, odd ones included."""
 
+import base64
 import hashlib
 import os
 import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from corpus_pipeline import keep_one_of_each_group
 from stardepot.llm.components import components
 from stardepot.llm.decontaminate import find_benchmark_passages
 from stardepot.llm.embedding_dedup import near_duplicate_vectors
-from stardepot.llm.main_text import main_text
+from stardepot.llm.main_text import extract_main_text, main_text
 from stardepot.llm.minhash_dedup import near_duplicates
 from stardepot.llm.packing import best_fit_rounds, pack_documents
 from stardepot.llm.shared import new_folder
 from stardepot.llm.suffix_array import DEPTH, suffix_array
 from stardepot.llm.suffix_dedup import remove_repeats
-from stardepot.llm.token_counts import count_pieces
+from stardepot.llm.token_counts import count_pieces, count_tokens
 from stardepot.llm.token_files import corpus_digests, write_token_files
 from stardepot.llm.url_rules import apply_url_rules
 from stardepot.llm.word_encoder import read_tokenizer, word_encoder
@@ -31,12 +33,19 @@ def tokenizer():
     return read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+@pytest.fixture(scope="session")
+def plain_ids(tokenizer):
+    """Ids as the tokenizers library gives them, from a tokenizer of its own."""
+    loaded = Tokenizer.from_str(tokenizer)
+    return lambda text: loaded.encode(text or "", add_special_tokens=False).ids
+
+
 @pytest.fixture(scope="session")
 def texts():
     random = np.random.default_rng(1)
     base = [" ".join(random.choice(WORDS, n)) for n in (300, 200, 120, 5)]
     near = base[0].replace(" w7 ", " changed ")
-    return [*base, near, base[0], "start " + base[1][:300] + " end", None, "", " ", "two words", "two words", "é" * 60, "x" * 3000]
+    return [*base, near, base[0], "start " + base[1][:300] + " end", None, "", " ", "two words", "two words", "é" * 60, "x" * 3000, "a text <|endoftext|> with a token's name"]
 
 
 @pytest.fixture(scope="session")
@@ -55,33 +64,45 @@ def test_url_rules(spark):
     assert got[4] == ("", None, "allow")
 
 
-def test_encoder_equals_whole_text_encoding(tokenizer):
+def test_encoder_equals_whole_text_encoding(tokenizer, plain_ids):
     encoder = word_encoder(tokenizer)
     random = np.random.default_rng(2)
     for _ in range(500):
-        text = "".join(random.choice(["a", "b", " ", " ", "\n", "\t", "'s", "9", ".", "é", "　"], random.integers(1, 15)))
-        want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == want, repr(text)
+        text = "".join(random.choice(["a", "b", " ", " ", "\n", "\t", "'s", "9", ".", "é", "　", "<|endoftext|>"], random.integers(1, 15)))
+        assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == plain_ids(text), repr(text)
 
 
-def test_token_files_round_trip(spark, docs, texts, tokenizer):
+def test_token_files_round_trip(spark, docs, texts, tokenizer, plain_ids):
     folder = new_folder(spark)
     got = corpus_digests(write_token_files(docs, tokenizer, 0, folder), folder).orderBy("doc_id").collect()
     start = 0
     for doc, (row, text) in enumerate(zip(got, texts, strict=True)):
-        ids = word_encoder(tokenizer).tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
+        ids = plain_ids(text) + [0]
         assert tuple(row) == (doc, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
+    folder = new_folder(spark)
+    assert corpus_digests(write_token_files(docs.limit(0), tokenizer, 0, folder), folder).count() == 0
 
 
-def test_packing_fills_sequences_without_gaps(spark, docs, texts, tokenizer):
+def test_packing_fills_sequences_without_gaps(spark, docs, texts, tokenizer, plain_ids):
     rows = pack_documents(docs, tokenizer, 2, capacity=128).orderBy("sequence_id", "offset").collect()
     ends = {}
     for r in rows:
         assert r["offset"] == ends.get(r["sequence_id"], 0)
         ends[r["sequence_id"]] = r["offset"] + r["length"]
     assert max(ends.values()) <= 128
-    assert {r["doc_id"] for r in rows} == set(range(len(texts)))
+    pieces = {}
+    for r in rows:
+        pieces.setdefault(r["doc_id"], []).append((r["piece"], r["start"], r["length"], r["ids_crc32"]))
+    assert pieces.keys() == set(range(len(texts)))
+    for doc, text in enumerate(texts):
+        ids, at = plain_ids(text) + [2], 0
+        for number, (piece, start, length, crc) in enumerate(sorted(pieces[doc])):
+            assert (piece, start) == (number, at) and (length == 128 or number == 0)
+            assert crc == zlib.crc32(np.array(ids[at : at + length], "<u4").tobytes())
+            at += length
+        assert at == len(ids)
+    assert len(ends) <= -(-sum(ends.values()) // 128) + 1
     assert pack_documents(docs.limit(0), tokenizer, 2).count() == 0
 
 
@@ -204,3 +225,56 @@ def test_main_text_within_a_frame(frame):
     long = "The cat is on the mat and it was there for a long time with the dog that is old."
     page = f"<nav><a>Home</a></nav>{frame}<h1>Cats</h1><p>{long}<p>{long}<div class='comments'>{long}</div></{frame[1:].split()[0]}><footer>{long}"
     assert main_text(page) == f"Cats\n{long}\n{long}"
+
+
+LONG_BLOCKS = {  # made-up articles in languages without known stop words, and a table of figures
+    "ru": "Кошка долго сидела на старом ковре рядом с собакой и смотрела в окно на снег",
+    "zh": "这只猫坐在垫子上看着窗外的雪，旁边还有一只很老的狗在睡觉。" * 3,
+    "pt": "Vimos gatos dormindo sobre tapetes velhos enquanto cachorros brincavam lá fora ontem",
+}
+
+
+@pytest.mark.parametrize("language", LONG_BLOCKS)
+def test_main_text_in_other_languages(language):
+    text = LONG_BLOCKS[language]
+    page = f"<nav><a>Home</a></nav><div><h1>Title</h1><p>{text}</p><p>{text}</p></div><div><a>{text}</a></div><footer>{text}</footer>"
+    assert main_text(page) == f"Title\n{text}\n{text}"
+
+
+def test_main_text_keeps_figures_between_paragraphs():
+    long = "The cat is on the mat and it was there for a long time with the dog that is old."
+    figures = "Year 2019 2020 2021 2022 Cats 1200 1300 1450 1500 Dogs 900 850 870 910 Birds 40 42 39 45"
+    assert main_text(f"<div><p>{long}<p>{figures}<p>{long}</div>") == f"{long}\n{figures}\n{long}"
+
+
+def test_pages_as_a_table(spark):
+    long = "The cat is on the mat and it was there for a long time with the dog that is old."
+    rows = [(1, None, None, "x"), (2, "u", "", "x"), (3, "u", f"<p>{long}" * 3000, "x"), (3, "u", f"<p>{long}", "x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    got = sorted((r["page_id"], r["n_chars"], r["text"]) for r in extract_main_text(pages).collect())
+    assert got == [(1, 0, ""), (2, 0, ""), (3, len(long), long), (3, 3000 * (len(long) + 1) - 1, "\n".join([long] * 3000))]
+    assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_url_rules_of_one_length_and_no_pages(spark):
+    pages = spark.createDataFrame([(1, "http://a.b/xyz"), (1, "http://a.b/xyz")], "page_id long, url string")
+    rules = spark.createDataFrame([("b", "/xyz", "allow"), ("a.b", "/x", "allow"), ("a.b", "/x", "block")], "host string, path string, verdict string")
+    judged = [(r["rule"], r["verdict"]) for r in apply_url_rules(pages, rules).collect()]
+    assert judged == [("a.b/x", "block")] * 2
+    assert apply_url_rules(pages.limit(0), rules).count() == 0
+
+
+def test_token_counts_of_a_table(spark):
+    vocabulary = "\n".join(f"{base64.b64encode(piece).decode()} {rank}" for rank, piece in enumerate([b"a", b" ", b"b", b" ab", b"aaaa"]))
+    rows = [(1, None, 5), (2, "", 5), (3, "ab ab", 5), (4, "a" * 40_000, 5), (4, " é", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens int")
+    got = sorted(tuple(r) for r in count_tokens(docs, vocabulary).collect())
+    assert got == [(1, 0, 0), (2, 0, 0), (3, 2, 3), (4, 1, 3), (4, 1, 10_000)]
+    assert count_tokens(docs.limit(0), vocabulary).count() == 0
+
+
+def test_benchmark_items_in_an_empty_corpus(spark):
+    docs = spark.createDataFrame([(1, "a few words")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(5, "few words")], "item_id long, text string")
+    assert find_benchmark_passages(docs.limit(0), benchmark).count() == 0
+    assert find_benchmark_passages(docs, benchmark.limit(0)).first()["items"] == []
