@@ -51,11 +51,11 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
 def nearest(units: np.ndarray, others: np.ndarray, k: int, apart: bool = False) -> np.ndarray:
     """Rows of the ``k`` nearest ``others`` for each of ``units``; with ``apart``, both are the same rows and not their own neighbours."""
     found = []
-    for start in range(0, len(units), 512):
-        close = units[start : start + 512] @ others.T
+    for start in range(0, len(units), 128):
+        close = units[start : start + 128] @ others.T
         if apart:
             close[np.arange(len(close)), np.arange(start, start + len(close))] = -2
-        found.append(np.argpartition(-close, k - 1, axis=1)[:, :k])
+        found.append(np.argpartition(close, -k, axis=1)[:, -k:].copy())
     return np.concatenate(found)
 
 
