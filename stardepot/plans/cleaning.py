@@ -6,7 +6,7 @@ tables under ``source_dir`` and returns one report as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stardepot import schema as S
@@ -194,3 +194,31 @@ def resent_changes(conformed: DataFrame) -> DataFrame:
 def resent_record_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """What keeping the first record of a re-sent flight discards, column by column."""
     return resent_changes(FlightWarehouse.from_dir(spark, source_dir).conformed)
+
+
+def quality_alerts(wh: FlightWarehouse, rise: float = 0.05, days: int = 28) -> DataFrame:
+    """Per landing day and check, the share of records it marks against the share over the ``days`` before.
+
+    An alert is raised when the share exceeds the usual one by more than ``rise``.
+    """
+    first = F.min("record_id").over(Window.partitionBy(*S.FLIGHT_KEY))  # a key has a few records
+    records = wh.mark(wh.conformed.withColumn("first_id", first))
+    checks = {
+        "unknown_code": F.col("bad_airline") | F.col("bad_origin") | F.col("bad_destination"),
+        "missing_delay": (F.col("cancelled") == 0) & F.col("departure_delay").isNull(),
+        "resent": F.col("record_id") > F.col("first_id"),
+    }
+    day = F.floor(F.unix_seconds("received_at") / 86400).cast("int").alias("day")
+    daily = records.groupBy(day).agg(F.count("*").alias("records"), *[F.count_if(marks).alias(name) for name, marks in checks.items()])
+    listed = F.explode(F.array(*[F.struct(F.lit(name).alias("check_name"), F.col(name).alias("marked")) for name in checks]))
+    before = Window.partitionBy("check_name").orderBy("day").rangeBetween(-days, -1)  # bounded by the calendar
+    shares = daily.select("day", "records", listed.alias("c")).select(
+        "day", "c.check_name", "records", "c.marked", ratio("c.marked", "records").alias("share")
+    ).withColumn("usual_share", ratio(F.sum("marked").over(before), F.sum("records").over(before)))
+    alert = F.coalesce(F.col("share") > F.col("usual_share") + rise, F.lit(False))
+    return shares.select(F.date_from_unix_date("day").alias("landing_day"), "check_name", "records", "marked", "share", "usual_share", alert.alias("alert"))
+
+
+def landing_quality_alerts(spark: SparkSession, source_dir: str, rise: float = 0.05) -> DataFrame:
+    """Days on which landed records suddenly got worse."""
+    return quality_alerts(FlightWarehouse.from_dir(spark, source_dir), rise)

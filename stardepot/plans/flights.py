@@ -192,11 +192,10 @@ class FlightWarehouse:
         """Records removed by deduplication, with the record_id kept in their place."""
         return dropped_duplicates(self.conformed, S.FLIGHT_KEY, "record_id", "kept_record_id")
 
-    @cached_property
-    def marked(self) -> DataFrame:
-        """Kept records with bad_airline, bad_origin and bad_destination flags."""
+    def mark(self, records: DataFrame) -> DataFrame:
+        """``records`` with bad_airline, bad_origin and bad_destination flags."""
         return mark_unknown(
-            self.kept,
+            records,
             [
                 ("airline_code", self.airlines, "iata_code", "bad_airline", self.reference_rows["airlines"]),
                 ("origin_airport", self.airports, "iata_code", "bad_origin", self.reference_rows["airports"]),
@@ -204,15 +203,25 @@ class FlightWarehouse:
             ],
         )
 
+    @cached_property
+    def marked(self) -> DataFrame:
+        """Kept records with bad_airline, bad_origin and bad_destination flags."""
+        return self.mark(self.kept)
+
     @cached_property
     def rejected(self) -> DataFrame:
         return self.marked.where(F.col("bad_airline") | F.col("bad_origin") | F.col("bad_destination"))
 
+    @cached_property
+    def valid(self) -> DataFrame:
+        """Kept records with known codes, with their missing values."""
+        known = ~(F.col("bad_airline") | F.col("bad_origin") | F.col("bad_destination"))
+        return self.marked.where(known).select(*S.FLIGHT_RECORD_NAMES)
+
     @cached_property
     def loaded(self) -> DataFrame:
         """The records behind the fact: kept, with known codes, operated flights filled."""
-        valid = self.marked.where(~(F.col("bad_airline") | F.col("bad_origin") | F.col("bad_destination")))
-        return fill_operated(valid.select(*S.FLIGHT_RECORD_NAMES))
+        return fill_operated(self.valid)
 
     # -- dimensions ------------------------------------------------------
     @cached_property
