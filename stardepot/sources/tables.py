@@ -104,6 +104,14 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     return None if row is None else row[0]
 
 
+def committed_snapshots(spark: SparkSession, root: str) -> list[str]:
+    """All committed snapshot ids under ``root``, oldest first; one for each load that was kept."""
+    if latest_snapshot(spark, root) is None:
+        return []
+    commits = spark.read.schema("snapshot string, committed_at long").json(join_path(root, "commits", "*"))
+    return [row["snapshot"] for row in commits.orderBy("committed_at", "snapshot").collect()]
+
+
 def read_published(spark: SparkSession, root: str, name: str, snapshot: str | None = None) -> DataFrame:
     """Table ``name`` of the latest (or given) committed snapshot under ``root``."""
     snapshot = snapshot or latest_snapshot(spark, root)
