@@ -19,8 +19,17 @@ def new_folder(spark: SparkSession) -> str:
     return f"{checkpoint_dir(spark)}/{uuid.uuid4().hex}"
 
 
+def local_or_store(folder: str) -> str:
+    """``folder`` as an address that both Spark and pyarrow mean the same place by."""
+    for spark_only, known in (("s3a://", "s3://"), ("s3n://", "s3://"), ("dbfs:/", "file:/dbfs/")):
+        if folder.startswith(spark_only):
+            return known + folder.removeprefix(spark_only).lstrip("/")
+    return folder
+
+
 def file_system(folder: str) -> tuple[filesystems.FileSystem, str]:
     """File system and path of ``folder``, for files that tasks write and read themselves."""
+    folder = local_or_store(folder)
     if folder.startswith("file:"):
         return filesystems.LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
     return filesystems.FileSystem.from_uri(folder)

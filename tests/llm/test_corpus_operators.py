@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from corpus_pipeline import keep_one_of_each_group
 from stardepot.llm.components import components
 from stardepot.llm.decontaminate import find_benchmark_passages
@@ -16,7 +17,7 @@ from stardepot.llm.embedding_dedup import near_duplicate_vectors
 from stardepot.llm.main_text import extract_main_text, main_text
 from stardepot.llm.minhash_dedup import near_duplicates
 from stardepot.llm.packing import best_fit_rounds, pack_documents
-from stardepot.llm.shared import new_folder
+from stardepot.llm.shared import file_system, local_or_store, new_folder
 from stardepot.llm.suffix_array import DEPTH, suffix_array
 from stardepot.llm.suffix_dedup import remove_repeats
 from stardepot.llm.token_counts import count_pieces, count_tokens
@@ -278,3 +279,39 @@ def test_benchmark_items_in_an_empty_corpus(spark):
     benchmark = spark.createDataFrame([(5, "few words")], "item_id long, text string")
     assert find_benchmark_passages(docs.limit(0), benchmark).count() == 0
     assert find_benchmark_passages(docs, benchmark.limit(0)).first()["items"] == []
+
+
+def test_addresses_that_only_spark_knows():
+    assert local_or_store("s3a://bucket/checkpoints/a") == "s3://bucket/checkpoints/a"
+    assert local_or_store("hdfs://host/a") == "hdfs://host/a"
+    assert file_system("dbfs:/checkpoints/a")[1] == "/dbfs/checkpoints/a"
+    assert file_system("file:///tmp/a")[1] == file_system("file:/tmp/a")[1] == "/tmp/a"
+
+
+def test_whole_pipeline_on_a_small_corpus(spark):
+    """Made-up documents: junk, a copy, a near copy, a shared passage and a benchmark item among clean ones."""
+    random = np.random.default_rng(9)
+    vocabulary = [f"word{i}" for i in range(2000)]
+    sentence = lambda n: " ".join(random.choice(vocabulary, n))
+    clean, shared, item = [sentence(120) for _ in range(80)], sentence(60), sentence(20)
+    junk = [sentence(120).upper().replace("1", "$$") for _ in range(40)]
+    texts = [*clean, clean[0], clean[1] + " more", f"{sentence(100)} {shared} {sentence(9)}", f"{sentence(100)} {shared}", f"{sentence(100)} {item} {sentence(50)}", *junk]
+    rows = [(i, text, "en", "web", len(text)) for i, text in enumerate(texts)] + [(900, None, None, None, None)]
+    folder = new_folder(spark)
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(i, int(i < 85), 0) for i in range(len(texts))], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs, kept = spark.read.parquet(f"{folder}/documents.parquet"), {}
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, folder).checkpoint()
+        kept[name] = {row["doc_id"]: row for row in docs.collect()}
+    assert set(range(80)) <= kept["quality_classifier"].keys() and not kept["quality_classifier"].keys() & set(range(85, 125))
+    assert set(kept["minhash_near_dedup"]) == set(kept["quality_classifier"]) - {80, 81}
+    assert shared in kept["suffix_array_dedup"][82]["text"] and shared[60:-60] not in kept["suffix_array_dedup"][83]["text"]
+    assert item not in kept["benchmark_decontamination"][84]["text"]
+    assert kept["benchmark_decontamination"][5]["text"] == clean[5]
+    ends = {}
+    for row in docs.orderBy("sequence_id", "offset").collect():
+        assert row["offset"] == ends.get(row["sequence_id"], 0)
+        ends[row["sequence_id"]] = row["offset"] + row["length"]
+    assert max(ends.values()) <= 1024 and kept["best_fit_packing"].keys() == kept["benchmark_decontamination"].keys()
