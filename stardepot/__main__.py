@@ -1,6 +1,6 @@
 """Command line: stage CSV exports, build the warehouse, export the extract, run a query.
 
-    python -m stardepot stage --airlines A.csv --airports B.csv --flights C.csv --staging DIR
+    python -m stardepot stage --airlines A.csv --airports B.csv --flights C.csv [D.csv ...] --staging DIR
     python -m stardepot build --staging DIR --warehouse DIR
     python -m stardepot export --warehouse DIR --out DIR [--rows 100000]
     python -m stardepot query NAME --landed DIR [--show 20]
@@ -27,9 +27,14 @@ def _session(args) -> SparkSession:
 
 
 def _query(name: str):
-    from stardepot.plans import analyses, cleaning, cube, dashboards, models, network, sketches, warehouse
-
-    for module in (cleaning, warehouse, cube, dashboards, analyses, sketches, network, models):
+    from stardepot.plans import (
+        aircraft, analyses, cleaning, code_recovery, cube, dashboards, delay_context, fact_layout, models, network,
+        sketches, summary, warehouse,
+    )
+
+    name = {"rule_violations": "rule_violations_report"}.get(name, name)
+    for module in (cleaning, warehouse, cube, dashboards, analyses, aircraft, delay_context, code_recovery, fact_layout,
+                   summary, sketches, network, models):
         fn = getattr(module, name, None)
         if callable(fn) and fn.__module__ == module.__name__:
             return fn
@@ -43,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("stage", help="load the three CSV exports into staging tables")
     p.add_argument("--airlines", required=True)
     p.add_argument("--airports", required=True)
-    p.add_argument("--flights", required=True)
+    p.add_argument("--flights", required=True, nargs="+", help="files in sequence; each binds by its own header")
     p.add_argument("--staging", required=True)
     p = sub.add_parser("build", help="build, check and publish the star schema from the staging tables")
     p.add_argument("--staging", required=True)
