@@ -1,8 +1,8 @@
-"""What each aircraft's chain of legs tells: turnaround times, and delays that one leg passes on to the next.
+"""What the log of aircraft legs tells: turnaround times, delays passed from leg to leg, and missed connections.
 
-Both read the log of legs (``aircraft_legs``), which has full dates and times.
-An aircraft's legs are ordered by departure and divided by month, so that an
-aircraft with a very long history is not one large group.
+The log (``aircraft_legs``) has full dates and times. An aircraft's legs are
+ordered by departure and divided by month, so that an aircraft with a very long
+history is not one large group.
 """
 
 from __future__ import annotations
@@ -74,3 +74,44 @@ def aircraft_turnaround_times(spark: SparkSession, source_dir: str) -> DataFrame
 def knock_on_delay_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Airports where delays begin, with the later legs and minutes they cost."""
     return delay_sources(spark.read.parquet(table_path(source_dir, AIRCRAFT_LEGS)))
+
+
+def connection_outcomes(legs: DataFrame, shortest: int = 45, longest: int = 180, change: int = 30) -> DataFrame:
+    """Per airport, planned connections between two legs and how many of them fail.
+
+    A connection leaves ``shortest`` to ``longest`` minutes after the planned
+    arrival, on another aircraft and not back to where the first leg came from.
+    It is broken if a leg was cancelled or landed elsewhere, and missed if less
+    than ``change`` minutes were left. Legs meet by airport and by slices of time
+    as long as the span of connections, so a busy airport is spread over tasks.
+    """
+    once = legs.dropDuplicates(["leg_id"])
+    width = max(1, longest - shortest) * 60_000_000
+    slices = lambda minutes: F.floor((F.unix_micros("scheduled_arrival_at") + minutes * 60_000_000) / width)
+    first = once.select(
+        F.col("destination_airport").alias("airport"), F.explode(F.sequence(slices(shortest), slices(longest))).alias("slice"),
+        F.struct("aircraft_id", "origin_airport", "landed_airport", "scheduled_arrival_at", "departed_at", "arrived_at").alias("a"),
+    )
+    second = once.select(
+        F.col("origin_airport").alias("airport"), F.floor(F.unix_micros("scheduled_departure_at") / width).alias("slice"),
+        F.struct("aircraft_id", "destination_airport", "scheduled_departure_at", "departed_at").alias("b"),
+    )
+    fits = _minutes("a.scheduled_arrival_at", "b.scheduled_departure_at").between(shortest, longest)
+    same_aircraft = F.coalesce(F.col("a.aircraft_id") == F.col("b.aircraft_id"), F.lit(False))
+    pairs = first.join(second, ["airport", "slice"]).where(fits & ~same_aircraft & (F.col("b.destination_airport") != F.col("a.origin_airport")))
+    elsewhere = F.coalesce(F.col("a.landed_airport") != F.col("airport"), F.lit(False))
+    outcome = (
+        F.when(F.col("a.departed_at").isNull() | F.col("b.departed_at").isNull() | elsewhere, "broken")
+        .when(F.col("a.landed_airport").isNull() | F.col("a.arrived_at").isNull(), "unclear")
+        .when(_minutes("a.arrived_at", "b.departed_at") < change, "missed")
+        .otherwise("made")
+    )
+    return pairs.select("airport", outcome.alias("outcome")).groupBy("airport").agg(
+        F.count("*").alias("connections"),
+        *[F.count_if(F.col("outcome") == name).alias(name) for name in ("broken", "unclear", "missed", "made")],
+    )
+
+
+def missed_connections_by_airport(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Planned connections of every airport by what became of them."""
+    return connection_outcomes(spark.read.parquet(table_path(source_dir, AIRCRAFT_LEGS)))

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from stardepot.plans.aircraft import delay_sources, turnaround_times
+from stardepot.plans.aircraft import connection_outcomes, delay_sources, turnaround_times
 
 SCHEMA = (
     "leg_id long, aircraft_id long, airline_code string, origin_airport string, destination_airport string, landed_airport string,"
@@ -50,3 +50,24 @@ def test_a_delay_is_traced_through_several_days(spark):
         leg(8, 8, "BBB", "AAA", "2024-02-01 12:00", late=60),
     ]
     assert by_airport(delay_sources(spark.createDataFrame(legs, SCHEMA))) == {"AAA": (3, 2, 50.0), "BBB": (2, 0, 0.0)}
+
+
+def test_connections_have_one_outcome_each(spark):
+    onward = [
+        leg(10, 1, "BBB", "CCC", "2024-02-01 12:00"),  # 60 minutes after the planned arrival at 11:00
+        leg(11, 2, "BBB", "CCC", "2024-02-01 11:44"),  # too soon to be planned
+        leg(12, 3, "BBB", "AAA", "2024-02-01 12:00"),  # back again
+        leg(13, 4, "BBB", "DDD", "2024-02-01 14:00"),  # the last one that counts
+    ]
+    arrivals = {
+        "made": leg(1, 9, "AAA", "BBB", "2024-02-01 10:00", late=30),
+        "missed": leg(1, 9, "AAA", "BBB", "2024-02-01 10:00", late=151),
+        "unclear": leg(1, 9, "AAA", "BBB", "2024-02-01 10:00", arrived=False),
+        "broken": (*leg(1, 9, "AAA", "BBB", "2024-02-01 10:00")[:5], "EEE", *leg(1, 9, "AAA", "BBB", "2024-02-01 10:00")[6:]),
+    }
+    for outcome, first in arrivals.items():
+        row = connection_outcomes(spark.createDataFrame([first, first, *onward], SCHEMA)).first()
+        assert (row["airport"], row["connections"], row[outcome]) == ("BBB", 2, 2), outcome
+    # Legs of the same aircraft are no connection.
+    same = [leg(1, 4, "AAA", "BBB", "2024-02-01 10:00"), onward[3]]
+    assert connection_outcomes(spark.createDataFrame(same, SCHEMA)).count() == 0
