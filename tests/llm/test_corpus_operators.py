@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from corpus_pipeline import keep_one_of_each_group
+from stardepot.llm import embedding_dedup
 from stardepot.llm.components import components
 from stardepot.llm.decontaminate import find_benchmark_passages
 from stardepot.llm.embedding_dedup import near_duplicate_vectors
@@ -183,6 +184,29 @@ def test_embedding_links_equal_brute_force(spark):
     assert got == dict(enumerate(links.tolist())) | dict.fromkeys((900, 901, 902, 903), 0)
 
 
+def test_near_duplicate_vectors_in_split_cells(spark, monkeypatch):
+    """A fine grid and cells cut into parts lose and repeat no link; most vectors share one label."""
+    monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 40)
+    random = np.random.default_rng(6)
+    centres = random.standard_normal((40, 16)) * ([3] + [1] * 15)
+    vectors = np.repeat(centres, 15, axis=0) + 0.12 * random.standard_normal((600, 16))
+    vectors[50:60] = vectors[50]
+    labels = np.where(np.arange(600) % 7, 1, 2)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = (units @ units.T >= 0.98) & (labels[:, None] == labels)
+    reach = near.copy()
+    for _ in range(10):
+        reach = reach @ reach
+    rows = spark.createDataFrame(
+        [(i, v.tolist(), int(n)) for i, (v, n) in enumerate(zip(vectors, labels))], "vec_id long, embedding array<double>, label int"
+    )
+    got = [tuple(r) for r in near_duplicate_vectors(rows).orderBy("vec_id").collect()]
+    first = reach.argmax(1)
+    assert 1000 < near.sum() < 8000
+    assert got == [(i, int(near[i].sum()) - 1, int(first[i]), bool(first[i] == i)) for i in range(600)]
+    assert near_duplicate_vectors(rows.limit(0)).count() == 0
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 150)] + [(7, 7), (None, 3)]
     got = components(spark.createDataFrame(edges, "src long, dst long")).collect()
