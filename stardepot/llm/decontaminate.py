@@ -13,7 +13,8 @@ task indexes its documents and looks the windows up:
    lead to text positions by walking to the nearest sampled one.
 4. Positions become covered spans of words, merged where they overlap.
 
-Documents never leave their task, so nothing is shuffled.
+Documents never leave their task, so nothing is shuffled. A benchmark too large
+for one task's memory is searched part by part, each adding to what was found.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from itertools import repeat
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -29,11 +31,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stardepot.llm.shared import table
+from stardepot.llm.shared import stored, table
 
 WINDOW = 10
 SHARD_WORDS = 4_000_000  # words that one index covers, about 100 MB while it is built
-BENCHMARK_BYTES = 64 << 20  # benchmark text that every task can hold
+BENCHMARK_BYTES = 64 << 20  # benchmark text that every task can hold at once
 SAMPLING = 8  # every so many positions of the text are kept for locating rows
 
 _WORD_BYTES = bytearray(b" " * 256)  # A-Z become lower case, separators become spaces
@@ -186,45 +188,72 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, remove: bool
     With ``remove``, the spans are cut from the texts. ``benchmark`` has item_id
     and text; an item of fewer than ten words is one window, and one without
     words has none. Repeated items count once. Null texts have no words.
-    Columns of ``docs`` named like a result are replaced, the others stay.
-    Raises ValueError if the benchmark's texts exceed ``BENCHMARK_BYTES``.
+    Columns of ``docs`` named like a result are replaced, the others stay. An
+    empty table of documents gives an empty result, and an empty benchmark no hits.
     """
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; search it in parts of {BENCHMARK_BYTES}")
-    items = benchmark.where("item_id is not null").select("item_id", "text").collect()
-    shared = docs.sparkSession.sparkContext.broadcast(Phrases.of([tuple(row) for row in items]))
+    items = benchmark.where("item_id is not null").select("item_id", "text").distinct()
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 1 if size <= BENCHMARK_BYTES else ceil(2 * size / BENCHMARK_BYTES)
     docs = docs.drop("n_words", "spans", "items")
-    at = docs.columns.index("text")
+    for part in range(parts):
+        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
+        phrases = Phrases.of([tuple(row) for row in some.collect()])
+        # Stored in between, so that a task holds one part of the benchmark at a time.
+        docs = _search(stored(docs) if part else docs, phrases, remove and part == parts - 1)
+    return docs
+
+
+def joined_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """``spans`` in order, with those that overlap or touch made one."""
+    joined: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if joined and start <= joined[-1][1]:
+            joined[-1] = (joined[-1][0], max(end, joined[-1][1]))
+        else:
+            joined.append((start, end))
+    return joined
+
+
+def _search(docs: DataFrame, phrases: Phrases, remove: bool) -> DataFrame:
+    """``docs`` with the hits of ``phrases``, added to those of an earlier search."""
+    shared = docs.sparkSession.sparkContext.broadcast(phrases)
+    kept = [name for name in docs.columns if name not in ("n_words", "spans", "items")]
+    again, at = len(kept) < len(docs.columns), kept.index("text")
     found = "n_words long, spans array<struct<start: long, end: long>>, items array<long>"
     types = [pa.int64(), pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})), pa.list_(pa.int64())]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def results(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            texts = [text for batch in batches for text in batch.column(at).to_pylist()]
+            texts = [text for batch in batches for text in batch.column("text").to_pylist()]
             hits = find_phrases(texts, shared.value)
             done = 0
             for batch in batches:
-                some, columns = hits[done : done + len(batch)], list(batch.columns)
+                some, columns = hits[done : done + len(batch)], batch.select(kept).columns
+                if again:
+                    earlier = zip(batch.column("spans").to_pylist(), batch.column("items").to_pylist())
+                    some = [
+                        Hits(h.n_words, joined_spans([*h.spans, *((x["start"], x["end"]) for x in spans)]), sorted({*h.items, *items}))
+                        for h, (spans, items) in zip(some, earlier)
+                    ]
                 if remove:
                     cut = [cut_words(t, h.spans) if h.spans else t for t, h in zip(texts[done:], some)]
                     columns[at] = pa.array(cut, pa.string())
                 spans = [[{"start": a, "end": b} for a, b in h.spans] for h in some]
                 more = [[h.n_words for h in some], spans, [h.items for h in some]]
                 columns += [pa.array(values, kind) for values, kind in zip(more, types)]
-                yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "n_words", "spans", "items"])
+                yield pa.RecordBatch.from_arrays(columns, [*kept, "n_words", "spans", "items"])
                 done += len(batch)
 
         waiting, size = [], 0
         for batch in batches:
             waiting.append(batch)
-            size += batch.column(at).nbytes // 6
+            size += batch.column("text").nbytes // 6
             if size >= SHARD_WORDS:
                 yield from results(waiting)
                 waiting, size = [], 0
         yield from results(waiting)
 
-    return docs.mapInArrow(search, StructType([*docs.schema.fields, *docs.sparkSession.createDataFrame([], found).schema.fields]))
+    return docs.mapInArrow(search, StructType([*(docs.schema[name] for name in kept), *docs.sparkSession.createDataFrame([], found).schema.fields]))
 
 
 def report_contamination(spark: SparkSession, folder: str) -> DataFrame:
