@@ -18,7 +18,8 @@ otherwise), each hashed once. Its sketch is the smallest of these hashes.
    its centre is compared with all others around it.
 
 Large groups are split into blocks of bounded size. Documents not yet linked
-then visit the other blocks in a second pass, so splitting loses no link.
+then visit the other blocks in a second pass, so splitting loses no link. They
+come in parts of bounded size too: no task ever holds the texts of a whole group.
 """
 
 from __future__ import annotations
@@ -242,33 +243,40 @@ def _compare(placed: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
             for visitor in range(residents, len(ids)):
                 group.link(visitor, np.arange(residents))
             out = [(centre, block, a, b) for a, b in group.links] + [(centre, block, a, None) for a in apart]
-            yield record_batch(out, centre=pa.int64(), block=pa.int32(), src=pa.int64(), dst=pa.int64())
+            yield record_batch(out, centre=pa.int64(), block=pa.int64(), src=pa.int64(), dst=pa.int64())
 
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     # Always merged: texts travel once, whatever the number of candidates.
     rows = placed.hint("merge").join(texts, "doc_id").select("centre", "block", "role", "doc_id", "text")
     ordered = rows.repartition("centre", "block").sortWithinPartitions("centre", "block", "role", "doc_id")
-    return stored(ordered.mapInArrow(compare, "centre long, block int, src long, dst long"))
+    return stored(ordered.mapInArrow(compare, "centre long, block long, src long, dst long"))
 
 
 def similar_links(docs: DataFrame, pairs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Links (src, dst) that join all similar documents among ``pairs(centre, doc_id)``."""
-    blocks = pairs.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    blocks = pairs.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
     centres = blocks.select("centre", every, F.lit(0).alias("role"), F.col("centre").alias("doc_id"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     residents = pairs.join(blocks, "centre").select("centre", own.alias("block"), F.lit(1).alias("role"), "doc_id")
     placed = stored(centres.union(residents))
     found = _compare(placed, docs, words, percent)
     links = found.where("dst is not null").select("src", "dst")
     apart = found.where("dst is null").join(blocks.where("blocks > 1"), "centre")
-    visits = apart.select("centre", "blocks", F.col("block").alias("home"), F.col("src").alias("doc_id")).select(
-        "centre", every, F.lit(2).alias("role"), "doc_id", "home"
-    ).where("block <> home").drop("home")
-    if visits.isEmpty():
+    if apart.isEmpty():
         return links
-    visited = placed.join(visits.select("centre", "block").distinct(), ["centre", "block"], "left_semi")
-    return links.union(_compare(visited.union(visits), docs, words, percent).where("dst is not null").select("src", "dst"))
+    # Block b meets part p of the visitors in the group b * parts + p.
+    parts = apart.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    visitors = apart.join(parts, "centre").select(
+        "centre", "parts", F.col("block").alias("home"), F.col("src").alias("doc_id"), every.alias("other")
+    )
+    group = F.col("other") * F.col("parts") + F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    visits = visitors.where("other <> home").select("centre", group.alias("block"), F.lit(2).alias("role"), "doc_id")
+    part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    hosts = placed.join(parts, "centre").withColumn("part", part)
+    hosts = hosts.select("centre", (F.col("block") * F.col("parts") + F.col("part")).alias("block"), "role", "doc_id")
+    hosts = hosts.join(visits.select("centre", "block").distinct(), ["centre", "block"], "left_semi")
+    return links.union(_compare(hosts.union(visits), docs, words, percent).where("dst is not null").select("src", "dst"))
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:

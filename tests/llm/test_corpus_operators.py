@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from corpus_pipeline import keep_one_of_each_group
-from stardepot.llm import embedding_dedup
+from stardepot.llm import decontaminate, embedding_dedup, minhash_dedup
 from stardepot.llm.components import components
 from stardepot.llm.decontaminate import find_benchmark_passages
 from stardepot.llm.embedding_dedup import near_duplicate_vectors
@@ -222,6 +222,42 @@ def test_benchmark_passages_are_cut(spark):
     assert got[2]["spans"] == [] and got[3]["n_words"] == 0
 
 
+def test_benchmark_searched_in_parts(spark, monkeypatch):
+    """Spans and items are the same whether the benchmark fits into one part or not."""
+    random = np.random.default_rng(8)
+    text = list(random.choice(WORDS, 400))
+    items = [(i, " ".join(text[8 * i : 8 * i + 14])) for i in range(30)] + [(77, None), (78, "w1 w2"), (None, "w3")]
+    docs = [(i, " ".join(text[30 * i : 30 * i + 70]), "x") for i in range(10)] + [(10, None, "x"), (11, "", "x"), (11, "w1 w2", None)]
+    rows = spark.createDataFrame(docs, "doc_id long, text string, items string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+
+    def found():
+        return sorted(map(repr, find_benchmark_passages(rows, benchmark, remove=True).collect()))
+
+    whole = found()
+    monkeypatch.setattr(decontaminate, "BENCHMARK_BYTES", 1000)
+    assert found() == whole and sum("items=[]" not in row for row in whole) > 8
+    assert find_benchmark_passages(rows.limit(0), benchmark).count() == 0
+    assert not any(r["items"] for r in find_benchmark_passages(rows, benchmark.limit(0)).collect())
+
+
+def test_near_duplicates_in_split_groups(spark, monkeypatch):
+    """Half of the documents share a template; blocks and their visitors are far smaller than this group."""
+    monkeypatch.setattr(minhash_dedup, "BLOCK", 8)
+    random = np.random.default_rng(9)
+    template = list(random.choice(WORDS, 150))
+    texts = [" ".join([*template, *random.choice(WORDS, 60)]) for _ in range(50)]
+    texts += [f"{text} more words" for text in texts[::3]] + [" ".join(random.choice(WORDS, 200)) for _ in range(50)]
+    sets = [{tuple(words[i : i + 3]) for i in range(len(words) - 2)} for words in map(str.split, texts)]
+    near = np.array([[100 * len(a & b) >= 85 * len(a | b) for b in sets] for a in sets])
+    reach = near.copy()
+    for _ in range(8):
+        reach = reach @ reach
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(docs).collect()}
+    assert got == dict(enumerate(reach.argmax(1).tolist())) and 10 < len(texts) - len(set(got.values())) < 40
+
+
 def test_piece_counts_equal_separate_search():
     scores = {b"a": -3.0, b"b": -3.0, b"ab": -4.0, b"ba": -3.5, b"aba": -6.9, b" ": -1.0}
 
