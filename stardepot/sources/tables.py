@@ -4,7 +4,8 @@ A load that replaces several tables writes them all into a new snapshot
 folder and only then records a commit for that snapshot. Readers resolve the
 latest commit, so they see either the previous set of tables or the new one,
 never a mix: a load stopped part-way leaves no commit and is simply run
-again. Older snapshots are left in place for the operator to expire.
+again. Older snapshots stay in place until the job that wrote them removes them
+(see ``plans.versions``); commits that go meanwhile don't disturb a reader.
 """
 
 from __future__ import annotations
@@ -92,10 +93,15 @@ def publish(spark: SparkSession, root: str, tables: Mapping[str, DataFrame], lay
     return snapshot
 
 
+def _commits(spark: SparkSession, root: str) -> DataFrame:
+    reader = spark.read.schema("snapshot string, committed_at long").option("ignoreMissingFiles", True)
+    return reader.json(join_path(root, "commits", "*"))
+
+
 def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     """The most recently committed snapshot id under ``root``, or None."""
     try:
-        commits = spark.read.schema("snapshot string, committed_at long").json(join_path(root, "commits", "*"))
+        commits = _commits(spark, root)
         row = commits.orderBy(F.col("committed_at").desc(), F.col("snapshot").desc()).select("snapshot").first()
     except Exception as exc:  # no commit folder yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
@@ -108,7 +114,7 @@ def committed_snapshots(spark: SparkSession, root: str) -> list[str]:
     """All committed snapshot ids under ``root``, oldest first; one for each load that was kept."""
     if latest_snapshot(spark, root) is None:
         return []
-    commits = spark.read.schema("snapshot string, committed_at long").json(join_path(root, "commits", "*"))
+    commits = _commits(spark, root)
     return [row["snapshot"] for row in commits.orderBy("committed_at", "snapshot").collect()]
 
 
