@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardepot.llm.components import components
-from stardepot.llm.shared import record_batch, stored, table
+from stardepot.llm.shared import by_size, record_batch, stored, table
 
 WORDS, PERCENT = 3, 85
 SKETCH = 24  # hashes in a sketch, at least
@@ -105,7 +105,7 @@ def sketches(docs: DataFrame, words: int = WORDS, size: int = SKETCH) -> DataFra
     """doc_id, n_shingles, the sketch and a digest of the whole set (null for an empty one)."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches, 1):
             sets = shingle_sets(batch.column(1).cast(pa.binary()).to_pylist(), words)
             rows = (
                 (doc, len(s), s[:size], hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from stardepot.llm.shared import record_batch, table
+from stardepot.llm.shared import by_size, record_batch, table
 
 TRAINING_ROWS = 20_000
 THRESHOLD = 0.7  # a score from here on counts as good quality
@@ -155,7 +155,7 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROW
     sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches, 1):
             rows = zip(map(text_features, batch.column(1).to_pylist()), batch.column(0).to_pylist())
             yield record_batch(rows, features=pa.list_(pa.float64()), quality=pa.int32())
 
@@ -176,7 +176,7 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     at = scored.columns.index("text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches, at):
             features = np.array([text_features(text) for text in batch.column(at).to_pylist()])
             scores = model.score(features.reshape(-1, len(FEATURES)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "score"])

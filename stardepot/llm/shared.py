@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs as filesystems
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardepot.operators.keys import checkpoint_dir
 
+SLICE_BYTES = 2**20  # of text that a task works on at once
+
 
 def new_folder(spark: SparkSession) -> str:
     """Path of a fresh folder below the session's checkpoint folder."""
@@ -57,6 +61,22 @@ def partitions_for(df: DataFrame, column: str, bytes_per_partition: int) -> int:
     return max(least, math.ceil(total / bytes_per_partition))
 
 
+def by_size(batches: Iterable[pa.RecordBatch], column: int, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices with at most ``size`` bytes of ``column``'s text, or one row.
+
+    Work on whole arrays of texts holds many times their size. Slices bound that,
+    however many rows a batch has.
+    """
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        ends, start = np.cumsum(lengths, dtype=np.int64), 0
+        while start < len(batch):
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def record_batch(rows: Iterable[tuple], **types: pa.DataType) -> pa.RecordBatch:
     """Arrow batch of ``rows`` with the named columns; also for no rows."""
     columns = list(zip(*rows)) or [()] * len(types)

@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -18,7 +19,7 @@ from stardepot.llm.embedding_dedup import near_duplicate_vectors
 from stardepot.llm.main_text import extract_main_text, main_text
 from stardepot.llm.minhash_dedup import near_duplicates
 from stardepot.llm.packing import best_fit_rounds, pack_documents
-from stardepot.llm.shared import file_system, local_or_store, new_folder
+from stardepot.llm.shared import by_size, file_system, local_or_store, new_folder
 from stardepot.llm.suffix_array import DEPTH, suffix_array
 from stardepot.llm.suffix_dedup import remove_repeats
 from stardepot.llm.token_counts import count_pieces, count_tokens
@@ -55,6 +56,13 @@ def docs(spark, texts):
     return spark.createDataFrame([(i, t, 0.5, "x") for i, t in enumerate(texts)], SCHEMA)
 
 
+def test_tasks_work_on_texts_in_slices_of_bounded_size():
+    rows = [(1, "a" * 6), (2, None), (3, "é" * 2), (4, "b" * 30), (5, ""), (6, "c"), (7, "d" * 10)]
+    batch = pa.RecordBatch.from_pylist([{"doc_id": i, "text": t} for i, t in rows])
+    slices = list(by_size([batch.slice(0, 0), batch, batch.slice(5)], 1, size=10))
+    assert [part.column(0).to_pylist() for part in slices] == [[1, 2, 3], [4], [5, 6], [7], [6], [7]]
+
+
 def test_url_rules(spark):
     urls = ["http://A.Example.ORG/es/x?q", "https://example.org/en/12", "http://notexample.org/es/", "x", None, "s://com/de/", "s://b.com"]
     pages = spark.createDataFrame([(i, u, "old") for i, u in enumerate(urls)], "page_id long, url string, rule string")
