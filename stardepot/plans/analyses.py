@@ -200,20 +200,13 @@ def taxi_times_by_airport(spark: SparkSession, source_dir: str) -> DataFrame:
 def aircraft_daily_rotations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per aircraft and day: legs, airports touched, first scheduled departure and carriers."""
     loaded = _loaded(spark, source_dir).where((F.col("cancelled") == 0) & F.col("tail_number").isNotNull())
-    # Each leg contributes its origin and its destination as airports touched; one pass, no join.
-    touched = loaded.select(
-        "tail_number", C.date_from_parts("year", "month", "day").alias("flight_date"),
-        "scheduled_departure", "airline_code",
-        F.explode(F.array(
-            F.struct(F.lit(True).alias("is_origin"), F.col("origin_airport").alias("code")),
-            F.struct(F.lit(False).alias("is_origin"), F.col("destination_airport").alias("code")),
-        )).alias("_t"),
-    )
-    return touched.groupBy("tail_number", "flight_date").agg(
-        F.count_if("_t.is_origin").cast("long").alias("legs"),
-        F.count_distinct("_t.code").cast("long").alias("airports"),
+    # A group's sets of codes are bounded by the airport and carrier lists, and every leg stays one row.
+    airports = F.array_union(F.collect_set("origin_airport"), F.collect_set("destination_airport"))
+    return loaded.groupBy("tail_number", C.date_from_parts("year", "month", "day").alias("flight_date")).agg(
+        F.count("*").alias("legs"),
+        F.size(airports).cast("long").alias("airports"),
         F.min("scheduled_departure").alias("first_departure"),
-        F.count_distinct("airline_code").cast("long").alias("carriers"),
+        F.size(F.collect_set("airline_code")).cast("long").alias("carriers"),
     )
 
 

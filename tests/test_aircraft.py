@@ -2,7 +2,9 @@
 
 import datetime as dt
 
+from golden import write_tables
 from stardepot.plans.aircraft import connection_outcomes, delay_sources, turnaround_times
+from stardepot.plans.analyses import aircraft_daily_rotations
 
 SCHEMA = (
     "leg_id long, aircraft_id long, airline_code string, origin_airport string, destination_airport string, landed_airport string,"
@@ -71,3 +73,12 @@ def test_connections_have_one_outcome_each(spark):
     # Legs of the same aircraft are no connection.
     same = [leg(1, 4, "AAA", "BBB", "2024-02-01 10:00"), onward[3]]
     assert connection_outcomes(spark.createDataFrame(same, SCHEMA)).count() == 0
+
+
+def test_rotations_count_each_leg_once_without_copying_rows(spark, scratch, capsys):
+    rotations = aircraft_daily_rotations(spark, write_tables(spark, scratch))
+    found = {str(r.flight_date): (r.legs, r.airports, r.first_departure, r.carriers) for r in rotations.collect()}
+    assert found == {"2015-01-01": (1, 2, 900, 1), "2015-01-03": (2, 2, 900, 2), "2015-04-05": (2, 3, 900, 2)}
+    rotations.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Expand" not in plan and "Generate" not in plan
