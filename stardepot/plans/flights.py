@@ -31,6 +31,9 @@ CARRIERS = "carriers"
 AIRFIELDS = "airfields"
 FLIGHT_RECORDS = "flight_records"
 
+# The columns that the fact and the date dimension are made from.
+FACT_SOURCE = ("record_id", *S.FLIGHT_KEY, "day_of_week", *S.FACT_MEASURES, "cancelled")
+
 
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
@@ -155,6 +158,13 @@ class FlightWarehouse:
     def conformed(self) -> DataFrame:
         return conform_records(self.records)
 
+    @cached_property
+    def lean(self) -> FlightWarehouse:
+        """The same load of the columns in ``FACT_SOURCE`` only, which are about half of a record."""
+        lean = FlightWarehouse(self.records, self.carriers, self.airfields)
+        lean.conformed = self.conformed.select(*FACT_SOURCE)
+        return lean
+
     @cached_property
     def airlines(self) -> DataFrame:
         return conform_airlines(self.carriers)
@@ -216,7 +226,7 @@ class FlightWarehouse:
     def valid(self) -> DataFrame:
         """Kept records with known codes, with their missing values."""
         known = ~(F.col("bad_airline") | F.col("bad_origin") | F.col("bad_destination"))
-        return self.marked.where(known).select(*S.FLIGHT_RECORD_NAMES)
+        return self.marked.where(known).drop("bad_airline", "bad_origin", "bad_destination")
 
     @cached_property
     def loaded(self) -> DataFrame:

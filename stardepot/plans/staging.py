@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from stardepot import schema as S
 from stardepot.operators.clean import MissingColumnError, conform
-from stardepot.operators.keys import number_rows
+from stardepot.operators.keys import number_placed
 from stardepot.operators.quality import row_counts, total_violations
 from stardepot.plans.flights import FlightWarehouse
 from stardepot.plans.warehouse import STAGING_TABLES, LoadRefused, build_warehouse, staging_keys, staging_rules
@@ -69,7 +69,8 @@ def read_flight_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         conform(frame, schema, flags=("diverted", "cancelled"), defaults=defaults) for frame in frames
     ])
     if numbered:
-        flights = number_rows(flights.drop("record_id"), "_place", "record_id")
+        lines = flights.drop("record_id").select("*", "_place.*").drop("_place")
+        flights = number_placed(lines, ["_number", "_start"], "_line", "record_id")
     return flights.select(*S.FLIGHT_RECORD_NAMES)
 
 

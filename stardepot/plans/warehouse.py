@@ -171,13 +171,14 @@ def build_warehouse(spark: SparkSession, wh: FlightWarehouse, warehouse_dir: str
     The reports ``missing_value_profile`` and ``load_audit`` are published in the
     same snapshot. Returns both and ``row_counts``. Raises :class:`LoadRefused` when a check fails.
     """
-    held = [wh.marked, wh.dim_date, wh.dim_airlines, wh.dim_airports]
+    lean = wh.lean
+    held = [lean.marked, lean.dim_date, lean.dim_airlines, lean.dim_airports]
     for df in held:
         df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         snapshot = new_snapshot_id()
         write_snapshot(
-            warehouse_dir, snapshot, warehouse_tables(wh),
+            warehouse_dir, snapshot, warehouse_tables(lean),
             layouts={"fact_flights": {"sort_by": ["date_id", "flight_id"]}},
         )
         built = {name: spark.read.parquet(snapshot_path(warehouse_dir, snapshot, name)) for name in WAREHOUSE_TABLES}
@@ -195,13 +196,13 @@ def build_warehouse(spark: SparkSession, wh: FlightWarehouse, warehouse_dir: str
             "rule": total_violations(rules, "violations"),
             "key": total_violations(keys, "occurrences"),
             "orphan": total_violations(
-                fact_orphans(fact, dim_date, dim_airlines, dim_airports, dimension_sizes(wh)), "fact_rows"),
+                fact_orphans(fact, dim_date, dim_airlines, dim_airports, dimension_sizes(lean)), "fact_rows"),
         }
         failed = {k: v for k, v in checks.items() if v}
         if failed:
             raise LoadRefused(f"integrity checks failed, warehouse left unchanged: {failed}")
         # Both reports are a few rows, computed now while the records are held.
-        audit_report = _small(spark, audit(wh, fact, counters["rows"]))
+        audit_report = _small(spark, audit(lean, fact, counters["rows"]))
         found = audit_report.first()
         if found.source_rows != found.duplicates + found.invalid + found.loaded:
             raise LoadRefused(f"the fact lost or gained rows, warehouse left unchanged: {found.asDict()}")
