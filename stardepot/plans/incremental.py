@@ -3,7 +3,8 @@
 State layout under ``state_dir``:
 
 * ``runs/run=<run>/year=Y/month=M/`` -- the winners (one record per natural
-  key, the smallest record_id seen) of every flight month a run touched.
+  key, the smallest record_id seen) of every flight month a run touched, with the
+  columns that the fact and its summary are made from.
 * ``commits/<run>/`` -- one small JSON table per committed run: the landing
   bound it reached and, for every flight month, the run whose folder holds
   that month's current winners.
@@ -38,6 +39,9 @@ OUTPUT_COLUMNS = (
     "weather_delay", "airline_delay", "cancelled",
 )
 
+# What the state holds of each record.
+STATE_COLUMNS = (*OUTPUT_COLUMNS, "day_of_week")
+
 _COMMIT_SCHEMA = "run long, watermark timestamp, year int, month int, month_run long"
 
 Month = tuple[int, int]  # year, month
@@ -83,14 +87,14 @@ def write_commit(spark: SparkSession, state_dir: str, commit: Commit, folder: st
 def _read_months(spark: SparkSession, state_dir: str, months: dict[Month, int]) -> DataFrame:
     root = join_path(state_dir, "runs")
     paths = [join_path(root, f"run={run}", f"year={y}", f"month={m}") for (y, m), run in months.items()]
-    return spark.read.schema(S.FLIGHT_RECORD_SCHEMA).option("basePath", root).parquet(*paths).select(*S.FLIGHT_RECORD_NAMES)
+    return spark.read.schema(S.FLIGHT_RECORD_SCHEMA).option("basePath", root).parquet(*paths).select(*STATE_COLUMNS)
 
 
 def merge_run(
     new: DataFrame, state_dir: str, run: int, previous: Commit | None, bound: dt.datetime | None = None
 ) -> set[Month]:
     """Merge the conformed records ``new`` into their flight months as run ``run``; returns those months."""
-    spark = new.sparkSession
+    spark, new = new.sparkSession, new.select(*STATE_COLUMNS)
     touched = {(r.year, r.month) for r in new.select("year", "month").distinct().collect()}
     months = dict(previous.months) if previous else {}
     if touched:
@@ -132,7 +136,7 @@ def loaded_records(
         ("destination_airport", conform_airports(airfields), "iata_code", "_bad_destination"),
     ])
     valid = marked.where(~(F.col("_bad_airline") | F.col("_bad_origin") | F.col("_bad_destination")))
-    return fill_operated(valid.select(*S.FLIGHT_RECORD_NAMES))
+    return fill_operated(valid.select(*STATE_COLUMNS))
 
 
 def loaded_state(

@@ -32,3 +32,8 @@ def test_stopped_run_is_redone(spark, scratch):
     load_run(spark, records, state, dt.datetime(2017, 1, 1))
     load_run(spark, records, state, dt.datetime(2017, 1, 1))
     assert sorted(loaded_state(spark, state, carriers, airfields).collect()) == expected(spark)
+
+
+def test_state_holds_only_what_the_fact_is_made_from(spark, scratch):
+    load_run(spark, frames(spark)[0], scratch, dt.datetime(2017, 1, 1))
+    assert set(spark.read.parquet(f"{scratch}/runs").columns) == {*OUTPUT_COLUMNS, "day_of_week", "run"}
