@@ -11,10 +11,12 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stardepot.plans.flights import FlightWarehouse, read_sources
+from stardepot import schema as S
+from stardepot.plans.flights import FACT_SOURCE, FlightWarehouse, read_sources
 from stardepot.plans.warehouse import build_warehouse
 from stardepot.sources.tables import join_path, latest_snapshot, read_published, scratch_dir
 
@@ -63,13 +65,31 @@ class WarehouseVersions:
         path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def _version_end() -> Column:
+    """The first day after the calendar quarter (UTC) in which a record landed."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86_400).cast("int"))
+    return F.add_months(F.trunc(day, "quarter"), 3)
+
+
 def landing_quarters(records: DataFrame) -> list[date]:
     """The first day after each calendar quarter (UTC) in which records landed, in order."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86_400).cast("int"))
-    ends = records.select(F.add_months(F.trunc(day, "quarter"), 3).alias("version_end")).distinct()
+    ends = records.select(_version_end().alias("version_end")).distinct()
     return sorted(row.version_end for row in ends.collect())  # four a year
 
 
+def marked_history(wh: FlightWarehouse) -> DataFrame:
+    """Every record that some version keeps, marked as in the load, with the versions that keep it.
+
+    ``since`` is the first of them. ``until`` is the first that has a smaller
+    record_id of the same flight instead, if any. So the records are deduplicated
+    and checked once for all versions.
+    """
+    records = wh.conformed.select(*FACT_SOURCE, _version_end().alias("since"))
+    smaller = Window.partitionBy(*S.FLIGHT_KEY).orderBy("record_id", "since").rowsBetween(Window.unboundedPreceding, -1)
+    kept = records.withColumn("until", F.min("since").over(smaller)).where("until is null or until > since")
+    return wh.mark(kept)
+
+
 def expire_warehouse_versions(
     spark: SparkSession, source_dir: str, keep_days: int = KEEP_DAYS, in_use: Collection[date] = ()
 ) -> DataFrame:
@@ -79,11 +99,17 @@ def expire_warehouse_versions(
     whether it was kept.
     """
     sources, versions = read_sources(spark, source_dir), WarehouseVersions(spark)
+    history = marked_history(FlightWarehouse(sources.records, sources.carriers, sources.airfields))
+    history.persist(StorageLevel.MEMORY_AND_DISK)
     fact_rows = {}
     for end in landing_quarters(sources.records):
         midnight = datetime(end.year, end.month, end.day, tzinfo=timezone.utc)
         landed = sources.records.where(F.col("received_at") < F.lit(midnight))
-        fact_rows[end] = versions.publish(end, FlightWarehouse(landed, sources.carriers, sources.airfields))
+        version = FlightWarehouse(landed, sources.carriers, sources.airfields)
+        current = (F.col("since") <= F.lit(end)) & (F.col("until").isNull() | (F.col("until") > F.lit(end)))
+        version.lean.marked = history.where(current).drop("since", "until")
+        fact_rows[end] = versions.publish(end, version)
+    history.unpersist()
     kept = versions.remove_old(keep_days, in_use)
     rows = [(end, count, end in kept) for end, count in fact_rows.items()]
     return spark.createDataFrame(rows, "version_end date, fact_rows long, kept boolean")
